@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import quoted
 
 # M/d/yyyy with optional leading zeros and outer spaces. The calendar has no year 0.
-_MONTH_DAY_YEAR = r"\A *(\d{1,2})/(\d{1,2})/(?!0000)(\d{4}) *\z"
+_MONTH_DAY_YEAR = r"\A *\d\d?/\d\d?/(?!0000)\d{4} *\z"
 
 
 def parse_date(column: str) -> Column:
@@ -17,10 +17,12 @@ def parse_date(column: str) -> Column:
     Going through ISO text keeps the result independent of the session's time zone, its ANSI
     mode and its parser policy.
     """
-    text, pattern = quoted(column), f"r'{_MONTH_DAY_YEAR}'"
+    text = quoted(column)
+    year = f"substring_index(rtrim({text}), '/', -1)"
+    month_and_day = f"replace(substring_index(ltrim({text}), '/', 2), '/', '-')"
     return F.expr(
-        f"CASE WHEN {text} RLIKE {pattern} "
-        f"THEN try_cast(regexp_replace({text}, {pattern}, '$3-$1-$2') AS DATE) END"
+        f"CASE WHEN {text} RLIKE r'{_MONTH_DAY_YEAR}' "
+        f"THEN try_cast(concat({year}, '-', {month_and_day}) AS DATE) END"
     )
 
 

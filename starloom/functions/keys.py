@@ -34,11 +34,21 @@ def content_key(columns: Iterable[str]) -> Column:
     A value is written as its UTF-8 byte length, ':' and its text, and null as '-'; so
     ('ab', null, '') hashes '2:ab-0:'.
     """
+    # concat_ws skips the length and the text of a null, and copies each value only once.
     values = ", ".join(
-        f"coalesce(concat(CAST(octet_length({text}) AS STRING), ':', {text}), '-')"
+        f"CAST(octet_length({text}) AS STRING), IF({text} IS NULL, '-', ':'), {text}"
         for text in map(_as_text, columns)
     )
-    return F.expr(f"sha2(concat({values}), 256)")
+    return F.expr(f"sha2(concat_ws('', {values}), 256)")
+
+
+def key_bytes(key: Column | str) -> Column:
+    """A key as 32 bytes instead of 64 digits, for shuffles and for stream state.
+
+    The result is marked as never null. Otherwise Spark would guard a join on it with a null
+    check that computes every hash a second time.
+    """
+    return F.coalesce(F.unhex(key), F.lit(b""))
 
 
 def _as_text(name: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import content_key
+from starloom.functions.keys import content_key, key_bytes
 from starloom.functions.text import fold_text
 from starloom.operators.frames import SLOT, in_slots, label_slots, slot_label, union_in_slots
 from starloom.plans.cleaning import typed_sales
@@ -27,7 +27,7 @@ def source_id_report(raw: DataFrame) -> DataFrame:
     """
     cases = [(dimension.name, scope) for dimension in _NUMBERED_BY_SENDERS for scope in _SCOPES]
     members = {
-        f"{dimension.name}_member": F.unhex(content_key(dimension.sources.values()))
+        f"{dimension.name}_member": key_bytes(content_key(dimension.sources.values()))
         for dimension in _NUMBERED_BY_SENDERS
     }
     sightings = (
@@ -89,4 +89,4 @@ def _folded_keys(raw: DataFrame, dimension: Dimension) -> DataFrame:
     texts = [name for name, kind in dimension.attribute_columns.items() if kind == "string"]
     tuples = member_tuples(raw, dimension)
     folded = tuples.withColumns({name: fold_text(F.col(name)) for name in texts})
-    return folded.select(F.unhex(content_key(dimension.attributes)).alias("folded_key"))
+    return folded.select(key_bytes(content_key(dimension.attributes)).alias("folded_key"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import content_key
+from starloom.functions.keys import content_key, key_bytes
 from starloom.functions.measures import money_sum, money_sum_or_zero
 from starloom.functions.text import lower_ascii
 from starloom.operators.components import connected_components
@@ -55,5 +55,5 @@ def _link_keys(customers: DataFrame) -> DataFrame:
     keys = []
     for rule, names in _LINK_RULES.items():
         is_filled = F.expr(" AND ".join(f"{name} <> ''" for name in names))
-        keys.append(F.when(is_filled, F.unhex(content_key(names))).alias(rule))
+        keys.append(F.when(is_filled, key_bytes(content_key(names))).alias(rule))
     return normalised.select("customer_id", *keys)

@@ -20,6 +20,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that list many paths with a task per core, instead of a task per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path as a full, percent-encoded URI, with the default file system filled in."""
     file_system, location = hadoop_path(spark, path)

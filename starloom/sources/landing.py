@@ -27,11 +27,11 @@ def file_id(name: Column | str) -> Column:
     return F.coalesce(prefix.try_cast("bigint"), F.xxhash64(name))
 
 
-def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
+def unpack_deliveries(deliveries: DataFrame, folder: str, punctuation: str = " ()[]") -> None:
     """Write archived deliveries (file_id, file_name, content) into a folder, byte for byte.
 
-    Tasks write the files directly, and a repeated task writes the same files again. Characters
-    that some file systems refuse are percent-encoded in the names.
+    Tasks write the files directly, and a repeated task writes the same files again. Names keep
+    the given ``punctuation``; other special characters are percent-encoded.
     """
     spark = deliveries.sparkSession
     files.make_folder(spark, folder)
@@ -41,8 +41,8 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
         file_system, target = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
             for row in batch.to_pylist():
-                stem = quote(row["file_name"].removesuffix(".csv"), safe=" ()[]")[:_LONGEST_STEM]
-                path = f"{target}/{row['file_id']}{_ID_SEPARATOR}{stem}.csv"
+                stem = quote(row["file_name"].removesuffix(".csv"), safe=punctuation)
+                path = f"{target}/{row['file_id']}{_ID_SEPARATOR}{stem[:_LONGEST_STEM]}.csv"
                 with file_system.open_output_stream(path) as stream:
                     stream.write(row["content"].encode())
             yield batch.select(["file_id"])

@@ -55,7 +55,8 @@ def member_usage(version: Version) -> DataFrame:
     )
 
 
-def _write(draft: Draft, raw: DataFrame, batch_id: int) -> None:
+def _write(draft: Draft, batch: DataFrame, batch_id: int) -> None:
+    raw = stage(batch, draft.spark)
     keys = [content_key(member.sources.values()).alias(key) for member, key in _FACT_KEYS.items()]
     run_together(
         draft.spark,

@@ -7,10 +7,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.keys import content_key
+from starloom.functions.keys import content_key, key_bytes
 from starloom.functions.text import trim_text
 from starloom.jobs.raw_load import read_deliveries
 from starloom.operators.parallel import map_together
@@ -22,6 +21,8 @@ from starloom.streaming.sink import publish_batches
 DISTINCT_SALES_TABLE = "distinct_sales"
 FILES_PER_BATCH = 10_000
 
+# By default Spark ignores a file whose timestamp is a week older than the newest one's.
+_ANY_AGE = "36500d"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _SALE_KEY = "sale_key"
 
@@ -37,17 +38,24 @@ def ingest_csv_files(
     The stream carries only the paths of new files. The batch loader reads them, so both apply
     the same rules and both split large files. Files must land whole: upload under a name that
     begins with '_' or '.', then rename.
+
+    For every name with brackets or braces, Spark's file source lists the whole batch once more.
+    Such files still load once, but where there are many, keep ``files_per_batch`` small.
     """
     spark = warehouse.spark
     warehouse.declare(RAW_TABLE, RAW_COLUMNS)
 
     def load(draft: Draft, arrivals: DataFrame, batch_id: int) -> None:
-        tables = read_deliveries(spark, [row.path for row in arrivals.collect()])
+        tables = read_deliveries(spark, sorted({row.path for row in arrivals.collect()}))
         map_together(spark, lambda table: draft.append(table, tables[table]), tables)
 
-    watcher = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
-    arrivals = watcher.schema(_FILE_COLUMNS).load(literal_path(folder)).select("path")
-    return publish_batches(arrivals, warehouse, "csv_ingest", load, interval)
+    arrivals = (
+        spark.readStream.format("binaryFile")
+        .schema(_FILE_COLUMNS)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
+        .load(literal_path(folder))
+    )
+    return publish_batches(arrivals.select("path"), warehouse, "csv_ingest", load, interval)
 
 
 def keep_first_arrivals(
@@ -59,7 +67,7 @@ def keep_first_arrivals(
     digest per sale, not the sale.
     """
     sales = trim_text(raw.selectExpr(*SOURCE_COLUMNS))
-    keyed = sales.withColumn(_SALE_KEY, F.unhex(content_key(SOURCE_COLUMNS)))
+    keyed = sales.withColumn(_SALE_KEY, key_bytes(content_key(SOURCE_COLUMNS)))
     first = keyed.mapInArrow(_drop_nearby_repeats, keyed.schema).dropDuplicates([_SALE_KEY])
 
     def append(draft: Draft, rows: DataFrame, batch_id: int) -> None:

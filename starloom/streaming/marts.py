@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.functions.dates import parse_date
 from starloom.functions.measures import mean_amount, money_sum, money_sum_or_zero
+from starloom.functions.text import trim_text
 from starloom.incremental.merge import add_totals, upsert
 from starloom.incremental.totals import fold_into_months
 from starloom.operators.parallel import run_together
 from starloom.operators.staging import stage
-from starloom.plans.cleaning import dated_sales, load_metrics
+from starloom.plans.cleaning import load_metrics
 from starloom.schemas import DATE_TEXT_COLUMNS, MEASURES
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.star import Star
@@ -37,7 +39,8 @@ def maintain_monthly_mart(
     The stored mart is the only state, so the stream can continue one that batch loads began.
     """
 
-    def write(draft: Draft, rows: DataFrame, batch_id: int) -> None:
+    def write(draft: Draft, batch: DataFrame, batch_id: int) -> None:
+        rows = stage(batch, draft.spark)
         metrics = load_metrics(rows).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
         run_together(
             draft.spark,
@@ -66,7 +69,9 @@ def maintain_customer_totals(
     )
 
     def write(draft: Draft, changed: DataFrame, batch_id: int) -> None:
-        upsert(draft, CUSTOMER_TOTALS, stage(customers.join(changed, "customer_id")), ["customer_id"])
+        # Staged first, because a join with an empty dimension would not compute the batch.
+        known = customers.join(stage(changed, draft.spark), "customer_id")
+        upsert(draft, CUSTOMER_TOTALS, stage(known), ["customer_id"])
 
     return publish_batches(totals, warehouse, "customer_totals", write, interval)
 
@@ -79,17 +84,22 @@ def maintain_weekly_store_sales(
     A week closes ``grace_days`` after it ends. A row is late by its own ``loaded_at``, not by a
     watermark, so the result does not depend on how the rows fall into batches.
     """
-    week_start = F.trunc("sale_date", "week")
-    closing = F.date_add(week_start, 7 + grace_days).cast("timestamp_ntz")
-    sales = dated_sales(raw).withColumns(
-        {"week_start": week_start, "is_late": F.col("loaded_at") >= closing}
+    week_start = F.trunc(parse_date("sale_date"), "week")
+    closing = F.date_add("week_start", 7 + grace_days).cast("timestamp_ntz")
+    sales = (
+        raw.withColumn("week_start", week_start)
+        .dropna(subset="week_start")
+        .withColumn("is_late", F.col("loaded_at") >= closing)
+        .withColumn("late_row", F.when(F.col("is_late"), F.struct(*raw.columns)))
+        .select(*_STORE_WEEK, "sale_total_price", "is_late", "late_row")
     )
 
-    def write(draft: Draft, rows: DataFrame, batch_id: int) -> None:
+    def write(draft: Draft, batch: DataFrame, batch_id: int) -> None:
+        rows = stage(trim_text(batch), draft.spark)
         run_together(
             draft.spark,
             lambda: add_totals(draft, WEEKLY_STORE_SALES, stage(_weekly(rows)), _STORE_WEEK),
-            lambda: draft.append(LATE_SALES, rows.where("is_late").drop("is_late")),
+            lambda: draft.append(LATE_SALES, rows.where("is_late").select("late_row.*")),
         )
 
     return publish_batches(sales, warehouse, "weekly_store_sales", write, interval)

@@ -25,7 +25,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files as they land, each exactly once, and total the raw table by file."""
     warehouse, landing = scratch_warehouse(spark), new_folder(spark, "landing")
     for deliveries in split_in_order(read_table(spark, data_dir, "csv_files"), "received_at"):
-        unpack_deliveries(deliveries, landing)
+        unpack_deliveries(deliveries, landing, punctuation=" ()")
         ingest.ingest_csv_files(landing, warehouse).awaitTermination()
     return (
         warehouse.read(RAW_TABLE)

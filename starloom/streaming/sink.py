@@ -7,12 +7,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.staging import stage, temporary_staging
+from starloom.operators.staging import temporary_staging
 from starloom.session import default_settings
+from starloom.sources.files import listing_settings
 from starloom.sources.warehouse import Draft, Warehouse
 
 BatchWriter = Callable[[Draft, DataFrame, int], None]
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def publish_batches(
     stream: DataFrame,
@@ -23,6 +31,8 @@ def publish_batches(
 ) -> StreamingQuery:
     """Start the stream, calling ``write(draft, rows, batch_id)`` for each batch.
 
+    A writer that needs the rows more than once should stage them, as each use computes them.
+
     The batch id is published with the tables, so a batch that Spark replays after a crash is
     recognised and counts once. The checkpoint lives in the warehouse, under ``name``, because
     the two only make sense together.
@@ -30,32 +40,19 @@ def publish_batches(
     With an ``interval`` such as '1 minute' the stream keeps running; without one it stops when
     it has caught up.
     """
-    load = f"stream/{name}"
+    spark, load = stream.sparkSession, f"stream/{name}"
 
     @temporary_staging()
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch is computed too: only then does Spark commit its operator state.
-        rows = stage(batch, warehouse.spark)
         draft = warehouse.draft()
-        if not draft.has_load(load, batch_id):
-            write(draft, rows, batch_id)
+        if draft.has_load(load, batch_id):
+            # Spark commits the state of a batch only if all its rows were computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            write(draft, batch, batch_id)
             draft.publish(load, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    with default_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
+    with default_settings(spark, {**_STATE_ON_DISK, **listing_settings(spark)}):
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """Keep state on disk rather than on the heap, and list new files with a task per core."""
-    state = "spark.sql.streaming.stateStore"
-    return {
-        f"{state}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{state}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
-    }
