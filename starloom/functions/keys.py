@@ -1,7 +1,7 @@
 """Keys computed from a row's content.
 
 The senders' own numbers differ from file to file, so only its attributes identify a member. In
-both formulas decimals are written at full scale and dates as yyyy-MM-dd.
+the text behind a key, decimals are written at full scale and dates as yyyy-MM-dd.
 """
 
 from __future__ import annotations
@@ -51,5 +51,23 @@ def key_bytes(key: Column | str) -> Column:
     return F.coalesce(F.unhex(key), F.lit(b""))
 
 
+def fingerprint(name: str, columns: Iterable[str]) -> dict[str, Column]:
+    """A 128-bit hash of the values, as the two bigints in ``fingerprint_columns(name)``.
+
+    It builds no text, so it costs a fraction of the SHA-256 keys, and bigints sort and join
+    fastest. It serves to match rows within a job, and is not meant to withstand forgery.
+    """
+    values = [quoted(column) for column in columns]
+    # The hash skips nulls, so the flags are what keeps (null, 'a') apart from ('a', null).
+    flagged = [*(f"{value} IS NULL" for value in values), *values]
+    halves = (F.expr(f"xxhash64({', '.join(parts)})") for parts in (flagged, values))
+    return dict(zip(fingerprint_columns(name), halves))
+
+
+def fingerprint_columns(name: str) -> tuple[str, str]:
+    """The names of a fingerprint's halves."""
+    return f"{name}_high", f"{name}_low"
+
+
 def _as_text(name: str) -> str:
     return f"CAST({quoted(name)} AS STRING)"

@@ -66,9 +66,14 @@ def _merge(
     if table not in draft.tables:
         draft.replace(table, combine(changes.limit(0)))
         return
-    located = draft.read(table).select(*keys, F.col("_metadata.file_name").alias("file"))
-    matches = join_null_safe(located, changes, keys, "left_semi")
-    touched = {row.file for row in matches.select("file").distinct().collect()}
     paths = draft.data_files(table)
+    touched = set(paths) if len(paths) <= 1 else _files_with_keys(draft.read(table), changes, keys)
     stored = draft.read(table, [paths[name] for name in touched]).selectExpr(*changes.columns)
     draft.rewrite(table, combine(stored), [paths[name] for name in sorted(paths.keys() - touched)])
+
+
+def _files_with_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> set[str]:
+    """The names of the files that hold a key of ``changes``; only key columns are read."""
+    located = stored.select(*keys, F.col("_metadata.file_name").alias("file"))
+    matches = join_null_safe(located, changes, keys, "left_semi")
+    return {row.file for row in matches.select("file").distinct().collect()}

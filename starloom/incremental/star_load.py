@@ -5,21 +5,24 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators.lookup import lookup
 from starloom.operators.numbering import largest_id, number_as_arranged
 from starloom.operators.parallel import map_together, run_together
-from starloom.operators.staging import temporary_staging
+from starloom.operators.staging import stage, temporary_staging
 from starloom.plans import dimensions
 from starloom.plans.cleaning import rejected_rows, rows_per_file
 from starloom.plans.fact import resolve_sales
 from starloom.schemas import (
     DATE_TABLE,
     DIMENSIONS,
+    FACT_COLUMNS,
     FACT_TABLE,
     LOADED_FILES_TABLE,
     REJECTED_TABLE,
     Dimension,
+    conform,
 )
 from starloom.sources.warehouse import Draft, Version, Warehouse
 
@@ -28,7 +31,13 @@ from starloom.sources.warehouse import Draft, Version, Warehouse
 def merge_members(warehouse: Warehouse, raw: DataFrame) -> Version:
     """Add the members of ``raw`` that the five stored dimensions lack."""
     draft = warehouse.draft()
-    map_together(draft.spark, partial(_add_members, draft, raw), DIMENSIONS)
+
+    def merge(dimension: Dimension) -> None:
+        known = dimensions.member_keys(draft.read(dimension.table), dimension)
+        spellings = dimensions.find_spellings(raw, dimension)
+        _add_members(draft, spellings.join(known, dimension.key_column, "left_anti"), dimension)
+
+    map_together(draft.spark, merge, DIMENSIONS)
     return draft.publish()
 
 
@@ -41,32 +50,54 @@ def load_sales(warehouse: Warehouse, raw: DataFrame) -> Version:
     draft = warehouse.draft()
     if LOADED_FILES_TABLE in draft.tables:
         loaded = draft.read(LOADED_FILES_TABLE).select("file_id")
-        raw = lookup(raw, {"file_id": loaded}, "left_anti")
+        raw = stage(lookup(raw, {"file_id": loaded}, "left_anti"))
         if raw.isEmpty():
             return warehouse.current()
-    last_sale_id, *_ = run_together(
+    run_together(
         draft.spark,
-        partial(largest_id, draft.read(FACT_TABLE), "sale_id"),
-        *(partial(_add_members, draft, raw, dimension) for dimension in DIMENSIONS),
-        partial(_add_dates, draft, raw),
+        partial(append_sales, draft, raw),
         partial(draft.append, REJECTED_TABLE, rejected_rows(raw)),
         partial(draft.append, LOADED_FILES_TABLE, rows_per_file(raw)),
     )
-    sales = resolve_sales(raw, draft.star, unique_keys=False)
-    draft.append(FACT_TABLE, number_as_arranged(sales, "sale_id", last_sale_id))
     return draft.publish()
 
 
-def _add_members(draft: Draft, raw: DataFrame, dimension: Dimension) -> None:
-    """Number the unknown keys in ascending order, after the largest stored id."""
-    stored = draft.read(dimension.table)
-    known = dimensions.member_keys(stored, dimension)
-    new = dimensions.keyed_tuples(raw, dimension).join(known, dimension.key_column, "left_anti")
-    after = largest_id(stored, dimension.id_column)
-    draft.append(dimension.table, dimensions.number_members(new, dimension, after))
+def append_sales(draft: Draft, raw: DataFrame) -> None:
+    """Add the new members and dates of ``raw``, and then its dated sales under fresh ids."""
+    ids, calendar, last_sale_id = run_together(
+        draft.spark,
+        partial(map_together, draft.spark, partial(_resolve_spellings, draft, raw), DIMENSIONS),
+        partial(_add_dates, draft, raw),
+        partial(largest_id, draft.read(FACT_TABLE), "sale_id"),
+    )
+    sales = number_as_arranged(resolve_sales(raw, ids, calendar), "sale_id", last_sale_id)
+    draft.append(FACT_TABLE, conform(sales, FACT_COLUMNS))
+
+
+def _resolve_spellings(draft: Draft, raw: DataFrame, dimension: Dimension) -> DataFrame:
+    """The id of each spelling: that of a new member, or the smallest stored one with its key."""
+    key, member_id = dimension.key_column, dimension.id_column
+    stored = dimensions.member_keys(draft.read(dimension.table), dimension)
+    known = stored.groupBy(key).agg(F.min(member_id).alias(member_id))
+    matched = stage(dimensions.find_spellings(raw, dimension).join(known, key, "left"))
+    added = _add_members(draft, matched.where(F.col(member_id).isNull()), dimension)
+    reused = matched.dropna(subset=member_id)
+    return reused.select(member_id, *dimensions.spelling_columns(dimension)).unionByName(
+        dimensions.spelling_ids(added, dimension)
+    )
+
+
+def _add_members(draft: Draft, spellings: DataFrame, dimension: Dimension) -> DataFrame:
+    """Number the keys of unknown spellings after the largest stored id, and append them."""
+    after = largest_id(draft.read(dimension.table), dimension.id_column)
+    members = dimensions.number_members(spellings, dimension, after)
+    draft.append(dimension.table, conform(members, dimension.columns))
+    return members
 
 
-def _add_dates(draft: Draft, raw: DataFrame) -> None:
+def _add_dates(draft: Draft, raw: DataFrame) -> DataFrame:
+    """Append the unknown sale dates, and return the whole date dimension."""
     stored = draft.read(DATE_TABLE)
     new = dimensions.sale_dates(raw).join(stored, "full_date", "left_anti")
     draft.append(DATE_TABLE, dimensions.number_dates(new, largest_id(stored, "date_id")))
+    return draft.read(DATE_TABLE)

@@ -8,12 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_name, year_and_month
+from starloom.functions.dates import month_name, parse_date, year_and_month
 from starloom.functions.measures import largest_first, mean_amount, money_sum, ratio
 from starloom.incremental.merge import add_totals
 from starloom.operators.numbering import number_rows
 from starloom.operators.staging import stage, temporary_staging
-from starloom.plans.cleaning import dated_sales
 from starloom.schemas import FACT_TABLE, MEASURES
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.star import Star
@@ -37,15 +36,20 @@ def add_monthly_load(warehouse: Warehouse, raw: DataFrame, load_id: str) -> None
     """Fold a load of raw sales into the monthly mart, unless that load is already in it."""
     draft, load = warehouse.draft(), f"{MONTHLY_MART}/{load_id}"
     if not draft.has_load(load):
-        fold_into_months(draft, raw)
+        fold_into_months(draft, stage(monthly_deltas(raw)))
         draft.publish(load)
 
 
-def fold_into_months(draft: Draft, raw: DataFrame) -> None:
-    """Add the dated sales of ``raw`` to their months, however old those are."""
-    sales = dated_sales(raw.select("sale_date", *MEASURES))
-    deltas = stage(sales.groupBy(*year_and_month("sale_date")).agg(*_additive_totals()))
-    add_totals(draft, MONTHLY_MART, deltas, ["year", "month"], _with_monthly_figures)
+def monthly_deltas(raw: DataFrame) -> DataFrame:
+    """What raw sales add to each month. Those without a usable date have a null month."""
+    dated = raw.withColumn("full_date", parse_date("sale_date"))
+    return dated.groupBy(*year_and_month("full_date")).agg(*_additive_totals())
+
+
+def fold_into_months(draft: Draft, deltas: DataFrame) -> None:
+    """Add staged ``monthly_deltas`` to their months, however old those are."""
+    dated = deltas.dropna(subset="year")
+    add_totals(draft, MONTHLY_MART, dated, ["year", "month"], _with_monthly_figures)
 
 
 @temporary_staging()
@@ -63,8 +67,13 @@ def restate_store_mart(draft: Draft, changes: DataFrame) -> None:
 
     A store that is left without sales disappears.
     """
-    signed = changes.selectExpr("stack(2, old, -1, new, 1) AS (sale, sign)").where("sale IS NOT NULL")
-    deltas = signed.select("sale.*", "sign").groupBy("store_id").agg(*_additive_totals("sign"))
+    deltas = (
+        changes.selectExpr("stack(2, old, -1, new, 1) AS (sale, sign)")
+        .where("sale IS NOT NULL")
+        .select("sale.*", "sign")
+        .groupBy("store_id")
+        .agg(*_additive_totals("sign"))
+    )
     add_totals(
         draft, STORE_TOTALS, stage(deltas), ["store_id"], lambda sums: sums.where("total_sales > 0")
     )

@@ -11,7 +11,7 @@ from starloom.jobs import database as database_jobs
 from starloom.jobs import refresh, verification
 from starloom.operators.frames import union_all
 from starloom.operators.parallel import map_together
-from starloom.operators.staging import stage
+from starloom.operators.staging import stage, temporary_folder
 from starloom.plans.marts import MART_INPUTS
 from starloom.quality.reconciliation import balance
 from starloom.schemas import (
@@ -27,7 +27,6 @@ from starloom.schemas import (
     TIME_MART,
     Mart,
 )
-from starloom.session import new_folder
 from starloom.sources.database import Database, open_database
 from starloom.sources.landing import unpack_deliveries
 from starloom.sources.tables import read_raw, read_star, read_table
@@ -40,9 +39,9 @@ class _PlannedStop(Exception):
 
 def load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files, each wholly or not at all, and return the raw table."""
-    landing = new_folder(spark, "landing")
+    landing = temporary_folder(spark, "landing")
     unpack_deliveries(read_table(spark, data_dir, "csv_files"), landing)
-    return refresh.refresh_raw(scratch_warehouse(spark), landing).read(RAW_TABLE)
+    return refresh.refresh_raw(scratch_warehouse(spark), landing).read(RAW_TABLE).drop("loaded_at")
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from CSV files to marts, and report the five best products with the table sizes."""
     deliveries = read_table(spark, data_dir, "csv_files")
-    landing = new_folder(spark, "landing")
+    landing = temporary_folder(spark, "landing")
     unpack_deliveries(deliveries, landing)
     version = refresh.refresh_from_csv(scratch_warehouse(spark), landing, expected=deliveries)
     return verification.refresh_summary(version)

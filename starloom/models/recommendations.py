@@ -1,8 +1,9 @@
 """Item-to-item recommendations, learned from the order in which customers discover products.
 
-Two products are related if customers first bought them close together. A customer's products
-vote for their closest relatives, and overall popularity ranks every product without a vote.
-Each purchase takes part in a fixed number of pairs and votes, so the work is linear.
+Each customer's first purchases form a chain, and two products are related if they follow each
+other in the chains of enough of their buyers. A customer's products vote for all their
+relatives, and overall popularity ranks every product without a vote. A chain of n purchases has
+n - 1 links, so the work is linear however much one customer buys.
 
 Products go by their popularity rank (``item``) until the last step.
 """
@@ -16,17 +17,23 @@ from starloom.functions.measures import largest_first
 from starloom.operators.frames import union_all
 from starloom.operators.lookup import lookup
 from starloom.operators.numbering import number_rows
+from starloom.operators.parallel import run_together
 from starloom.operators.staging import stage
 from starloom.star import Star
 
-CONTEXT_PURCHASES = 4
-RELATIVES = 10
+# A relation needs this many customers, and this share of the product's buyers. As a purchase has
+# two neighbours, no product can have more than 2 / MIN_CONFIDENCE relatives.
+MIN_SUPPORT = 2
+MIN_CONFIDENCE = 0.02
 
 # Added to a product's buyers, so that two buyers out of two are no proof of a relation.
 _PRIOR_BUYERS = 5
 
-# A longer history is dealt into several sequences of about this length.
-_SEQUENCE_LENGTH = 10_000
+# Votes are whole millionths, so their sums and ties do not depend on the order of the rows.
+_FULL_VOTE = 1_000_000
+
+# A longer history is dealt into several chains of about this length.
+_CHAIN_LENGTH = 10_000
 
 
 def first_purchases(star: Star) -> DataFrame:
@@ -45,56 +52,56 @@ def recommend(history: DataFrame, count: int = 5) -> DataFrame:
     ``history`` holds ``first_purchases``. Returns customer_id, place and product_id.
     """
     buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    products = number_rows(buyers, largest_first("buyers", "product_id"), "item")
-    customers = history.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    products, customers = run_together(
+        history.sparkSession,
+        lambda: number_rows(buyers, largest_first("buyers", "product_id"), "item"),
+        lambda: stage(history.groupBy("customer_id").agg(F.count("*").alias("owned"))),
+    )
     purchases = stage(lookup(history, {"product_id": products, "customer_id": customers}))
 
     owned = purchases.select("customer_id", "item")
     votes = lookup(owned, {"item": stage(_relatives(purchases))})
+    popular = _popular_gaps(purchases, customers, count)
     candidates = union_all(
         [
-            votes.select("customer_id", F.inline("relatives"), F.lit(False).alias("is_owned")),
-            _popular_gaps(purchases, customers, count).selectExpr("*", "0D AS vote", "false AS is_owned"),
-            owned.selectExpr("*", "0D AS vote", "true AS is_owned"),
+            votes.selectExpr("customer_id", "inline(relatives)", "false AS is_owned"),
+            popular.selectExpr("*", "0L AS vote", "false AS is_owned"),
+            owned.selectExpr("*", "0L AS vote", "true AS is_owned"),
         ]
     )
-    scored = candidates.groupBy("customer_id", "item").agg(
-        # Exact sums make ties, and so the places, independent of the order of the rows.
-        F.sum(F.col("vote").cast("decimal(8,6)")).alias("votes"),
-        F.bool_or("is_owned").alias("is_owned"),
+    ranking = Window.partitionBy("customer_id").orderBy(*largest_first("votes", "item"))
+    best = (
+        candidates.groupBy("customer_id", "item")
+        .agg(F.sum("vote").alias("votes"), F.bool_or("is_owned").alias("is_owned"))
+        .where("NOT is_owned")
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= count)
+        .select("customer_id", "place", "item")
     )
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(*largest_first("votes", "item")))
-    best = scored.where("NOT is_owned").withColumn("place", place).where(F.col("place") <= count)
     named = lookup(stage(best), {"item": products.select("item", "product_id")})
     return named.select("customer_id", "place", "product_id")
 
 
 def _relatives(purchases: DataFrame) -> DataFrame:
-    """Per item, its closest relatives with the share of its buyers who bought them near it."""
-    sequence = F.pmod(F.xxhash64("item"), F.ceil(F.col("owned") / _SEQUENCE_LENGTH))
-    in_order = Window.partitionBy("customer_id", sequence).orderBy(
+    """Per item, its relatives with the share of its buyers who bought them next to it."""
+    chain = F.pmod(F.xxhash64("item"), F.ceil(F.col("owned") / _CHAIN_LENGTH))
+    in_order = Window.partitionBy("customer_id", chain).orderBy(
         "first_date", F.xxhash64("customer_id", "product_id")
     )
-    own = F.struct("item", "buyers")
-    following = F.array(*(F.lead(own, step + 1).over(in_order) for step in range(CONTEXT_PURCHASES)))
-    pairs = (
-        purchases.select(own.alias("own"), F.array_compact(following).alias("following"))
-        .select("own", F.explode("following").alias("other"))
-        .selectExpr(
-            "stack(2, own.item, own.buyers, other.item, other.item, other.buyers, own.item) "
-            "AS (item, buyers, relative)"
-        )
-        .groupBy("item", "buyers", "relative")
-        .count()
-        .where("count > 1")
+    links = purchases.withColumns(
+        {f"next_{name}": F.lead(name).over(in_order) for name in ("item", "buyers")}
     )
-    closeness = Window.partitionBy("item").orderBy(*largest_first("count", "relative"))
-    relative = F.expr(f"struct(relative AS item, count / (buyers + {_PRIOR_BUYERS}) AS vote)")
+    both_ways = "stack(2, item, buyers, next_item, next_item, next_buyers, item)"
+    confidence = F.col("count") / (F.col("buyers") + _PRIOR_BUYERS)
+    vote = F.floor(confidence * _FULL_VOTE).alias("vote")
     return (
-        pairs.withColumn("place", F.row_number().over(closeness))
-        .where(F.col("place") <= RELATIVES)
+        links.dropna(subset="next_item")
+        .selectExpr(f"{both_ways} AS (item, buyers, relative)")
+        .groupBy("item", "buyers", "relative")
+        .count()
+        .where((F.col("count") >= MIN_SUPPORT) & (confidence >= MIN_CONFIDENCE))
         .groupBy("item")
-        .agg(F.collect_list(relative).alias("relatives"))
+        .agg(F.collect_list(F.struct(F.col("relative").alias("item"), vote)).alias("relatives"))
     )
 
 

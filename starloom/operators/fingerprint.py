@@ -5,27 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import content_key
+from starloom.functions.keys import fingerprint, fingerprint_columns
 
-_WORDS = 4
-_WORD_DIGITS = 15
 
+def multiset_fingerprint(name: str, copies: str = "1") -> Column:
+    """Aggregate: a digest shared by groups that hold the same row fingerprints equally often.
 
-def multiset_fingerprint(key: str, copies: str = "1") -> Column:
-    """Aggregate: a digest shared by groups that hold the same hex keys equally often.
-
-    Four 60-bit words of each key are summed exactly. Sums combine in any order, so a group of
-    any size is reduced in parallel and never gathered in one place.
+    The halves of the fingerprint ``name`` are summed exactly. Sums combine in any order, so a
+    group of any size is reduced in parallel and never gathered in one place.
     """
     sums = ", ".join(
-        f"sum(CAST(conv(substr({key}, {word * _WORD_DIGITS + 1}, {_WORD_DIGITS}), 16, 10) "
-        f"AS DECIMAL(19,0)) * CAST({copies} AS BIGINT))"
-        for word in range(_WORDS)
+        f"sum(CAST({half} AS DECIMAL(19,0)) * CAST({copies} AS BIGINT))"
+        for half in fingerprint_columns(name)
     )
-    return F.expr(f"sha2(concat_ws(',', {sums}), 256)")
+    return F.expr(f"sha2(concat_ws(',', sum({copies}), {sums}), 256)")
 
 
 def table_fingerprint(rows: DataFrame) -> str:
     """A digest of all rows, by which a batch is recognised when it is offered again."""
-    keys = rows.select(content_key(rows.columns).alias("row_key"))
-    return keys.agg(multiset_fingerprint("row_key")).first()[0]
+    marked = rows.withColumns(fingerprint("row", rows.columns))
+    return marked.agg(multiset_fingerprint("row")).first()[0]

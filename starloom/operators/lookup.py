@@ -5,39 +5,51 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import SLOT, union_in_slots
 from starloom.operators.frequent import SMALLEST_SHARE, frequent_values
+from starloom.session import shuffle_partitions
+
+# A table may tell in this column how many rows have each of its keys. It is not passed on.
+MATCHING_ROWS = "matching_rows"
+
+Key = tuple[str, ...]
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+_SPREAD = "_spread"
 _SALT = "_salt"
 
 # Share of the rows inspected to find hot keys. It affects the balance, never the result.
 _INSPECTED_SHARE = 0.05
 
 
-def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to each table on the column under which the table is listed.
+def lookup(rows: DataFrame, tables: Mapping[str | Key, DataFrame], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to each table on the column, or the columns, under which it is listed.
 
     The result is that of plain joins. A table within the session's broadcast limit is broadcast.
     Any other is joined by shuffle, with the rows of each hot key, null included, spread over
-    all partitions. One scan of ``rows`` finds the hot keys of all such tables, so ``rows``
-    should be cheap to read twice.
+    all partitions. Unless such a table has ``MATCHING_ROWS``, its hot keys are found by one more
+    scan of ``rows``, which should then be cheap to read twice.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup is one of {', '.join(_JOIN_TYPES)}, not {how}")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shuffled = [key for key, table in tables.items() if not fits_broadcast(table)]
-    hot = _hot_key_hashes(rows, shuffled, partitions)
-    for key, table in tables.items():
-        if key not in shuffled:
-            rows = rows.join(F.broadcast(table), key, how)
-        elif key in hot:
-            rows = _salted_join(rows, table, key, hot[key], partitions, how)
+    keyed = {(key,) if isinstance(key, str) else key: table for key, table in tables.items()}
+    shuffled = {key: table for key, table in keyed.items() if not fits_broadcast(table)}
+    salts = shuffle_partitions(rows.sparkSession)
+    # A key is hot if it alone would fill half a partition.
+    hot = _hot_keys(rows, shuffled, share=max(0.5 / salts, SMALLEST_SHARE))
+    if hot:
+        # Independent of the order of the rows, so a retried task routes them as before.
+        rows = rows.withColumn(_SPREAD, F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts)))
+    for key, counted in keyed.items():
+        table = counted.drop(MATCHING_ROWS)
+        if key in hot:
+            rows = _salted_join(rows, table, key, hot[key], salts, how)
         else:
-            rows = rows.join(table, key, how)
-    return rows
+            rows = rows.join(table if key in shuffled else F.broadcast(table), list(key), how)
+    return rows.drop(_SPREAD)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -46,32 +58,42 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int) -> dict[str, list[int]]:
-    """Per key column, the hashes of the values that alone would fill half a partition."""
-    hot = defaultdict(list)
-    if keys:
-        hashes = rows.sample(_INSPECTED_SHARE, seed=0).select(
-            *(F.xxhash64(key).alias(key) for key in keys)
+def _hot_keys(rows: DataFrame, tables: Mapping[Key, DataFrame], share: float) -> dict[Key, Column]:
+    """For each key that has values in more than ``share`` of the rows, a test for these.
+
+    There are at most about ``1 / share`` such values, and only their hashes are collected.
+    """
+    types = {field.name: field.dataType for field in rows.schema}
+    hash_of = {
+        key: F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key)) for key in tables
+    }
+    counted = [key for key in tables if MATCHING_ROWS in tables[key].columns]
+    uncounted = [key for key in tables if key not in counted]
+    hashes = defaultdict(list)
+    if counted:
+        heavy = (_heavy_rows(tables[key], share).select(hash_of[key]) for key in counted)
+        for found in union_in_slots(table.toDF("value") for table in heavy).collect():
+            hashes[counted[found[SLOT]]].append(found.value)
+    if uncounted:
+        inspected = rows.sample(_INSPECTED_SHARE, seed=0).select(
+            *(hash_of[key].alias(str(slot)) for slot, key in enumerate(uncounted))
         )
-        share = max(0.5 / partitions, SMALLEST_SHARE)
-        for found in frequent_values(hashes, keys, share).collect():
-            hot[found.column_name].append(found.value)
-    return hot
+        for found in frequent_values(inspected, inspected.columns, share).collect():
+            hashes[uncounted[int(found.column_name)]].append(found.value)
+    return {key: hash_of[key].isin(values) for key, values in hashes.items()}
+
+
+def _heavy_rows(table: DataFrame, share: float) -> DataFrame:
+    return table.where(F.col(MATCHING_ROWS) > table.agg(F.sum(MATCHING_ROWS)).scalar() * share)
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, hashes: Sequence[int], salts: int, how: str
+    rows: DataFrame, table: DataFrame, key: Sequence[str], is_hot: Column, salts: int, how: str
 ) -> DataFrame:
-    """Give each row of a hot key one salt, and the table's row for that key all of them.
-
-    The salt does not depend on the order of rows, so a retried task routes them as before.
-    """
-    key_type = rows.schema[key].dataType
-    is_hot = F.xxhash64(F.col(key).try_cast(key_type)).isin(list(hashes))
-    one_salt = F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts))
+    """Give each row of a hot key one salt, and the table's row for that key all of them."""
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
-        rows.withColumn(_SALT, F.when(is_hot, one_salt).otherwise(0))
-        .join(table.withColumn(_SALT, every_salt), [key, _SALT], how)
+        rows.withColumn(_SALT, F.when(is_hot, F.col(_SPREAD)).otherwise(0))
+        .join(table.withColumn(_SALT, every_salt), [*key, _SALT], how)
         .drop(_SALT)
     )

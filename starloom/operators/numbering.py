@@ -80,7 +80,9 @@ def _stage_blocks(rows: DataFrame) -> DataFrame:
 
 
 def _block_offsets(blocks: DataFrame, sums: Mapping[str, Column]) -> dict[str, Column]:
-    """For each sum, its value over all blocks before the row's own."""
+    """For each sum, its value over all blocks before the row's own. No file holds two blocks."""
+    if len(blocks.inputFiles()) == 1:
+        return dict.fromkeys(sums, F.lit(0))
     summary = blocks.groupBy(_BLOCK).agg(*(value.alias(name) for name, value in sums.items()))
     by_block = {row[_BLOCK]: row for row in summary.collect()}
     earlier = [by_block.get(block) for block in range(max(by_block, default=0))]

@@ -1,10 +1,11 @@
-"""Pairs of items that share at least two groups, found exactly by prefix filtering.
+"""Pairs of items that share at least two groups, exactly, whatever the sizes of the groups.
 
-As in Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning" (2006): with
-the groups ordered by size, two items that share two groups also share one that is the largest
-of neither. Candidates are therefore formed with each item taken out of its largest group. A
-giant group, such as all walk-in purchases of a day, then keeps only items that meet again in a
-still larger one, and the work follows the size of the result rather than that of the group.
+A small group has a bounded number of pairs, which are counted directly. Large ones go through
+the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
+Cleaning" (2006): two items that share two groups also share one that is the largest of neither.
+So each item is taken out of its largest group, and that group is only consulted for the pairs
+found elsewhere. A giant group, such as all walk-in purchases of a day, keeps only the items
+that are also in a still larger one, and these are paired in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -12,83 +13,88 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.lookup import lookup
+from starloom.operators.lookup import Key, lookup
 from starloom.operators.staging import stage
+from starloom.session import shuffle_partitions
 
-TILE_ITEMS = 256
+TILE_ITEMS = 64
 
 
-def overlapping_pairs(memberships: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """From distinct, non-null rows of ``group`` and ``item``, the pairs in two groups or more.
+def group_sizes(memberships: DataFrame, group: Key) -> DataFrame:
+    """The ``size`` of each group."""
+    return memberships.groupBy(*group).agg(F.count("*").alias("size"))
 
-    Returns item_a < item_b, shared_groups, and groups_a and groups_b, which count all groups of
-    each. ``memberships`` is read several times and should be staged.
+
+def overlapping_pairs(
+    memberships: DataFrame, sizes: DataFrame, group: Key, tile_items: int = TILE_ITEMS
+) -> DataFrame:
+    """The pairs item_a < item_b that are in two groups or more, with their ``shared_groups``.
+
+    ``memberships`` has distinct, non-null rows of the ``group`` columns and ``item``, and
+    ``sizes`` their ``group_sizes``. Both are read several times and should be staged.
     """
-    sized = _with_group_size(memberships)
-    items = stage(
-        sized.groupBy("item").agg(
-            F.count("*").alias("groups"), F.max(F.struct("size", "group")).alias("largest")
-        )
-    )
-    prefixes = lookup(memberships, {"item": items}).where("group <> largest.group")
-    candidates = stage(_count_pairs(stage(prefixes.select("group", "item")), tile_items))
-
-    described = lookup(
-        candidates,
-        {
-            f"item_{side}": items.toDF(*(f"{name}_{side}" for name in items.columns))
-            for side in "ab"
-        },
-    )
-    # Of the two groups left out, only the smaller can hold both items.
-    left_out = F.when(
-        F.col("largest_a") < F.col("largest_b"), F.expr("struct(largest_a.group, item_b AS item)")
-    ).otherwise(F.expr("struct(largest_b.group, item_a AS item)"))
-    present = memberships.selectExpr("struct(group, item) AS left_out", "1 AS also_shared")
-    completed = lookup(described.withColumn("left_out", left_out), {"left_out": present}, "left")
-    shared = F.expr("count + coalesce(also_shared, 0) AS shared_groups")
-    return completed.select("item_a", "item_b", shared, "groups_a", "groups_b").where(
-        "shared_groups >= 2"
-    )
+    large = sizes.where(F.col("size") > tile_items)
+    if large.isEmpty():
+        return _count_pairs(_small_tiles(memberships, group)).where("shared_groups >= 2")
 
+    large = stage(large)
+    in_large = lookup(memberships, {group: large})
+    in_large = stage(in_large.select(F.struct("size", *group).alias("group"), "item"))
+    largest = stage(in_large.groupBy("item").agg(F.max("group").alias("largest")))
+    kept = stage(lookup(in_large, {"item": largest}).where("group <> largest").drop("largest"))
 
-def _with_group_size(memberships: DataFrame) -> DataFrame:
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    return lookup(memberships, {"group": sizes})
+    small_tiles = _small_tiles(lookup(memberships, {group: large}, "left_anti"), group)
+    candidates = stage(_count_pairs(small_tiles.unionByName(_large_tiles(kept, tile_items))))
+    return _add_left_out(candidates, in_large, largest).where("shared_groups >= 2")
 
 
-def _count_pairs(memberships: DataFrame, tile_items: int) -> DataFrame:
-    """Count the groups of each candidate pair, in tiles of bounded size.
+def _small_tiles(memberships: DataFrame, group: Key) -> DataFrame:
+    """One tile per group, which pairs the group's items with each other."""
+    lists = memberships.groupBy(*group).agg(F.collect_list("item").alias("lows"))
+    return lists.selectExpr("lows", "lows AS highs", "true AS is_diagonal")
 
-    A group is hashed into bands of about ``tile_items`` items, and each pair of bands is one
-    tile. An ordinary group is a single tile; a large one is shared among many tasks.
-    """
+
+def _large_tiles(memberships: DataFrame, tile_items: int) -> DataFrame:
+    """Hash each group into bands of about ``tile_items`` items; each pair of bands is a tile."""
     bands = F.ceil(F.col("size") / tile_items)
-    placed = (
-        _with_group_size(memberships)
-        .where("size > 1")
-        .select(
-            "group",
-            "item",
-            F.pmod(F.xxhash64("item"), bands).alias("band"),
-            F.explode(F.sequence(F.lit(0), bands - 1)).alias("other"),
-        )
-        .withColumns({"low": F.least("band", "other"), "high": F.greatest("band", "other")})
+    placed = lookup(memberships, {"group": group_sizes(memberships, ("group",))}).select(
+        "group",
+        "item",
+        F.pmod(F.xxhash64("item"), bands).alias("band"),
+        F.explode(F.sequence(F.lit(0), bands - 1)).alias("other"),
     )
-    # A stated number of partitions keeps Spark from merging tiles by their small input size.
-    partitions = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = (
-        placed.repartition(partitions, "group", "low", "high")
-        .groupBy("group", "low", "high")
+    tile = ("group", "low", "high")
+    return (
+        placed.withColumns({"low": F.least("band", "other"), "high": F.greatest("band", "other")})
+        # A stated number of partitions keeps Spark from merging tiles by their small input size.
+        .repartition(shuffle_partitions(memberships.sparkSession), *tile)
+        .groupBy(*tile)
         .agg(
             F.expr("collect_list(item) FILTER (WHERE band = low) AS lows"),
             F.expr("collect_list(item) FILTER (WHERE band = high) AS highs"),
         )
+        .selectExpr("lows", "highs", "low = high AS is_diagonal")
     )
+
+
+def _count_pairs(tiles: DataFrame) -> DataFrame:
     return (
         tiles.withColumn("one", F.explode("lows"))
         .withColumn("two", F.explode("highs"))
-        .where("low < high OR one < two")
+        .where("NOT is_diagonal OR one < two")
         .groupBy(F.least("one", "two").alias("item_a"), F.greatest("one", "two").alias("item_b"))
-        .count()
+        .agg(F.count("*").alias("shared_groups"))
     )
+
+
+def _add_left_out(candidates: DataFrame, in_large: DataFrame, largest: DataFrame) -> DataFrame:
+    """Count the group that one item of a pair was taken out of, if it holds the other too.
+
+    Where both were taken out of a group, only the smaller of the two can hold both.
+    """
+    sides = {f"item_{side}": largest.toDF(f"item_{side}", f"largest_{side}") for side in "ab"}
+    group = F.least("largest_a", "largest_b")
+    other = F.when(group == F.col("largest_a"), F.col("item_b")).otherwise(F.col("item_a"))
+    asked = lookup(candidates, sides, "left").withColumns({"group": group, "item": other})
+    found = lookup(asked, {("group", "item"): in_large.withColumn("also", F.lit(1))}, "left")
+    return found.selectExpr("item_a", "item_b", "shared_groups + zeroifnull(also) AS shared_groups")

@@ -19,21 +19,31 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("staging_cleanup", default=N
 
 
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` now, once, and return them as a scan of a new folder.
+    """Compute ``rows`` now, once, and return them as a scan of a ``temporary_folder``.
 
-    That folder is removed when the enclosing ``temporary_staging`` block ends, or else when
-    the application does. The scan belongs to ``reader``, by default the rows' own session.
+    The scan belongs to ``reader``, by default the rows' own session.
     """
     spark = reader or rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
+    folder = temporary_folder(spark, "stage")
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+
+
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder in the shared folder.
+
+    It is removed when the enclosing ``temporary_staging`` block ends, or else when the
+    application does.
+    """
+    folder = new_folder(spark, purpose)
     file_system, made_here = hadoop_path(spark, folder)
+    file_system.mkdirs(made_here)
     cleanup = _cleanup.get()
     if cleanup is None:
         file_system.deleteOnExit(made_here)
     else:
         cleanup.callback(file_system.delete, made_here, True)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    return folder
 
 
 @contextmanager

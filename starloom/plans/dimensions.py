@@ -1,26 +1,21 @@
-"""Dimensions: one member per natural key, numbered in key order."""
+"""Dimensions: one member per natural key, numbered in key order.
 
-from __future__ import annotations
+Sales repeat their members, so the raw rows are first reduced to *spellings*: the distinct ways
+in which a dimension's columns are written. A best seller thereby crosses the shuffle once per
+task, and text is trimmed, parsed and hashed once per spelling instead of once per sale.
+"""
 
-from collections.abc import Callable
-from functools import partial
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import calendar_attributes, parse_date
-from starloom.functions.keys import natural_key
+from starloom.functions.keys import fingerprint, fingerprint_columns, natural_key
+from starloom.operators.lookup import MATCHING_ROWS
 from starloom.operators.numbering import number_as_arranged, number_rows
 from starloom.plans.cleaning import typed_sales
-from starloom.schemas import DATE_COLUMNS, DATE_TABLE, DIMENSIONS, Dimension, conform
-
-
-def dimension_builders(raw: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """A function for each dimension table. Each reads only its own columns of ``raw``."""
-    return {
-        **{dimension.table: partial(build_dimension, raw, dimension) for dimension in DIMENSIONS},
-        DATE_TABLE: partial(build_date_dimension, raw),
-    }
+from starloom.schemas import DATE_COLUMNS, DIMENSIONS, Dimension, conform
 
 
 def with_natural_keys(typed: DataFrame) -> DataFrame:
@@ -30,49 +25,77 @@ def with_natural_keys(typed: DataFrame) -> DataFrame:
     )
 
 
-def member_tuples(raw: DataFrame, dimension: Dimension) -> DataFrame:
-    """The dimension's distinct attribute tuples, with the ``raw_rows`` behind each.
+def member_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """The id and the natural key of each row of a dimension table."""
+    key = natural_key(dimension.attributes).alias(dimension.key_column)
+    return members.select(dimension.id_column, key)
 
-    Each task collapses its own repeats first, so a best seller crosses the shuffle once per
-    task, and callers hash a tuple once rather than once per sale.
-    """
+
+def member_tuples(raw: DataFrame, dimension: Dimension) -> DataFrame:
+    """The dimension's distinct attribute tuples, with the ``raw_rows`` behind each."""
     typed = typed_sales(raw.selectExpr(*dimension.sources.values())).toDF(*dimension.attributes)
     return typed.groupBy(*dimension.attributes).agg(F.count("*").alias("raw_rows"))
 
 
-def keyed_tuples(raw: DataFrame, dimension: Dimension) -> DataFrame:
-    """``member_tuples`` with their natural keys, which a few tuples may share."""
-    key = natural_key(dimension.attributes)
-    return member_tuples(raw, dimension).withColumn(dimension.key_column, key)
+def spelling_fingerprint(dimension: Dimension) -> dict[str, Column]:
+    """The columns by which an untouched raw row finds its spelling."""
+    return fingerprint(dimension.name, dimension.sources.values())
 
 
-def number_members(tuples: DataFrame, dimension: Dimension, after: int = 0) -> DataFrame:
-    """Dimension rows for keyed tuples: the least tuple per key, with ids in key order.
+def spelling_columns(dimension: Dimension) -> tuple[str, ...]:
+    """What resolving sales needs of a spelling: its fingerprint and its number of rows."""
+    return *fingerprint_columns(dimension.name), MATCHING_ROWS
 
-    A single range shuffle both brings the tuples of a key together and orders the keys.
+
+def find_spellings(raw: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row per spelling: its ``spelling_columns``, its attributes and their natural key."""
+    sources = dimension.sources
+    written = raw.groupBy(*sources.values()).agg(F.count("*").alias(MATCHING_ROWS))
+    return (
+        typed_sales(written.withColumns(spelling_fingerprint(dimension)))
+        .withColumnsRenamed({source: attribute for attribute, source in sources.items()})
+        .withColumn(dimension.key_column, natural_key(dimension.attributes))
+    )
+
+
+def number_members(spellings: DataFrame, dimension: Dimension, after: int = 0) -> DataFrame:
+    """One row per natural key: an id in key order, the least tuple and the key's ``spellings``.
+
+    A single range shuffle both brings the spellings of a key together and orders the keys.
+    They differ in little more than outer spaces, so even a best seller has only a few.
     """
     key = dimension.key_column
     least_first = Window.partitionBy(key).orderBy(*dimension.attributes)
+    whole_key = least_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spelling = F.struct(*spelling_columns(dimension))
     members = (
-        tuples.selectExpr(key, *dimension.attributes)
-        .repartitionByRange(key)
-        .withColumn("choice", F.row_number().over(least_first))
+        spellings.repartitionByRange(key)
+        .select(
+            key,
+            *dimension.attributes,
+            F.row_number().over(least_first).alias("choice"),
+            F.collect_list(spelling).over(whole_key).alias("spellings"),
+        )
         .where("choice = 1")
         .sortWithinPartitions(key)
         .drop(key, "choice")
     )
-    return conform(number_as_arranged(members, dimension.id_column, after), dimension.columns)
+    return number_as_arranged(members, dimension.id_column, after)
+
+
+def build_members(raw: DataFrame, dimension: Dimension) -> DataFrame:
+    """The numbered members of all raw rows, rejected ones included, with ids from 1."""
+    return number_members(find_spellings(raw, dimension), dimension)
 
 
 def build_dimension(raw: DataFrame, dimension: Dimension) -> DataFrame:
-    """The dimension over all raw rows, rejected ones included, with ids from 1."""
-    return number_members(keyed_tuples(raw, dimension), dimension)
+    """The dimension table of all raw rows."""
+    return conform(build_members(raw, dimension), dimension.columns)
 
 
-def member_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
-    """The id and the natural key of each row of a dimension table."""
-    key = natural_key(dimension.attributes).alias(dimension.key_column)
-    return members.select(dimension.id_column, key)
+def spelling_ids(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """For numbered members, the id and the ``spelling_columns`` of each of their spellings."""
+    return members.select(dimension.id_column, F.inline("spellings"))
 
 
 def sale_dates(raw: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from starloom.operators.frames import union_all
 from starloom.operators.parallel import map_together
 from starloom.plans import cleaning, dimensions, layout, marts
-from starloom.plans.fact import resolve_sales
+from starloom.plans.fact import star_tables
 from starloom.schemas import (
     CUSTOMER,
     DIMENSIONS,
+    FACT_TABLE,
     MARTS,
     PRODUCT,
     REJECTED_TABLE,
@@ -23,7 +24,6 @@ from starloom.schemas import (
 )
 from starloom.sources.tables import read_raw, read_star
 from starloom.sources.warehouse import scratch_warehouse
-from starloom.star import Star
 
 
 def clean_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +80,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each dated sale's attributes by the ids of its six members."""
-    raw = read_raw(spark, data_dir)
-    builders = dimensions.dimension_builders(raw)
-    built = map_together(spark, lambda table: builders[table](), builders)
-    return resolve_sales(raw, Star(built.__getitem__))
+    return star_tables(read_raw(spark, data_dir))[FACT_TABLE]
 
 
 def mart_sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

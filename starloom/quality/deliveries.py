@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import content_key
+from starloom.functions.keys import fingerprint
 from starloom.functions.measures import money_sum_or_zero, or_zero
 from starloom.operators.fingerprint import multiset_fingerprint
 from starloom.operators.lookup import lookup
@@ -62,15 +62,18 @@ def file_copies(raw: DataFrame) -> DataFrame:
 
     Files are compared by a fingerprint of their rows, never pair by pair.
     """
-    rows = raw.groupBy("file_id", content_key(SOURCE_COLUMNS).alias("row_key")).agg(
-        F.count("*").alias("copies"), F.min("loaded_at").alias("loaded_at")
+    row = fingerprint("row", SOURCE_COLUMNS)
+    rows = (
+        raw.withColumns(row)
+        .groupBy("file_id", *row)
+        .agg(F.count("*").alias("copies"), F.min("loaded_at").alias("loaded_at"))
     )
     files = stage(
         rows.groupBy("file_id").agg(
             F.sum("copies").alias("row_count"),
             F.sum(F.col("copies") - 1).alias("repeated_rows"),
             F.min("loaded_at").alias("loaded_at"),
-            multiset_fingerprint("row_key", "copies").alias("content"),
+            multiset_fingerprint("row", "copies").alias("content"),
         )
     )
     earliest = F.min(F.struct("loaded_at", "file_id"))["file_id"]

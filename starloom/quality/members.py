@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import content_key, key_bytes
+from starloom.functions.keys import fingerprint, fingerprint_columns, natural_key
 from starloom.functions.text import fold_text
 from starloom.operators.frames import SLOT, in_slots, label_slots, slot_label, union_in_slots
 from starloom.plans.cleaning import typed_sales
-from starloom.plans.dimensions import keyed_tuples, member_tuples
+from starloom.plans.dimensions import member_tuples
 from starloom.schemas import CUSTOMER, DIMENSIONS, PRODUCT, SELLER, Dimension
 
 _DIMENSION_NAMES = [dimension.name for dimension in DIMENSIONS]
@@ -26,25 +26,18 @@ def source_id_report(raw: DataFrame) -> DataFrame:
     goes by several identifiers.
     """
     cases = [(dimension.name, scope) for dimension in _NUMBERED_BY_SENDERS for scope in _SCOPES]
-    members = {
-        f"{dimension.name}_member": key_bytes(content_key(dimension.sources.values()))
-        for dimension in _NUMBERED_BY_SENDERS
-    }
-    sightings = (
-        f"struct({_SCOPES[scope]} AS within, sale_{name}_id AS number, {name}_member AS member)"
-        for name, scope in cases
-    )
+    sales = typed_sales(raw)
+    for dimension in _NUMBERED_BY_SENDERS:
+        sales = sales.withColumns(fingerprint(dimension.name, dimension.sources.values()))
     pairs = (
-        typed_sales(raw)
-        .withColumns(members)
-        .select(in_slots(sightings, "pair"))
+        sales.select(in_slots((_sighting(*case) for case in cases), "pair"))
         .select(SLOT, "pair.*")
         .where("number IS NOT NULL")
         .distinct()
     )
-    sides = [(SLOT, "within", "number"), (SLOT, "member")]
+    sides = [(SLOT, "within", "number"), (SLOT, "high", "low")]
     partners = pairs.groupingSets(sides, *pairs.columns).count()
-    is_member, has_several = F.col("member").isNotNull(), F.col("count") > 1
+    is_member, has_several = F.col("high").isNotNull(), F.col("count") > 1
     figures = partners.groupBy(SLOT).agg(
         F.count_if(~is_member).alias("identifiers"),
         F.count_if(is_member).alias("members"),
@@ -58,7 +51,9 @@ def source_id_report(raw: DataFrame) -> DataFrame:
 def key_collisions(raw: DataFrame) -> DataFrame:
     """The natural keys shared by several distinct tuples, with the raw rows that they affect."""
     keys = union_in_slots(
-        keyed_tuples(raw, dimension).selectExpr(f"{dimension.key_column} AS natural_key", "raw_rows")
+        member_tuples(raw, dimension).select(
+            natural_key(dimension.attributes).alias("natural_key"), "raw_rows"
+        )
         for dimension in DIMENSIONS
     )
     return (
@@ -72,7 +67,7 @@ def spelling_report(raw: DataFrame) -> DataFrame:
     """Per dimension, how many tuples differ only in case, outer white space or Unicode form."""
     folded = union_in_slots(_folded_keys(raw, dimension) for dimension in DIMENSIONS)
     figures = (
-        folded.groupBy(SLOT, "folded_key")
+        folded.groupBy(*folded.columns)
         .count()
         .groupBy(SLOT)
         .agg(
@@ -85,8 +80,16 @@ def spelling_report(raw: DataFrame) -> DataFrame:
     return label_slots(figures, {"dimension": _DIMENSION_NAMES}).fillna(0)
 
 
+def _sighting(dimension: str, scope: str) -> str:
+    """SQL for the identifier under which a row names its member, and for that member."""
+    high, low = fingerprint_columns(dimension)
+    identifier = f"{_SCOPES[scope]} AS within, sale_{dimension}_id AS number"
+    return f"struct({identifier}, {high} AS high, {low} AS low)"
+
+
 def _folded_keys(raw: DataFrame, dimension: Dimension) -> DataFrame:
     texts = [name for name, kind in dimension.attribute_columns.items() if kind == "string"]
     tuples = member_tuples(raw, dimension)
     folded = tuples.withColumns({name: fold_text(F.col(name)) for name in texts})
-    return folded.select(key_bytes(content_key(dimension.attributes)).alias("folded_key"))
+    halves = fingerprint("folded", dimension.attributes)
+    return folded.withColumns(halves).select(*halves)

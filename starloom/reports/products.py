@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import year_and_month
 from starloom.functions.measures import largest_first, money_sum, ratio
+from starloom.operators.lookup import lookup
 from starloom.operators.numbering import first_rows, running_total
-from starloom.operators.overlap import overlapping_pairs
+from starloom.operators.overlap import group_sizes, overlapping_pairs
+from starloom.operators.parallel import map_together
 from starloom.operators.staging import stage
 from starloom.plans.correlation import rating_correlation
 from starloom.plans.marts import product_totals
@@ -109,14 +111,18 @@ def bought_together(fact: DataFrame) -> DataFrame:
 
     A basket is what one customer bought in one store on one day.
     """
-    basket = ("customer_id", "store_id", "date_id")
-    contents = stage(
-        fact.select(*basket, "product_id")
-        .dropna()
-        .distinct()
-        .select(F.struct(*basket).alias("group"), F.col("product_id").alias("item"))
+    basket, product = ("customer_id", "store_id", "date_id"), ("item",)
+    contents = stage(fact.selectExpr(*basket, "product_id AS item").dropna().distinct())
+    sizes = map_together(
+        fact.sparkSession, lambda group: stage(group_sizes(contents, group)), (basket, product)
+    )
+    pairs = overlapping_pairs(contents, sizes[basket], basket)
+    sides = {
+        f"product_{side}": sizes[product].toDF(f"product_{side}", f"baskets_{side}")
+        for side in "ab"
+    }
+    all_baskets = sizes[basket].agg(F.count("*")).scalar()
+    lift = F.col("pair_baskets") / F.col("baskets_a") * all_baskets / F.col("baskets_b")
+    return lookup(stage(pairs.toDF(*sides, "pair_baskets")), sides).select(
+        *sides, "pair_baskets", "baskets_a", "baskets_b", lift.alias("lift")
     )
-    all_baskets = contents.select("group.*").distinct().agg(F.count("*")).scalar()
-    lift = F.col("shared_groups") / F.col("groups_a") * all_baskets / F.col("groups_b")
-    pairs = overlapping_pairs(contents).withColumn("lift", lift)
-    return pairs.toDF("product_a", "product_b", "pair_baskets", "baskets_a", "baskets_b", "lift")

@@ -73,6 +73,7 @@ SOURCE_COLUMNS = {
     name: kind if isinstance(kind, str) else "string" for name, kind in _SOURCE_LAYOUT.items()
 }
 RAW_COLUMNS = {"file_id": "bigint", **SOURCE_COLUMNS}
+LOADED_COLUMNS = {**RAW_COLUMNS, "loaded_at": "timestamp_ntz"}
 
 # The source columns that hold a date as text, with the names of their parsed companions.
 DATE_TEXT_COLUMNS = {

@@ -13,12 +13,21 @@ from starloom.errors import SettingsError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The JVM only interprets methods of over 8000 bytes, which code generated for 50 columns exceeds.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    **WIDE_ROW_SETTINGS,
+}
+
 
 def build_session(
     app_name: str = "starloom", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session in UTC. The master and the cluster's size are left to spark-submit."""
-    options = {"spark.sql.session.timeZone": "UTC", **(settings or {})}
+    """A session in UTC and without a web page. The cluster is left to spark-submit."""
+    options = {**_SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
@@ -35,6 +44,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -20,10 +20,13 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings that list many paths with a task per core, instead of a task per path."""
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for many small files, which would get a task each to list and one per 32 to read."""
     cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:

@@ -7,6 +7,7 @@ Senders reuse file names, so a file is identified by a number: the prefix of a n
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -30,8 +31,9 @@ def file_id(name: Column | str) -> Column:
 def unpack_deliveries(deliveries: DataFrame, folder: str, punctuation: str = " ()[]") -> None:
     """Write archived deliveries (file_id, file_name, content) into a folder, byte for byte.
 
-    Tasks write the files directly, and a repeated task writes the same files again. Names keep
-    the given ``punctuation``; other special characters are percent-encoded.
+    Tasks write under a hidden name and then rename, so a lost or repeated task never leaves
+    half a file. Names keep the given ``punctuation``; other special characters are
+    percent-encoded.
     """
     spark = deliveries.sparkSession
     files.make_folder(spark, folder)
@@ -39,12 +41,14 @@ def unpack_deliveries(deliveries: DataFrame, folder: str, punctuation: str = " (
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, target = pyarrow.fs.FileSystem.from_uri(uri)
+        hidden = f"{target}/.{uuid.uuid4().hex}"
         for batch in batches:
             for row in batch.to_pylist():
                 stem = quote(row["file_name"].removesuffix(".csv"), safe=punctuation)
                 path = f"{target}/{row['file_id']}{_ID_SEPARATOR}{stem[:_LONGEST_STEM]}.csv"
-                with file_system.open_output_stream(path) as stream:
+                with file_system.open_output_stream(hidden) as stream:
                     stream.write(row["content"].encode())
+                file_system.move(hidden, path)
             yield batch.select(["file_id"])
 
     archive = deliveries.select("file_id", "file_name", "content")

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
 from starloom.functions.keys import content_key, key_bytes
 from starloom.functions.text import trim_text
 from starloom.jobs.raw_load import read_deliveries
 from starloom.operators.parallel import map_together
-from starloom.schemas import RAW_COLUMNS, RAW_TABLE, SOURCE_COLUMNS
-from starloom.sources.files import literal_path
+from starloom.schemas import LOADED_COLUMNS, RAW_TABLE, SOURCE_COLUMNS
+from starloom.session import default_settings
+from starloom.sources.files import literal_path, small_file_settings
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.streaming.sink import publish_batches
 
@@ -43,7 +43,7 @@ def ingest_csv_files(
     Such files still load once, but where there are many, keep ``files_per_batch`` small.
     """
     spark = warehouse.spark
-    warehouse.declare(RAW_TABLE, RAW_COLUMNS)
+    warehouse.declare(RAW_TABLE, LOADED_COLUMNS)
 
     def load(draft: Draft, arrivals: DataFrame, batch_id: int) -> None:
         tables = read_deliveries(spark, sorted({row.path for row in arrivals.collect()}))
@@ -55,7 +55,8 @@ def ingest_csv_files(
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
         .load(literal_path(folder))
     )
-    return publish_batches(arrivals.select("path"), warehouse, "csv_ingest", load, interval)
+    with default_settings(spark, small_file_settings(spark)):
+        return publish_batches(arrivals.select("path"), warehouse, "csv_ingest", load, interval)
 
 
 def keep_first_arrivals(
@@ -68,7 +69,9 @@ def keep_first_arrivals(
     """
     sales = trim_text(raw.selectExpr(*SOURCE_COLUMNS))
     keyed = sales.withColumn(_SALE_KEY, key_bytes(content_key(SOURCE_COLUMNS)))
-    first = keyed.mapInArrow(_drop_nearby_repeats, keyed.schema).dropDuplicates([_SALE_KEY])
+    # Streaming deduplication has no map-side step, so all copies of a row would meet in one task.
+    is_first_nearby = F.pandas_udf(_is_first, BooleanType()).asNondeterministic()
+    first = keyed.where(is_first_nearby(_SALE_KEY)).dropDuplicates([_SALE_KEY])
 
     def append(draft: Draft, rows: DataFrame, batch_id: int) -> None:
         draft.append(DISTINCT_SALES_TABLE, rows)
@@ -76,8 +79,5 @@ def keep_first_arrivals(
     return publish_batches(first.drop(_SALE_KEY), warehouse, "distinct_sales", append, interval)
 
 
-def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication has no map-side step, so all copies of a row would meet in a task."""
-    for batch in batches:
-        keys = batch.column(_SALE_KEY)
-        yield batch.take(pc.index_in(keys.unique(), keys))
+def _is_first(keys: pd.Series) -> pd.Series:
+    return ~keys.duplicated()

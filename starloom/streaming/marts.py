@@ -12,11 +12,10 @@ from starloom.functions.dates import parse_date
 from starloom.functions.measures import mean_amount, money_sum, money_sum_or_zero
 from starloom.functions.text import trim_text
 from starloom.incremental.merge import add_totals, upsert
-from starloom.incremental.totals import fold_into_months
+from starloom.incremental.totals import fold_into_months, monthly_deltas
 from starloom.operators.parallel import run_together
 from starloom.operators.staging import stage
-from starloom.plans.cleaning import load_metrics
-from starloom.schemas import DATE_TEXT_COLUMNS, MEASURES
+from starloom.schemas import MEASURES
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.star import Star
 from starloom.streaming.sink import publish_batches
@@ -40,15 +39,19 @@ def maintain_monthly_mart(
     """
 
     def write(draft: Draft, batch: DataFrame, batch_id: int) -> None:
-        rows = stage(batch, draft.spark)
-        metrics = load_metrics(rows).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
+        deltas = stage(monthly_deltas(batch), draft.spark)
+        metrics = deltas.selectExpr(
+            f"{batch_id}L AS batch_id",
+            "zeroifnull(sum(total_sales)) AS raw_rows",
+            "zeroifnull(sum(total_sales) FILTER (WHERE year IS NULL)) AS invalid_sale_dates",
+        )
         run_together(
             draft.spark,
-            partial(fold_into_months, draft, rows),
+            partial(fold_into_months, draft, deltas),
             partial(draft.append, BATCH_METRICS, metrics),
         )
 
-    needed = raw.select(*DATE_TEXT_COLUMNS, *MEASURES)
+    needed = raw.select("sale_date", *MEASURES)
     return publish_batches(needed, warehouse, "monthly_mart", write, interval)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import money_sum
 from starloom.incremental.totals import MONTHLY_MART
-from starloom.schemas import DATE_TEXT_COLUMNS, MEASURES, RAW_TABLE, TIME_MART
-from starloom.session import new_folder
+from starloom.operators.staging import temporary_folder
+from starloom.schemas import MEASURES, RAW_TABLE, TIME_MART
 from starloom.sources.landing import unpack_deliveries
 from starloom.sources.tables import read_raw, read_star, read_table
 from starloom.sources.warehouse import scratch_warehouse
@@ -23,7 +23,7 @@ from starloom.streaming.replay import replay, split_in_order
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files as they land, each exactly once, and total the raw table by file."""
-    warehouse, landing = scratch_warehouse(spark), new_folder(spark, "landing")
+    warehouse, landing = scratch_warehouse(spark), temporary_folder(spark, "landing")
     for deliveries in split_in_order(read_table(spark, data_dir, "csv_files"), "received_at"):
         unpack_deliveries(deliveries, landing, punctuation=" ()")
         ingest.ingest_csv_files(landing, warehouse).awaitTermination()
@@ -49,7 +49,7 @@ def stream_hash_keyed_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_time_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly mart up to date from raw sales, however late they come."""
     warehouse = scratch_warehouse(spark)
-    raw = read_raw(spark, data_dir).select(*DATE_TEXT_COLUMNS, *MEASURES, "loaded_at")
+    raw = read_raw(spark, data_dir).select("sale_date", *MEASURES, "loaded_at")
     replay(raw, "loaded_at", partial(marts.maintain_monthly_mart, warehouse=warehouse))
     return warehouse.read(MONTHLY_MART).select(*TIME_MART.columns)
 

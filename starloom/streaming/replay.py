@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.session import new_folder
+from starloom.operators.parallel import map_together
+from starloom.operators.staging import temporary_folder, temporary_staging
+from starloom.sources import files
 
 DEFAULT_BATCHES = 3
 
 
+@temporary_staging()
 def replay(
     rows: DataFrame,
     order: str,
@@ -25,10 +28,13 @@ def replay(
     stops when it has caught up. Every batch but the first thus resumes from the checkpoint.
     """
     spark = rows.sparkSession
-    inbox = new_folder(spark, "inbox")
-    for batch in split_in_order(rows, order, batches):
-        batch.write.mode("append").parquet(inbox)
-        start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+    outbox, inbox = temporary_folder(spark, "outbox"), temporary_folder(spark, "inbox")
+    parts = dict(enumerate(split_in_order(rows, order, batches)))
+    map_together(spark, lambda part: parts[part].write.parquet(f"{outbox}/{part}"), parts)
+    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    for part in parts:
+        files.move(spark, f"{outbox}/{part}", f"{inbox}/{part}")
+        start(reader.parquet(files.literal_path(inbox))).awaitTermination()
 
 
 def split_in_order(rows: DataFrame, order: str, batches: int = DEFAULT_BATCHES) -> list[DataFrame]:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.staging import temporary_staging
-from starloom.session import default_settings
-from starloom.sources.files import listing_settings
+from starloom.session import WIDE_ROW_SETTINGS, default_settings
 from starloom.sources.warehouse import Draft, Warehouse
 
 BatchWriter = Callable[[Draft, DataFrame, int], None]
@@ -49,10 +48,11 @@ def publish_batches(
             # Spark commits the state of a batch only if all its rows were computed.
             batch.write.format("noop").mode("append").save()
         else:
-            write(draft, batch, batch_id)
+            with default_settings(spark, WIDE_ROW_SETTINGS):
+                write(draft, batch, batch_id)
             draft.publish(load, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    with default_settings(spark, {**_STATE_ON_DISK, **listing_settings(spark)}):
+    with default_settings(spark, {**_STATE_ON_DISK, **WIDE_ROW_SETTINGS}):
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
