@@ -42,20 +42,12 @@ def content_key(columns: Iterable[str]) -> Column:
     return F.expr(f"sha2(concat_ws('', {values}), 256)")
 
 
-def key_bytes(key: Column | str) -> Column:
-    """A key as 32 bytes instead of 64 digits, for shuffles and for stream state.
-
-    The result is marked as never null. Otherwise Spark would guard a join on it with a null
-    check that computes every hash a second time.
-    """
-    return F.coalesce(F.unhex(key), F.lit(b""))
-
-
 def fingerprint(name: str, columns: Iterable[str]) -> dict[str, Column]:
     """A 128-bit hash of the values, as the two bigints in ``fingerprint_columns(name)``.
 
     It builds no text, so it costs a fraction of the SHA-256 keys, and bigints sort and join
-    fastest. It serves to match rows within a job, and is not meant to withstand forgery.
+    fastest. Among a trillion different tuples, two share one by chance with odds of about
+    1 in 10**15; it is not meant to withstand forgery.
     """
     values = [quoted(column) for column in columns]
     # The hash skips nulls, so the flags are what keeps (null, 'a') apart from ('a', null).

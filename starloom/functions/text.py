@@ -28,6 +28,11 @@ def trim_text(rows: DataFrame) -> DataFrame:
     )
 
 
+def strip_white_space(text: Column | str) -> Column:
+    """The text without outer spaces, tabs, line breaks and no-break spaces."""
+    return F.btrim(text, F.lit(_OUTER_WHITE_SPACE))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and leave every other letter as it is."""
     letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -39,7 +44,7 @@ def fold_text(text: Column) -> Column:
 
     Spark has no Unicode normalisation, so values beyond ASCII, and only those, go to Python.
     """
-    stripped = F.nullif(F.btrim(text, F.lit(_OUTER_WHITE_SPACE)), F.lit(""))
+    stripped = F.nullif(strip_white_space(text), F.lit(""))
     in_python = F.pandas_udf(_lower_composed, StringType())
     return F.coalesce(in_python(F.when(~_is_ascii(text), stripped)), F.lower(stripped))
 

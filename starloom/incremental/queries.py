@@ -5,11 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.incremental import history, staged, star_load, totals
+from starloom.incremental import history, repairs, staged, star_load, totals
 from starloom.incremental.merge import copy_star
 from starloom.operators.frames import union_all
+from starloom.plans.cleaning import rejected_rows
 from starloom.plans.dimensions import member_keys
-from starloom.schemas import CUSTOMER, DIMENSIONS, FACT_TABLE, STAR_TABLES, STORE, Dimension
+from starloom.schemas import (
+    CUSTOMER,
+    DIMENSIONS,
+    FACT_TABLE,
+    MEASURES,
+    REJECTED_TABLE,
+    STAR_TABLES,
+    STORE,
+    Dimension,
+)
 from starloom.sources.tables import read_raw, read_star, read_table
 from starloom.sources.warehouse import scratch_warehouse
 
@@ -86,6 +96,22 @@ def upsert_store_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(totals.STORE_RANKING)
 
 
+def infer_missing_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a blank member for each unknown id in the fact, and list the sales that this saves."""
+    warehouse = scratch_warehouse(spark)
+    copy_star(warehouse, read_star(spark, data_dir), STAR_TABLES)
+    return repairs.add_missing_members(warehouse).read(repairs.INFERRED_MEMBERS)
+
+
+def recover_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move quarantined sales whose date is merely written differently into the star."""
+    warehouse = scratch_warehouse(spark)
+    copy_star(warehouse, read_star(spark, data_dir), STAR_TABLES)
+    warehouse.publish_table(REJECTED_TABLE, rejected_rows(read_raw(spark, data_dir)))
+    recovered = repairs.recover_rejected(warehouse).read(repairs.RECOVERED_SALES)
+    return recovered.select("file_id", "id", "sale_date", "full_date", *MEASURES)
+
+
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the history of each customer's country and postal code as validity periods."""
     return history.address_history(read_raw(spark, data_dir))

@@ -61,7 +61,8 @@ def judge_staged(staged: DataFrame, star: Star) -> DataFrame:
     repeated = counts.where("count > 1").select("sale_id")
     taken = stored.join(counts, "sale_id", "left_semi").union(repeated).distinct()
 
-    tables = {"sale_id": stage(taken), **{key: star.table(FOREIGN_KEYS[key]) for key in FOREIGN_KEYS}}
+    dimensions = {key: star.table(table) for key, table in FOREIGN_KEYS.items()}
+    tables = {"sale_id": stage(taken), **dimensions}
     marks = {key: table.selectExpr(key, f"true AS found_{key}") for key, table in tables.items()}
     orphaned = " OR ".join(f"({key} IS NOT NULL AND found_{key} IS NULL)" for key in FOREIGN_KEYS)
     outcome = (
@@ -69,10 +70,11 @@ def judge_staged(staged: DataFrame, star: Star) -> DataFrame:
         .when(F.expr(orphaned), "unknown_member")
         .when(_is_out_of_range(), "out_of_range")
         .otherwise("appended")
+        .alias("outcome")
     )
     judged, last_id = run_together(
         staged.sparkSession,
-        lambda: stage(lookup(staged, marks, "left").select(*FACT_COLUMNS, outcome.alias("outcome"))),
+        lambda: stage(lookup(staged, marks, "left").select(*FACT_COLUMNS, outcome)),
         lambda: largest_id(stored.union(given), "sale_id"),
     )
 
@@ -111,7 +113,8 @@ def apply_corrections(warehouse: Warehouse, staged: DataFrame, batch_id: str | N
 def latest_statements(staged: DataFrame) -> DataFrame:
     """Per sale_id the row staged last, in the fact's types; on ties the greatest row."""
     latest = F.max(F.struct("staged_at", *FOREIGN_KEYS, *MEASURES)).alias("latest")
-    return conform(staged.groupBy("sale_id").agg(latest).select("sale_id", "latest.*"), FACT_COLUMNS)
+    winners = staged.groupBy("sale_id").agg(latest)
+    return conform(winners.select("sale_id", "latest.*"), FACT_COLUMNS)
 
 
 def fact_changes(fact: DataFrame, statements: DataFrame) -> DataFrame:

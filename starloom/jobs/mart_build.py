@@ -14,7 +14,11 @@ from starloom.sources.warehouse import Draft, Version
 from starloom.star import Star
 
 # The marts that count sales, and the column in which they do.
-_SALE_COUNTS = {TIME_MART: "total_sales", STORE_MART: "total_sales", CUSTOMER_MART: "total_purchases"}
+_SALE_COUNTS = {
+    TIME_MART: "total_sales",
+    STORE_MART: "total_sales",
+    CUSTOMER_MART: "total_purchases",
+}
 
 
 def write_marts(draft: Draft, star: Star) -> None:

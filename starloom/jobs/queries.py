@@ -47,7 +47,19 @@ def load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and publish the star from the raw sales, and report its tables' sizes."""
     version = refresh.refresh_star(scratch_warehouse(spark), read_raw(spark, data_dir))
-    return verification.table_sizes(version, STAR_TABLES)
+    return verification.star_sizes(version.star)
+
+
+def gated_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star without the files that are incomplete or sent twice, and report its sizes."""
+    raw, manifest = read_raw(spark, data_dir), read_table(spark, data_dir, "load_manifest")
+    version = refresh.refresh_star(scratch_warehouse(spark), raw, manifest=manifest)
+    return verification.star_sizes(version.star)
+
+
+def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of the stored star's seven tables, without rebuilding it."""
+    return verification.star_sizes(read_star(spark, data_dir))
 
 
 def reconcile_raw_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ same refresh; ``refresh_all`` and ``refresh_from_csv`` publish them as one versi
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from starloom.jobs import raw_load
 from starloom.jobs.mart_build import check_marts, write_marts
-from starloom.jobs.raw_load import write_raw
 from starloom.jobs.star_build import check_star, write_dimensions, write_fact
 from starloom.operators.staging import temporary_staging
 from starloom.plans.marts import MART_INPUTS
@@ -22,7 +22,7 @@ from starloom.star import Star
 
 logger = logging.getLogger(__name__)
 
-Steps = Mapping[str, Callable[[Draft], None]]
+Steps = dict[str, Callable[[Draft], None]]
 StepListener = Callable[[str], None]
 
 
@@ -31,9 +31,23 @@ def refresh_raw(warehouse: Warehouse, folder: str, expected: DataFrame | None =
     return run_steps(warehouse, _raw_steps(folder, expected))
 
 
-def refresh_star(warehouse: Warehouse, raw: DataFrame, run_id: str | None = None) -> Version:
-    """Replace the star and the quarantine by those of ``raw``."""
-    return run_steps(warehouse, _star_steps(lambda draft: raw), run_id)
+def refresh_star(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    run_id: str | None = None,
+    manifest: DataFrame | None = None,
+) -> Version:
+    """Replace the star and the quarantine by those of ``raw``.
+
+    With the senders' ``manifest``, files that are incomplete or sent twice are held back.
+    """
+    if manifest is None:
+        return run_steps(warehouse, _star_steps(lambda draft: raw), run_id)
+    steps = {
+        "file gate": lambda draft: raw_load.hold_files(draft, raw, manifest),
+        **_star_steps(lambda draft: raw_load.without_held_files(draft, raw)),
+    }
+    return run_steps(warehouse, steps, run_id)
 
 
 def refresh_marts(warehouse: Warehouse, star: Star) -> Version:
@@ -55,15 +69,20 @@ def refresh_all(
 
 
 def refresh_from_csv(
-    warehouse: Warehouse, folder: str, expected: DataFrame | None = None, run_id: str | None = None
+    warehouse: Warehouse,
+    folder: str,
+    expected: DataFrame | None = None,
+    run_id: str | None = None,
+    total_rows: int | None = None,
 ) -> Version:
-    """Replace the raw table, the star and the marts; each step reads what the last one stored."""
-    steps = {
-        **_raw_steps(folder, expected),
-        **_star_steps(lambda draft: draft.read(RAW_TABLE)),
-        **_mart_steps(),
-    }
-    return run_steps(warehouse, steps, run_id)
+    """Replace the raw table, the star and the marts; each step reads what the last one stored.
+
+    With ``total_rows``, the refresh stops unless the accepted files hold exactly that many rows.
+    """
+    steps = _raw_steps(folder, expected)
+    if total_rows is not None:
+        steps["row gate"] = lambda draft: raw_load.require_row_count(_stored_raw(draft), total_rows)
+    return run_steps(warehouse, {**steps, **_star_steps(_stored_raw), **_mart_steps()}, run_id)
 
 
 def run_steps(
@@ -92,8 +111,12 @@ def run_steps(
     return draft.publish()
 
 
+def _stored_raw(draft: Draft) -> DataFrame:
+    return draft.read(RAW_TABLE)
+
+
 def _raw_steps(folder: str, expected: DataFrame | None) -> Steps:
-    return {"raw": lambda draft: write_raw(draft, folder, expected)}
+    return {"raw": lambda draft: raw_load.write_raw(draft, folder, expected)}
 
 
 def _star_steps(raw_of: Callable[[Draft], DataFrame]) -> Steps:

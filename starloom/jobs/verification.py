@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +9,26 @@ from starloom.functions.measures import MONEY, money_sum_or_zero
 from starloom.operators.frames import union_all
 from starloom.operators.numbering import first_rows
 from starloom.plans.marts import product_totals
-from starloom.schemas import CUSTOMER_MART, DATE_TABLE, FACT_TABLE, MARTS, RAW_TABLE, Mart
+from starloom.schemas import (
+    CUSTOMER_MART,
+    DATE_TABLE,
+    FACT_TABLE,
+    MARTS,
+    PRODUCT_MART,
+    RAW_TABLE,
+    STAR_TABLES,
+    TIME_MART,
+    Mart,
+)
 from starloom.sources.warehouse import Version
+from starloom.star import Star
 
 
-def table_sizes(version: Version, tables: Iterable[str]) -> DataFrame:
-    """The table_name and row_count of each table."""
+def star_sizes(star: Star) -> DataFrame:
+    """The table_name and row_count of each of the seven tables."""
     return union_all(
-        version.read(table).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
-        for table in tables
+        star.table(table).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
+        for table in STAR_TABLES
     )
 
 
@@ -37,12 +46,25 @@ def mart_sizes(version: Version) -> DataFrame:
     return union_all(map(size, MARTS))
 
 
+def monthly_figures(version: Version) -> DataFrame:
+    """The stored time mart in calendar order."""
+    return version.read(TIME_MART.table).orderBy(*TIME_MART.sort_key)
+
+
+def leading_products(version: Version, count: int = 10) -> DataFrame:
+    """The head of the stored product mart's ranking."""
+    leaders = version.read(PRODUCT_MART.table).where(F.col("product_rank") <= count)
+    return leaders.select("product_rank", "product_name", "total_revenue").orderBy("product_rank")
+
+
 def refresh_summary(version: Version, products: int = 5) -> DataFrame:
     """The best products by revenue, each with the sizes of the raw, fact and date tables."""
     order = [F.desc_nulls_last("total_revenue"), F.asc_nulls_last("product_name")]
     totals = product_totals(version.star).select("product_name", "total_revenue")
     counted = {"raw_rows": RAW_TABLE, "fact_rows": FACT_TABLE, "date_rows": DATE_TABLE}
-    sizes = {name: version.read(table).agg(F.count("*")).scalar() for name, table in counted.items()}
+    sizes = {
+        name: version.read(table).agg(F.count("*")).scalar() for name, table in counted.items()
+    }
     return (
         first_rows(totals, order, products, "place")
         .select("place", "product_name", F.col("total_revenue").cast("double"))

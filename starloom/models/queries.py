@@ -59,7 +59,7 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend five new products to each customer, and tell which they bought in 90 days."""
     purchases = recommendations.first_purchases(read_star(spark, data_dir))
     is_history = F.col("first_date") <= _cutoff(purchases, "last_date", datetime.timedelta(days=90))
-    later = purchases.where(~is_history).selectExpr("customer_id", "product_id", "true AS bought_later")
+    later = purchases.where(~is_history).withColumn("bought_later", F.lit(True))
     return (
         recommendations.recommend(purchases.where(is_history))
         .join(later, ["customer_id", "product_id"], "left")

@@ -24,7 +24,7 @@ from starloom.star import Star
 # A relation needs this many customers, and this share of the product's buyers. As a purchase has
 # two neighbours, no product can have more than 2 / MIN_CONFIDENCE relatives.
 MIN_SUPPORT = 2
-MIN_CONFIDENCE = 0.02
+MIN_CONFIDENCE = 0.05
 
 # Added to a product's buyers, so that two buyers out of two are no proof of a relation.
 _PRIOR_BUYERS = 5

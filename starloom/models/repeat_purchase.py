@@ -87,7 +87,8 @@ def customers_at(visits: DataFrame, cutoff: datetime.date) -> DataFrame:
 def fit_repeat_model(visits: DataFrame, cutoff: datetime.date) -> RepeatModel:
     """Train on the visits up to the cutoff. Without examples of both kinds, predict a constant."""
     examples = stage(customers_at(visits.where(F.col("full_date") <= cutoff), cutoff - HORIZON))
-    returned, lost = examples.selectExpr("count_if(bought_again)", "count_if(NOT bought_again)").first()
+    outcomes = examples.selectExpr("count_if(bought_again)", "count_if(NOT bought_again)")
+    returned, lost = outcomes.first()
     if not returned or not lost:
         return RepeatModel(math.log((returned + 1) / (lost + 1)), (0.0,) * len(_FEATURES))
     training = examples.select(

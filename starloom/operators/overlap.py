@@ -35,7 +35,7 @@ def overlapping_pairs(
     """
     large = sizes.where(F.col("size") > tile_items)
     if large.isEmpty():
-        return _count_pairs(_small_tiles(memberships, group)).where("shared_groups >= 2")
+        return _count(_pairs_in_small(memberships, group)).where("shared_groups >= 2")
 
     large = stage(large)
     in_large = lookup(memberships, {group: large})
@@ -43,18 +43,16 @@ def overlapping_pairs(
     largest = stage(in_large.groupBy("item").agg(F.max("group").alias("largest")))
     kept = stage(lookup(in_large, {"item": largest}).where("group <> largest").drop("largest"))
 
-    small_tiles = _small_tiles(lookup(memberships, {group: large}, "left_anti"), group)
-    candidates = stage(_count_pairs(small_tiles.unionByName(_large_tiles(kept, tile_items))))
+    in_small = _pairs_in_small(lookup(memberships, {group: large}, "left_anti"), group)
+    candidates = stage(_count(in_small.unionByName(_pairs_in_tiles(kept, tile_items))))
     return _add_left_out(candidates, in_large, largest).where("shared_groups >= 2")
 
 
-def _small_tiles(memberships: DataFrame, group: Key) -> DataFrame:
-    """One tile per group, which pairs the group's items with each other."""
-    lists = memberships.groupBy(*group).agg(F.collect_list("item").alias("lows"))
-    return lists.selectExpr("lows", "lows AS highs", "true AS is_diagonal")
+def _pairs_in_small(memberships: DataFrame, group: Key) -> DataFrame:
+    return _pairs(memberships, memberships, group)
 
 
-def _large_tiles(memberships: DataFrame, tile_items: int) -> DataFrame:
+def _pairs_in_tiles(memberships: DataFrame, tile_items: int) -> DataFrame:
     """Hash each group into bands of about ``tile_items`` items; each pair of bands is a tile."""
     bands = F.ceil(F.col("size") / tile_items)
     placed = lookup(memberships, {"group": group_sizes(memberships, ("group",))}).select(
@@ -63,30 +61,26 @@ def _large_tiles(memberships: DataFrame, tile_items: int) -> DataFrame:
         F.pmod(F.xxhash64("item"), bands).alias("band"),
         F.explode(F.sequence(F.lit(0), bands - 1)).alias("other"),
     )
-    tile = ("group", "low", "high")
-    return (
-        placed.withColumns({"low": F.least("band", "other"), "high": F.greatest("band", "other")})
-        # A stated number of partitions keeps Spark from merging tiles by their small input size.
-        .repartition(shuffle_partitions(memberships.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(
-            F.expr("collect_list(item) FILTER (WHERE band = low) AS lows"),
-            F.expr("collect_list(item) FILTER (WHERE band = high) AS highs"),
-        )
-        .selectExpr("lows", "highs", "low = high AS is_diagonal")
-    )
+    tile = ("group", "band", "other")
+    # A stated number of partitions keeps Spark from merging tiles by their small input size.
+    firsts = placed.repartition(shuffle_partitions(memberships.sparkSession), *tile)
+    seconds = placed.toDF("group", "item", "other", "band").hint("merge")
+    return _pairs(firsts, seconds, tile)
 
 
-def _count_pairs(tiles: DataFrame) -> DataFrame:
+def _pairs(firsts: DataFrame, seconds: DataFrame, on: Key) -> DataFrame:
     return (
-        tiles.withColumn("one", F.explode("lows"))
-        .withColumn("two", F.explode("highs"))
-        .where("NOT is_diagonal OR one < two")
-        .groupBy(F.least("one", "two").alias("item_a"), F.greatest("one", "two").alias("item_b"))
-        .agg(F.count("*").alias("shared_groups"))
+        firsts.withColumnRenamed("item", "item_a")
+        .join(seconds.withColumnRenamed("item", "item_b"), list(on))
+        .where("item_a < item_b")
+        .select("item_a", "item_b")
     )
 
 
+def _count(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("shared_groups"))
+
+
 def _add_left_out(candidates: DataFrame, in_large: DataFrame, largest: DataFrame) -> DataFrame:
     """Count the group that one item of a pair was taken out of, if it holds the other too.
 

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import largest_first, mean_amount, money_sum
-from starloom.operators.frames import join_null_safe
+from starloom.operators.lookup import lookup
 from starloom.operators.numbering import number_rows
 from starloom.operators.staging import stage
-from starloom.plans.correlation import quantity_moments, rating_correlation
+from starloom.plans.correlation import pooled_moments, quantity_moments, rating_correlation
 from starloom.schemas import (
     CUSTOMER_MART,
     PRODUCT_MART,
@@ -149,19 +149,23 @@ def product_quality(products: DataFrame) -> DataFrame:
     product's place among its equals.
     """
     ranked = number_rows(products, largest_first("product_rating", "product_id"), "best")
-    # A decimal(4,1) has fewer than 20,000 values, which bounds this broadcast.
-    equals = ranked.groupBy("product_rating").agg(
-        F.min("best").alias("first_equal"), F.max("best").alias("last_equal")
+    # Inside a struct, a null rating equals itself in the lookup.
+    ranked = ranked.withColumn("rating", F.struct("product_rating"))
+    ratings = stage(
+        ranked.groupBy("rating", "product_rating").agg(
+            F.min("best").alias("first_equal"), F.max("best").alias("last_equal"), *pooled_moments()
+        )
     )
-    rated_lower = ranked.agg(F.count("*")).scalar() - F.col("last_equal")
-    figures = join_null_safe(ranked, F.broadcast(equals), ["product_rating"], "inner").withColumns(
+    equals = ratings.select("rating", "first_equal", "last_equal")
+    rated_lower = ratings.agg(F.max("last_equal")).scalar() - F.col("last_equal")
+    figures = lookup(ranked, {"rating": equals}).withColumns(
         {
             "avg_rating": F.col("product_rating"),
             "total_reviews": F.col("product_reviews") * F.col("total_sales"),
             "total_sales_qty": F.col("quantity"),
             "rating_rank_best": F.col("best"),
             "rating_rank_worst": rated_lower + F.col("best") - F.col("first_equal") + 1,
-            "rating_sales_correlation": rating_correlation(ranked).select("correlation").scalar(),
+            "rating_sales_correlation": rating_correlation(ratings).select("correlation").scalar(),
         }
     )
     return conform(figures, QUALITY_MART.columns)

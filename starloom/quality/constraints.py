@@ -21,12 +21,33 @@ from starloom.operators.frames import (
     union_all,
     union_in_slots,
 )
-from starloom.schemas import DATE_TABLE, DECLARED_LENGTHS, DIMENSIONS, FOREIGN_KEYS, PRIMARY_KEYS
+from starloom.plans.cleaning import typed_sales
+from starloom.schemas import (
+    DATE_TABLE,
+    DECLARED_LENGTHS,
+    DIMENSIONS,
+    FOREIGN_KEYS,
+    OLDEST_PLAUSIBLE_AGE,
+    PRIMARY_KEYS,
+)
 from starloom.star import Star
 
 # The columns of a star that must be unique and filled, as (table, column).
 STAR_KEYS = (*PRIMARY_KEYS.items(), (DATE_TABLE, "full_date"))
 
+# What a plausible sale satisfies, as SQL over the typed raw columns.
+VALUE_RULES = {
+    "plausible_age": f"customer_age BETWEEN 0 AND {OLDEST_PLAUSIBLE_AGE}",
+    "rating_on_scale": "product_rating BETWEEN 0 AND 5",
+    "price_not_negative": "product_price >= 0",
+    "stock_not_negative": "product_quantity >= 0",
+    "quantity_not_zero": "sale_quantity <> 0",
+    "amount_has_sign_of_quantity": "sign(sale_quantity) * sign(sale_total_price) >= 0",
+    "amount_within_list_price": "abs(sale_total_price) <= abs(sale_quantity * product_price)",
+    "released_before_expiry": "product_release_date <= product_expiry_date",
+    "sold_before_arrival": "sale_date <= CAST(loaded_at AS DATE)",
+}
+
 
 def require_passed(report: DataFrame, subject: str) -> None:
     """Raise a DataQualityError that lists the report's failed rows, if it has any."""
@@ -58,7 +79,8 @@ def key_report(keys: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
 def foreign_key_report(fact: DataFrame, star: Star, table_name: str) -> DataFrame:
     """For each foreign key of ``fact``, count nulls, which are allowed, and orphans."""
     columns = list(FOREIGN_KEYS)
-    unmatched = _id_counts(fact, columns).join(_member_ids(star, columns), [SLOT, "id"], "left_anti")
+    known = _member_ids(star, columns)
+    unmatched = _id_counts(fact, columns).join(known, [SLOT, "id"], "left_anti")
     figures = unmatched.groupBy(SLOT).agg(
         F.sum(F.when(F.col("id").isNull(), F.col("count"))).alias("null_rows"),
         F.sum(F.when(F.col("id").isNotNull(), F.col("count"))).alias("orphan_rows"),
@@ -90,6 +112,21 @@ def length_report(raw: DataFrame) -> DataFrame:
     return _in_one_pass(lengths, per_column).withColumn("passed", F.col("too_long_rows") == 0)
 
 
+def value_report(raw: DataFrame, rules: Mapping[str, str] = VALUE_RULES) -> DataFrame:
+    """For each rule, count the raw rows that break it. Nulls leave a row unchecked, as in SQL."""
+    per_rule = [
+        f"""struct({slot} AS {SLOT},
+            count({test}) AS checked_rows, count_if(NOT ({test})) AS failed_rows)"""
+        for slot, test in enumerate(rules.values())
+    ]
+    return _in_one_pass(typed_sales(raw), per_rule).select(
+        slot_label(rules).alias("rule"),
+        "checked_rows",
+        "failed_rows",
+        (F.col("failed_rows") == 0).alias("passed"),
+    )
+
+
 def null_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count the nulls in every column of the tables."""
     report = union_all(

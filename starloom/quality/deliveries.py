@@ -62,28 +62,24 @@ def file_copies(raw: DataFrame) -> DataFrame:
 
     Files are compared by a fingerprint of their rows, never pair by pair.
     """
-    row = fingerprint("row", SOURCE_COLUMNS)
-    rows = (
-        raw.withColumns(row)
-        .groupBy("file_id", *row)
-        .agg(F.count("*").alias("copies"), F.min("loaded_at").alias("loaded_at"))
-    )
-    files = stage(
-        rows.groupBy("file_id").agg(
-            F.sum("copies").alias("row_count"),
-            F.sum(F.col("copies") - 1).alias("repeated_rows"),
-            F.min("loaded_at").alias("loaded_at"),
-            multiset_fingerprint("row", "copies").alias("content"),
-        )
+    return _with_originals(_file_contents(raw))
+
+
+def untrusted_files(raw: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The loaded files that should stay out of the star: file_id, raw_rows and ``reason``.
+
+    A file is 'short' or 'over' against its announcement, or 'resent' if it repeats an earlier
+    file that is neither. Files without an announced count are given the benefit of the doubt.
+    """
+    miscounted = stage(
+        row_count_report(raw, manifest)
+        .where("status IN ('short', 'over')")
+        .selectExpr("file_id", "loaded_rows AS raw_rows", "status AS reason")
     )
-    earliest = F.min(F.struct("loaded_at", "file_id"))["file_id"]
-    originals = files.groupBy("content").agg(earliest.alias("original_file_id"))
-    return lookup(files, {"content": originals}).select(
-        "file_id",
-        "row_count",
-        "repeated_rows",
-        "original_file_id",
-        (F.col("original_file_id") != F.col("file_id")).alias("is_resent"),
+    counted = _file_contents(raw).join(miscounted, "file_id", "left_anti")
+    resent = _with_originals(counted).where("is_resent")
+    return miscounted.unionByName(
+        resent.selectExpr("file_id", "row_count AS raw_rows", "'resent' AS reason")
     )
 
 
@@ -105,3 +101,32 @@ def arrival_delays(raw: DataFrame) -> DataFrame:
             F.avg(delay).alias("avg_delay_days"),
         )
     )
+
+
+def _file_contents(raw: DataFrame) -> DataFrame:
+    row = fingerprint("row", SOURCE_COLUMNS)
+    return (
+        raw.withColumns(row)
+        .groupBy("file_id", *row)
+        .agg(F.count("*").alias("copies"), F.min("loaded_at").alias("loaded_at"))
+        .groupBy("file_id")
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.sum(F.col("copies") - 1).alias("repeated_rows"),
+            F.min("loaded_at").alias("loaded_at"),
+            multiset_fingerprint("row", "copies").alias("content"),
+        )
+    )
+
+
+def _with_originals(contents: DataFrame) -> DataFrame:
+    files = stage(contents)
+    earliest = F.min(F.struct("loaded_at", "file_id"))["file_id"]
+    originals = files.groupBy("content").agg(earliest.alias("original_file_id"))
+    return lookup(files, {"content": originals}).select(
+        "file_id",
+        "row_count",
+        "repeated_rows",
+        "original_file_id",
+        (F.col("original_file_id") != F.col("file_id")).alias("is_resent"),
+    )

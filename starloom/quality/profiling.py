@@ -48,7 +48,7 @@ def exact_cardinalities(raw: DataFrame, column_sets: ColumnSets = CANDIDATE_KEYS
 
 
 def estimated_cardinalities(raw: DataFrame, column_sets: ColumnSets = CANDIDATE_KEYS) -> DataFrame:
-    """Like ``exact_cardinalities``, but only one HyperLogLog sketch per set and task is shuffled."""
+    """Like ``exact_cardinalities``, but shuffling only a HyperLogLog sketch per set and task."""
 
     def estimate(names: Sequence[str]) -> str:
         # The hash skips nulls, so the flags are what keeps (null, 'a') apart from ('a', null).

@@ -45,6 +45,11 @@ def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.length_report(read_raw(spark, data_dir))
 
 
+def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the raw rows with implausible ages, ratings, amounts or dates."""
+    return constraints.value_report(read_raw(spark, data_dir))
+
+
 def check_mart_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls that a database with not-null mart columns would refuse."""
     builders = mart_builders(read_star(spark, data_dir))
@@ -57,6 +62,11 @@ def reconcile_mart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.mart_omissions(read_star(spark, data_dir))
 
 
+def repeated_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stored sales that are equal but for their id, and the revenue that they add."""
+    return reconciliation.repeated_sales(read_star(spark, data_dir).fact)
+
+
 def members_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the members that no sale refers to, and that therefore appear in no mart."""
     return constraints.unused_members(read_star(spark, data_dir))

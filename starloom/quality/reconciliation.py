@@ -12,6 +12,8 @@ from starloom.operators.lookup import lookup
 from starloom.quality.constraints import require_passed
 from starloom.schemas import (
     CUSTOMER_MART,
+    FOREIGN_KEYS,
+    MEASURES,
     PRODUCT_MART,
     QUALITY_MART,
     STORE_MART,
@@ -58,6 +60,21 @@ def require_balanced(report: DataFrame) -> None:
     require_passed(report.withColumn("passed", F.col("difference") == 0), "reconciliation")
 
 
+def repeated_sales(fact: DataFrame) -> DataFrame:
+    """The groups of sales that are equal but for sale_id, and the revenue that the repeats add."""
+    surplus = or_zero(F.col("sale_total_price") * (F.col("copies") - 1)).cast(MONEY)
+    return (
+        fact.groupBy(*FOREIGN_KEYS, *MEASURES)
+        .agg(
+            F.min("sale_id").alias("first_sale_id"),
+            F.max("sale_id").alias("last_sale_id"),
+            F.count("*").alias("copies"),
+        )
+        .where("copies > 1")
+        .select("first_sale_id", "last_sale_id", "copies", surplus.alias("surplus_revenue"))
+    )
+
+
 def mart_omissions(star: Star) -> DataFrame:
     """Per mart and month, the fact's sales and revenue and the part that the mart leaves out.
 
@@ -76,7 +93,7 @@ def mart_omissions(star: Star) -> DataFrame:
         .withColumn("has_date", F.col("year").isNotNull())
         .fillna(False)
     )
-    covered = (" AND ".join(f"has_{name}" for name in needed) for needed in _NEEDED_MEMBERS.values())
+    covered = (" AND ".join(f"has_{name}" for name in names) for names in _NEEDED_MEMBERS.values())
     table_name = slot_label(mart.table for mart in _NEEDED_MEMBERS).alias("table_name")
     is_omitted = ~F.col("is_covered")
     return (

@@ -9,10 +9,10 @@ from starloom.functions.measures import MONEY, money_sum, money_sum_or_zero
 from starloom.operators.frames import SLOT, in_slots
 from starloom.operators.numbering import number_rows, running_total
 from starloom.operators.staging import stage
+from starloom.schemas import OLDEST_PLAUSIBLE_AGE
 from starloom.star import Star
 
 SCORES = 5
-OLDEST_PLAUSIBLE_AGE = 120
 
 
 def customer_activity(star: Star) -> DataFrame:
@@ -41,7 +41,8 @@ def spend_by_country(star: Star) -> DataFrame:
         .agg(money_sum_or_zero().alias("spent"))
         .join(star.members("customer", "country"), "customer_id")
     )
-    ordered = number_rows(spending, ["customer_country", F.desc("spent"), "customer_id"], "position")
+    best_first = ["customer_country", F.desc("spent"), "customer_id"]
+    ordered = number_rows(spending, best_first, "position")
     countries = ordered.groupBy("customer_country").agg(
         F.count("*").alias("customer_count"),
         money_sum("spent").alias("total_spent"),

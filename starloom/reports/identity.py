@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import content_key, key_bytes
+from starloom.functions.keys import content_key
 from starloom.functions.measures import money_sum, money_sum_or_zero
 from starloom.functions.text import lower_ascii
 from starloom.operators.components import connected_components
@@ -38,11 +38,11 @@ def person_ids(customers: DataFrame) -> DataFrame:
     value shared by a million members makes a million links, not all their pairs.
     """
     keys = stage(_link_keys(customers))
+    anchors = [f"first_{rule}" for rule in _LINK_RULES]
     firsts = {
-        rule: keys.dropna(subset=rule).groupBy(rule).agg(F.min("customer_id").alias(f"first_{rule}"))
-        for rule in _LINK_RULES
+        rule: keys.dropna(subset=rule).groupBy(rule).agg(F.min("customer_id").alias(anchor))
+        for rule, anchor in zip(_LINK_RULES, anchors)
     }
-    anchors = [f"first_{rule}" for rule in _LINK_RULES]
     tied = stage(lookup(keys, firsts, "left").select("customer_id", *anchors))
     nodes = tied.select("customer_id", F.least("customer_id", *anchors).alias("node"))
     found = lookup(nodes, {"node": connected_components(tied, *anchors)}, "left")
@@ -55,5 +55,5 @@ def _link_keys(customers: DataFrame) -> DataFrame:
     keys = []
     for rule, names in _LINK_RULES.items():
         is_filled = F.expr(" AND ".join(f"{name} <> ''" for name in names))
-        keys.append(F.when(is_filled, key_bytes(content_key(names))).alias(rule))
+        keys.append(F.when(is_filled, F.unhex(content_key(names))).alias(rule))
     return normalised.select("customer_id", *keys)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.reports import customers, estimates, identity, periods, products, stores
+from starloom.reports import customers, deductions, estimates, identity, periods, products, stores
 from starloom.sources.tables import read_star
 from starloom.sources.warehouse import scratch_warehouse
 
@@ -49,6 +49,16 @@ def weekday_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     return periods.weekday_revenue(read_star(spark, data_dir))
 
 
+def monthly_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each month's and category's revenue with what the list prices would have earned."""
+    return deductions.discounts(read_star(spark, data_dir))
+
+
+def returns_with_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match each return to the customer's latest purchase of that product, if there is one."""
+    return deductions.matched_returns(read_star(spark, data_dir))
+
+
 def store_geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sales, stores and distinct customers by city, by country and in total."""
     return stores.geography_rollup(read_star(spark, data_dir))

@@ -35,18 +35,20 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.exists(location)
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create the folder and its parents, unless they exist."""
     file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern, relative to it."""
+    file_system, glob = hadoop_path(spark, f"{literal_path(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in file_system.globStatus(glob) or ())
+    return ["/".join(path.split("/")[-depth:]) for path in found]
+
+
 def last_file(spark: SparkSession, folder: str, suffix: str) -> str | None:
     """The path of the file with that suffix whose name sorts last, if there is one."""
     file_system, pattern = hadoop_path(spark, f"{literal_path(folder)}/*{suffix}")

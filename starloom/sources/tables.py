@@ -1,4 +1,7 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a data folder, each stored as ``<name>.parquet``.
+
+For the raw sales and the star, the root of a warehouse can stand in for a data folder.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,7 @@ from starloom.errors import SchemaError
 from starloom.schemas import (
     FACT_COLUMNS,
     FACT_TABLE,
+    RAW_TABLE,
     SOURCE_COLUMNS,
     STAR_TABLES,
     Columns,
@@ -18,6 +22,7 @@ from starloom.schemas import (
     require_columns,
 )
 from starloom.sources.files import literal_path
+from starloom.sources.warehouse import Warehouse
 from starloom.star import Star
 
 # What a data folder calls each table of the stored star.
@@ -58,11 +63,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales: the source columns, file_id and loaded_at."""
+    published = Warehouse(spark, data_dir).current()
+    if published.tables:
+        return published.read(RAW_TABLE)
     return read_table(spark, data_dir, "raw_pet_sales")
 
 
 def read_star(spark: SparkSession, data_dir: str, verify: Iterable[str] = ()) -> Star:
     """The stored star, after making sure that the tables in ``verify`` are as declared."""
+    published = Warehouse(spark, data_dir).current()
+    if published.tables:
+        return published.star
     for table in verify:
         _verify_table(spark, data_dir, STORED_NAMES[table])
     return Star(lambda table: read_table(spark, data_dir, STORED_NAMES[table]))

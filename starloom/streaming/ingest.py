@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
-from starloom.functions.keys import content_key, key_bytes
+from starloom.functions.keys import fingerprint
 from starloom.functions.text import trim_text
-from starloom.jobs.raw_load import read_deliveries
+from starloom.jobs.raw_load import ACCEPTED_FILES_TABLE, read_deliveries
 from starloom.operators.parallel import map_together
 from starloom.schemas import LOADED_COLUMNS, RAW_TABLE, SOURCE_COLUMNS
 from starloom.session import default_settings
 from starloom.sources.files import literal_path, small_file_settings
+from starloom.sources.landing import file_id
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.streaming.sink import publish_batches
 
@@ -24,7 +25,6 @@ FILES_PER_BATCH = 10_000
 # By default Spark ignores a file whose timestamp is a week older than the newest one's.
 _ANY_AGE = "36500d"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-_SALE_KEY = "sale_key"
 
 
 def ingest_csv_files(
@@ -46,8 +46,9 @@ def ingest_csv_files(
     warehouse.declare(RAW_TABLE, LOADED_COLUMNS)
 
     def load(draft: Draft, arrivals: DataFrame, batch_id: int) -> None:
-        tables = read_deliveries(spark, sorted({row.path for row in arrivals.collect()}))
-        map_together(spark, lambda table: draft.append(table, tables[table]), tables)
+        if paths := _unloaded_paths(draft, arrivals):
+            tables = read_deliveries(spark, paths)
+            map_together(spark, lambda table: draft.append(table, tables[table]), tables)
 
     arrivals = (
         spark.readStream.format("binaryFile")
@@ -64,20 +65,28 @@ def keep_first_arrivals(
 ) -> StreamingQuery:
     """Append each distinct trimmed sale of a stream to ``DISTINCT_SALES_TABLE`` once.
 
-    A repeat may come at any later time, so there is no watermark. The state holds a 32-byte
-    digest per sale, not the sale.
+    A repeat may come at any later time, so there is no watermark. The state holds a 16-byte
+    fingerprint per sale, not the sale.
     """
-    sales = trim_text(raw.selectExpr(*SOURCE_COLUMNS))
-    keyed = sales.withColumn(_SALE_KEY, key_bytes(content_key(SOURCE_COLUMNS)))
+    key = fingerprint("sale", SOURCE_COLUMNS)
+    sales = trim_text(raw.selectExpr(*SOURCE_COLUMNS)).withColumns(key)
     # Streaming deduplication has no map-side step, so all copies of a row would meet in one task.
     is_first_nearby = F.pandas_udf(_is_first, BooleanType()).asNondeterministic()
-    first = keyed.where(is_first_nearby(_SALE_KEY)).dropDuplicates([_SALE_KEY])
+    first = sales.where(is_first_nearby(*key)).dropDuplicates(list(key))
 
     def append(draft: Draft, rows: DataFrame, batch_id: int) -> None:
         draft.append(DISTINCT_SALES_TABLE, rows)
 
-    return publish_batches(first.drop(_SALE_KEY), warehouse, "distinct_sales", append, interval)
+    return publish_batches(first.drop(*key), warehouse, "distinct_sales", append, interval)
 
 
-def _is_first(keys: pd.Series) -> pd.Series:
-    return ~keys.duplicated()
+def _unloaded_paths(draft: Draft, arrivals: DataFrame) -> list[str]:
+    """The paths of one batch, without those that a full refresh has loaded already."""
+    if ACCEPTED_FILES_TABLE in draft.tables:
+        named = arrivals.withColumn("file_id", file_id(F.substring_index("path", "/", -1)))
+        arrivals = named.join(draft.read(ACCEPTED_FILES_TABLE), "file_id", "left_anti")
+    return sorted({row.path for row in arrivals.collect()})
+
+
+def _is_first(high: pd.Series, low: pd.Series) -> pd.Series:
+    return ~pd.DataFrame({"high": high, "low": low}).duplicated()
