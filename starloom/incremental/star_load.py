@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.lookup import lookup
+from starloom.operators.lookup import lookup, narrowed
 from starloom.operators.numbering import largest_id, number_as_arranged
 from starloom.operators.parallel import map_together, run_together
 from starloom.operators.staging import stage, temporary_staging
@@ -33,8 +33,8 @@ def merge_members(warehouse: Warehouse, raw: DataFrame) -> Version:
     draft = warehouse.draft()
 
     def merge(dimension: Dimension) -> None:
-        known = dimensions.member_keys(draft.read(dimension.table), dimension)
         spellings = dimensions.find_spellings(raw, dimension)
+        known = _stored_keys(draft, spellings, dimension)
         _add_members(draft, spellings.join(known, dimension.key_column, "left_anti"), dimension)
 
     map_together(draft.spark, merge, DIMENSIONS)
@@ -77,9 +77,10 @@ def append_sales(draft: Draft, raw: DataFrame) -> None:
 def _resolve_spellings(draft: Draft, raw: DataFrame, dimension: Dimension) -> DataFrame:
     """The id of each spelling: that of a new member, or the smallest stored one with its key."""
     key, member_id = dimension.key_column, dimension.id_column
-    stored = dimensions.member_keys(draft.read(dimension.table), dimension)
+    spellings = dimensions.find_spellings(raw, dimension)
+    stored = _stored_keys(draft, spellings, dimension)
     known = stored.groupBy(key).agg(F.min(member_id).alias(member_id))
-    matched = stage(dimensions.find_spellings(raw, dimension).join(known, key, "left"))
+    matched = stage(spellings.join(known, key, "left"))
     added = _add_members(draft, matched.where(F.col(member_id).isNull()), dimension)
     reused = matched.dropna(subset=member_id)
     return reused.select(member_id, *dimensions.spelling_columns(dimension)).unionByName(
@@ -87,6 +88,12 @@ def _resolve_spellings(draft: Draft, raw: DataFrame, dimension: Dimension) -> Da
     )
 
 
+def _stored_keys(draft: Draft, spellings: DataFrame, dimension: Dimension) -> DataFrame:
+    """The ids and keys of the stored members, or at least of those that ``spellings`` match."""
+    stored = dimensions.member_keys(draft.read(dimension.table), dimension)
+    return narrowed(stored, spellings, dimension.key_column)
+
+
 def _add_members(draft: Draft, spellings: DataFrame, dimension: Dimension) -> DataFrame:
     """Number the keys of unknown spellings after the largest stored id, and append them."""
     after = largest_id(draft.read(dimension.table), dimension.id_column)

@@ -45,7 +45,7 @@ def refresh_star(
         return run_steps(warehouse, _star_steps(lambda draft: raw), run_id)
     steps = {
         "file gate": lambda draft: raw_load.hold_files(draft, raw, manifest),
-        **_star_steps(lambda draft: raw_load.without_held_files(draft, raw)),
+        **_star_steps(lambda draft: draft.read(raw_load.TRUSTED_TABLE)),
     }
     return run_steps(warehouse, steps, run_id)
 

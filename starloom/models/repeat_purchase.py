@@ -61,8 +61,12 @@ class RepeatModel:
 
 def customer_visits(star: Star) -> DataFrame:
     """One row per known customer and day on which they bought, with the number of ``sales``."""
-    sales = star.sales(customer=[], date=["full_date"])
-    return stage(sales.groupBy("customer_id", "full_date").agg(F.count("*").alias("sales")))
+    return stage(
+        star.sales("customer_id", date=["full_date"])
+        .groupBy("customer_id", "full_date")
+        .agg(F.count("*").alias("sales"))
+        .join(star.members("customer"), "customer_id", "left_semi")
+    )
 
 
 def customers_at(visits: DataFrame, cutoff: datetime.date) -> DataFrame:

@@ -1,19 +1,33 @@
-"""Finding the values that dominate a column, in one pass and bounded memory."""
+"""Summarising a table in sketches, and finding the values that dominate a column."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import quoted
 
-# With this many counters, an estimate is off by less than 0.03% of all rows.
-_TRACKED_VALUES = 10_000
 SMALLEST_SHARE = 0.001
 
+# With this many counters for each value that may be frequent, an estimate is off by less than a
+# third of the share asked for.
+_COUNTERS_PER_VALUE = 10
+_MERGING_GROUPS = 256
+
+
+def partial_sketches(rows: DataFrame, sketches: Mapping[str, str]) -> DataFrame:
+    """The ``row_count`` and the named SQL aggregates for each of a few groups of partitions.
+
+    Merging these is little work, while a plain aggregate sends one sketch per task to one task.
+    """
+    return rows.groupBy(F.spark_partition_id() % _MERGING_GROUPS).agg(
+        F.count("*").alias("row_count"),
+        *(F.expr(sketch).alias(name) for name, sketch in sketches.items()),
+    )
+
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The values, null included, estimated to fill more than ``share`` of the rows.
@@ -23,17 +37,15 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     little more than ``1 / share`` rows per column.
     """
     if share < SMALLEST_SHARE:
-        raise ValueError(f"shares below {SMALLEST_SHARE} are lost in the sketch's error")
-    wanted = math.ceil(2 / share)
-    sketches = rows.selectExpr(
-        "count(*) AS total_rows",
-        *(
-            f"approx_top_k({name}, {wanted}, {_TRACKED_VALUES}) AS {name}"
-            for name in map(quoted, columns)
-        ),
-    )
+        raise ValueError(f"shares below {SMALLEST_SHARE} need too large a sketch")
+    wanted, counters = math.ceil(2 / share), math.ceil(_COUNTERS_PER_VALUE / share)
+    sketches = {name: f"approx_top_k_accumulate({quoted(name)}, {counters})" for name in columns}
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {wanted})"
     return (
-        sketches.unpivot("total_rows", [quoted(name) for name in columns], "column_name", "top")
+        partial_sketches(rows, sketches)
+        .unpivot("row_count", [quoted(name) for name in columns], "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.expr(top).alias("top"), F.sum("row_count").alias("total_rows"))
         .select("column_name", F.inline("top").alias("value", "row_estimate"), "total_rows")
         .where(F.col("row_estimate") > F.col("total_rows") * share)
     )

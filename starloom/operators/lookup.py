@@ -30,8 +30,8 @@ def lookup(rows: DataFrame, tables: Mapping[str | Key, DataFrame], how: str = "i
 
     The result is that of plain joins. A table within the session's broadcast limit is broadcast.
     Any other is joined by shuffle, with the rows of each hot key, null included, spread over
-    all partitions. Unless such a table has ``MATCHING_ROWS``, its hot keys are found by one more
-    scan of ``rows``, which should then be cheap to read twice.
+    all partitions. Unless such a table has ``MATCHING_ROWS``, the keys of ``rows`` are scanned
+    beforehand, so ``rows`` should then be cheap to read again.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup is one of {', '.join(_JOIN_TYPES)}, not {how}")
@@ -40,16 +40,29 @@ def lookup(rows: DataFrame, tables: Mapping[str | Key, DataFrame], how: str = "i
     salts = shuffle_partitions(rows.sparkSession)
     # A key is hot if it alone would fill half a partition.
     hot = _hot_keys(rows, shuffled, share=max(0.5 / salts, SMALLEST_SHARE))
-    if hot:
-        # Independent of the order of the rows, so a retried task routes them as before.
-        rows = rows.withColumn(_SPREAD, F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts)))
-    for key, counted in keyed.items():
-        table = counted.drop(MATCHING_ROWS)
+    joined = _with_spread(rows, salts) if hot else rows
+    for key, table in keyed.items():
+        if MATCHING_ROWS in table.columns:
+            table = table.drop(MATCHING_ROWS)
+        elif key in shuffled:
+            table = narrowed(table, rows, *key)
         if key in hot:
-            rows = _salted_join(rows, table, key, hot[key], salts, how)
+            joined = _salted_join(joined, table, key, hot[key], salts, how)
         else:
-            rows = rows.join(table if key in shuffled else F.broadcast(table), list(key), how)
-    return rows.drop(_SPREAD)
+            joined = joined.join(table if key in shuffled else F.broadcast(table), list(key), how)
+    return joined.drop(_SPREAD)
+
+
+def narrowed(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
+    """A large ``table`` cut down to the keys of ``rows``, if these are few enough to broadcast.
+
+    A small batch is then joined to a large table without shuffling all of that table.
+    """
+    keys = rows.select(*key)
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    # Without a hint, Spark decides on the broadcast again once it knows the keys' real size.
+    return table.join(keys.distinct(), list(key), "left_semi")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -87,6 +100,11 @@ def _heavy_rows(table: DataFrame, share: float) -> DataFrame:
     return table.where(F.col(MATCHING_ROWS) > table.agg(F.sum(MATCHING_ROWS)).scalar() * share)
 
 
+def _with_spread(rows: DataFrame, salts: int) -> DataFrame:
+    """Add a salt that does not depend on the order of rows, so a retried task routes them alike."""
+    return rows.withColumn(_SPREAD, F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts)))
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, key: Sequence[str], is_hot: Column, salts: int, how: str
 ) -> DataFrame:

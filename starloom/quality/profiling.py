@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import SKETCH_PRECISION, or_zero
 from starloom.functions.text import trim_text
 from starloom.operators.frames import SLOT, in_slots, label_slots, slot_label
-from starloom.operators.frequent import frequent_values
+from starloom.operators.frequent import frequent_values, partial_sketches
 from starloom.schemas import DIMENSIONS, SOURCE_COLUMNS
 
 ColumnSets = Sequence[Sequence[str]]
@@ -50,13 +50,15 @@ def exact_cardinalities(raw: DataFrame, column_sets: ColumnSets = CANDIDATE_KEYS
 def estimated_cardinalities(raw: DataFrame, column_sets: ColumnSets = CANDIDATE_KEYS) -> DataFrame:
     """Like ``exact_cardinalities``, but shuffling only a HyperLogLog sketch per set and task."""
 
-    def estimate(names: Sequence[str]) -> str:
+    def sketch(names: Sequence[str]) -> str:
         # The hash skips nulls, so the flags are what keeps (null, 'a') apart from ('a', null).
         value = ", ".join(f"{name} IS NULL, {name}" for name in names)
-        return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({value}), {SKETCH_PRECISION}))"
+        return f"hll_sketch_agg(xxhash64({value}), {SKETCH_PRECISION})"
 
-    estimates = trim_text(raw).selectExpr(
-        "count(*) AS row_count", f"array({', '.join(map(estimate, column_sets))}) AS estimates"
+    sketches = {f"set_{slot}": sketch(names) for slot, names in enumerate(column_sets)}
+    merged = F.array(*(F.hll_sketch_estimate(F.hll_union_agg(name)) for name in sketches))
+    estimates = partial_sketches(trim_text(raw), sketches).agg(
+        or_zero(F.sum("row_count")).alias("row_count"), merged.alias("estimates")
     )
     return estimates.select("*", F.posexplode("estimates").alias(SLOT, "distinct_estimate")).select(
         slot_label(_set_names(column_sets)).alias("column_set"), "row_count", "distinct_estimate"

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.keys import content_key
 from starloom.functions.measures import or_zero
 from starloom.operators.frames import SLOT, in_slots, slot_label, union_in_slots
+from starloom.operators.lookup import narrowed
 from starloom.operators.parallel import run_together
 from starloom.operators.staging import stage
 from starloom.plans.cleaning import dated_sales, rejected_rows
@@ -72,5 +73,6 @@ def _add_members(draft: Draft, raw: DataFrame, dimension: Dimension) -> None:
     key = content_key(dimension.attributes).alias("member_key")
     members = member_tuples(raw, dimension).select(key, *dimension.attributes)
     if table in draft.tables:
-        members = members.join(draft.read(table), "member_key", "left_anti")
+        stored = narrowed(draft.read(table).select("member_key"), members, "member_key")
+        members = members.join(stored, "member_key", "left_anti")
     draft.append(table, members)

@@ -41,7 +41,7 @@ def split_in_order(rows: DataFrame, order: str, batches: int = DEFAULT_BATCHES)
     """Cut the rows into consecutive ranges of ``order`` of about equal size; nulls come first."""
     if batches == 1:
         return [rows]
-    quantiles = F.percentile_approx(order, [part / batches for part in range(1, batches)], 1000)
+    quantiles = F.percentile_approx(order, [part / batches for part in range(1, batches)], 100)
     # As text, the bounds come back without passing through Python's time zone.
     texts = rows.select(quantiles.cast("array<string>")).first()[0] or []
     bounds = [F.lit(text).cast(rows.schema[order].dataType) for text in dict.fromkeys(texts)]

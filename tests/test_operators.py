@@ -77,12 +77,22 @@ def test_lookup_spreads_a_hot_key(spark, as_if_large, counted):
 
 
 def test_lookup_broadcasts_only_within_the_limit(spark):
-    rows, small, large = (spark.range(count) for count in (10, 100, 100_000))
+    rows, small, large = (spark.range(count) for count in (50_000, 100, 100_000))
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         assert "BuildRight" in plan_of(lookup(rows, {"id": small}, "left"))
         assert "Broadcast" not in plan_of(lookup(rows, {"id": large}, "left"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_few_rows_narrow_a_large_table_before_its_shuffle(spark, how):
+    rows = stage(numbers(spark, "id", [(5,), (5,), (-1,), (None,)]))
+    large = stage(spark.range(100_000).selectExpr("id", "-id AS value"))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        found = lookup(rows, {"id": large}, how)
+        assert "LeftSemi, BuildRight" in plan_of(found)
+        assert rows_of(found) == rows_of(rows.join(large, "id", how))
+
+
 def test_lookup_refuses_joins_that_salting_would_change(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), {"id": spark.range(1)}, "full")

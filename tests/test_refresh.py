@@ -11,11 +11,20 @@ from starloom.errors import DataQualityError, SchemaError
 from starloom.jobs import refresh, star_build
 from starloom.jobs.queries import build_marts
 from starloom.jobs.raw_load import HELD_FILES_TABLE, hold_files
+from starloom.quality.dense_keys import dense_key_report, dense_reference_report
 from starloom.schemas import FACT_TABLE, FOREIGN_KEYS, MARTS, REJECTED_TABLE, TIME_MART
 from starloom.sources.tables import read_raw, read_star, read_table
 from starloom.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_table, defined_result, rows_of, values_of
-from tests.support.rows import csv_file, csv_record, raw_frame, sale, write_tables
+from tests.support.rows import (
+    csv_file,
+    csv_record,
+    fact_row,
+    raw_frame,
+    sale,
+    star_of,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +65,22 @@ def test_a_damaged_fact_fails_its_check(spark, built, odd_dir, column, check):
         star_build.check_star(draft, read_raw(spark, odd_dir))
 
 
+def test_the_key_checks_notice_gaps_repeats_nulls_and_strays(spark):
+    star = star_of(
+        spark,
+        dim_customer=[{"customer_id": number} for number in range(1, 200)],
+        dim_seller=[{"seller_id": 1}, {"seller_id": 3}],
+        dim_product=[{"product_id": 1}, {"product_id": 3}, {"product_id": 3}],
+        dim_store=[{"store_id": None}],
+        dim_supplier=[],
+        fact_sales=[fact_row(-1, customer_id=199, date_id=2), fact_row(2**40, store_id=None)],
+    )
+    failed_keys = values_of(dense_key_report(star).where("NOT passed"), "key")
+    assert failed_keys == ["product_id", "seller_id", "store_id"]
+    failed_references = values_of(dense_reference_report(star).where("NOT passed"), "key")
+    assert failed_references == ["date_id", "store_id", "supplier_id"]
+
+
 def test_a_failed_refresh_is_invisible_and_resumes(spark, warehouse, monkeypatch, caplog):
     def fail(*arguments):
         raise OSError("disk full")
