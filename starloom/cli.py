@@ -18,7 +18,7 @@ from starloom.schemas import RAW_TABLE
 from starloom.session import build_session
 from starloom.sources.database import open_database
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming.ingest import ingest_csv_files
+from starloom.streaming.ingest import run_csv_ingest
 
 logger = logging.getLogger(__name__)
 
@@ -81,8 +81,7 @@ def _verify(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Append CSV files to the raw table as they land, each once."""
-    warehouse = Warehouse(spark, options.warehouse)
-    ingest_csv_files(options.landing, warehouse, options.interval).awaitTermination()
+    run_csv_ingest(options.landing, Warehouse(spark, options.warehouse), options.interval)
 
 
 def _add_sales(spark: SparkSession, options: Namespace) -> None:

@@ -56,8 +56,13 @@ def ingest_csv_files(
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
         .load(literal_path(folder))
     )
-    with default_settings(spark, small_file_settings(spark)):
-        return publish_batches(arrivals.select("path"), warehouse, "csv_ingest", load, interval)
+    return publish_batches(arrivals.select("path"), warehouse, "csv_ingest", load, interval)
+
+
+def run_csv_ingest(folder: str, warehouse: Warehouse, interval: str | None = None) -> None:
+    """Run ``ingest_csv_files`` until it stops, under settings that suit many small files."""
+    with default_settings(warehouse.spark, small_file_settings(warehouse.spark)):
+        ingest_csv_files(folder, warehouse, interval).awaitTermination()
 
 
 def keep_first_arrivals(

@@ -26,7 +26,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, landing = scratch_warehouse(spark), temporary_folder(spark, "landing")
     for deliveries in split_in_order(read_table(spark, data_dir, "csv_files"), "received_at"):
         unpack_deliveries(deliveries, landing, punctuation=" ()")
-        ingest.ingest_csv_files(landing, warehouse).awaitTermination()
+        ingest.run_csv_ingest(landing, warehouse)
     return (
         warehouse.read(RAW_TABLE)
         .groupBy("file_id")
