@@ -11,6 +11,7 @@ from starloom.functions.dates import parse_date
 from starloom.functions.measures import money_sum_or_zero
 from starloom.functions.text import strip_white_space
 from starloom.incremental.star_load import append_sales
+from starloom.incremental.totals import rerank_stores
 from starloom.operators.frames import union_all
 from starloom.operators.parallel import map_together, run_together
 from starloom.operators.staging import stage, temporary_staging
@@ -39,6 +40,7 @@ def add_missing_members(warehouse: Warehouse) -> Version:
     draft = warehouse.draft()
     added = map_together(draft.spark, partial(_add_placeholders, draft), DIMENSIONS)
     draft.append(INFERRED_MEMBERS, union_all(added.values()))
+    rerank_stores(draft)
     return draft.publish()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.incremental.merge import upsert
-from starloom.incremental.totals import STORE_TOTALS, restate_store_mart
+from starloom.incremental.totals import update_store_mart
 from starloom.operators.fingerprint import table_fingerprint
 from starloom.operators.lookup import lookup
 from starloom.operators.numbering import largest_id, number_as_arranged
@@ -40,9 +40,11 @@ def append_staged(warehouse: Warehouse, staged: DataFrame, batch_id: str | None
         return
     outcomes = judge_staged(staged.select(*FACT_COLUMNS), draft.star)
     accepted = outcomes.where("outcome = 'appended'").withColumn("sale_id", F.col("stored_sale_id"))
+    sales = conform(accepted, FACT_COLUMNS)
     run_together(
         draft.spark,
-        partial(draft.append, FACT_TABLE, conform(accepted, FACT_COLUMNS)),
+        partial(draft.append, FACT_TABLE, sales),
+        partial(update_store_mart, draft, sales),
         partial(draft.append, REFUSED_ROWS, outcomes.where("outcome <> 'appended'")),
         partial(draft.append, APPEND_LOG, outcomes),
     )
@@ -99,14 +101,14 @@ def apply_corrections(warehouse: Warehouse, staged: DataFrame, batch_id: str | N
     judged = staged.withColumn("reason", reason)
     statements = stage(latest_statements(judged.where("reason IS NULL")))
     changes = stage(fact_changes(draft.read(FACT_TABLE), statements))
-    writes = [
+    replaced = changes.where("change = 'updated'").select("old.*")
+    run_together(
+        draft.spark,
         partial(upsert, draft, FACT_TABLE, changes.select("sale_id", "new.*"), ["sale_id"]),
         partial(draft.append, CHANGE_LOG, changes.withColumn("version", F.lit(draft.number))),
         partial(draft.append, IGNORED_CORRECTIONS, judged.where("reason IS NOT NULL")),
-    ]
-    if STORE_TOTALS in draft.tables:
-        writes.append(partial(restate_store_mart, draft, changes))
-    run_together(draft.spark, *writes)
+        partial(update_store_mart, draft, changes.select("new.*"), replaced),
+    )
     draft.publish(load)
 
 

@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.incremental.totals import update_store_mart
+from starloom.operators.frames import union_all
 from starloom.operators.lookup import lookup, narrowed
 from starloom.operators.numbering import largest_id, number_as_arranged
 from starloom.operators.parallel import map_together, run_together
@@ -19,6 +21,7 @@ from starloom.schemas import (
     DIMENSIONS,
     FACT_COLUMNS,
     FACT_TABLE,
+    HELD_FILES_TABLE,
     LOADED_FILES_TABLE,
     REJECTED_TABLE,
     Dimension,
@@ -45,12 +48,14 @@ def merge_members(warehouse: Warehouse, raw: DataFrame) -> Version:
 def load_sales(warehouse: Warehouse, raw: DataFrame) -> Version:
     """Add the files of ``raw`` that are not loaded yet: their members, dates and sales.
 
-    The list of loaded files is published with their rows, so a rerun adds nothing twice.
+    The list of loaded files is published with their rows, so a rerun adds nothing twice. Files
+    that the last refresh held back stay out.
     """
     draft = warehouse.draft()
-    if LOADED_FILES_TABLE in draft.tables:
-        loaded = draft.read(LOADED_FILES_TABLE).select("file_id")
-        raw = stage(lookup(raw, {"file_id": loaded}, "left_anti"))
+    lists = [table for table in (LOADED_FILES_TABLE, HELD_FILES_TABLE) if table in draft.tables]
+    if lists:
+        settled = union_all(draft.read(table).select("file_id") for table in lists)
+        raw = stage(lookup(raw, {"file_id": settled}, "left_anti"))
         if raw.isEmpty():
             return warehouse.current()
     run_together(
@@ -72,6 +77,7 @@ def append_sales(draft: Draft, raw: DataFrame) -> None:
     )
     sales = number_as_arranged(resolve_sales(raw, ids, calendar), "sale_id", last_sale_id)
     draft.append(FACT_TABLE, conform(sales, FACT_COLUMNS))
+    update_store_mart(draft, sales)
 
 
 def _resolve_spellings(draft: Draft, raw: DataFrame, dimension: Dimension) -> DataFrame:

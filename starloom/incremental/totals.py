@@ -54,7 +54,10 @@ def fold_into_months(draft: Draft, deltas: DataFrame) -> None:
 
 @temporary_staging()
 def start_store_mart(warehouse: Warehouse) -> None:
-    """Store the totals and the ranking of the stores, from the warehouse's own star."""
+    """Store the totals and the ranking of the stores, from the warehouse's own star.
+
+    The incremental jobs then keep both current, until a full refresh gives the stores new ids.
+    """
     draft = warehouse.draft()
     draft.replace(STORE_TOTALS, draft.read(FACT_TABLE).groupBy("store_id").agg(*_additive_totals()))
     unranked_before = F.lit(None).cast("int")
@@ -62,23 +65,26 @@ def start_store_mart(warehouse: Warehouse) -> None:
     draft.publish()
 
 
-def restate_store_mart(draft: Draft, changes: DataFrame) -> None:
-    """Take each changed sale's ``old`` values back, add its ``new`` ones, and rank all anew.
+def update_store_mart(draft: Draft, added: DataFrame, removed: DataFrame | None = None) -> None:
+    """If the warehouse keeps a store mart, let it follow a change of the fact's rows.
 
-    A store that is left without sales disappears.
+    Only the totals of the stores concerned change, and a store left without sales disappears.
     """
-    deltas = (
-        changes.selectExpr("stack(2, old, -1, new, 1) AS (sale, sign)")
-        .where("sale IS NOT NULL")
-        .select("sale.*", "sign")
-        .groupBy("store_id")
-        .agg(*_additive_totals("sign"))
-    )
-    add_totals(
-        draft, STORE_TOTALS, stage(deltas), ["store_id"], lambda sums: sums.where("total_sales > 0")
-    )
-    before = draft.read(STORE_RANKING).selectExpr("store_id", "store_rank AS previous_rank")
-    draft.replace(STORE_RANKING, _rank_stores(draft).join(before, "store_id", "left"))
+    if STORE_TOTALS not in draft.tables:
+        return
+    signed = added.withColumn("sign", F.lit(1))
+    if removed is not None:
+        signed = signed.unionByName(removed.withColumn("sign", F.lit(-1)))
+    deltas = stage(signed.groupBy("store_id").agg(*_additive_totals("sign")))
+    add_totals(draft, STORE_TOTALS, deltas, ["store_id"], _with_sales)
+    rerank_stores(draft)
+
+
+def rerank_stores(draft: Draft) -> None:
+    """If the warehouse keeps a store mart, rank all its stores anew beside their previous ranks."""
+    if STORE_RANKING in draft.tables:
+        before = draft.read(STORE_RANKING).selectExpr("store_id", "store_rank AS previous_rank")
+        draft.replace(STORE_RANKING, _rank_stores(draft).join(before, "store_id", "left"))
 
 
 def _additive_totals(sign: str = "1") -> list[Column]:
@@ -92,6 +98,10 @@ def _additive_totals(sign: str = "1") -> list[Column]:
     ]
 
 
+def _with_sales(totals: DataFrame) -> DataFrame:
+    return totals.where("total_sales > 0")
+
+
 def _with_monthly_figures(totals: DataFrame) -> DataFrame:
     first_day = F.make_date("year", "month", F.lit(1))
     return totals.withColumns(

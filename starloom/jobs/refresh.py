@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from starloom.jobs import raw_load
 from starloom.jobs.mart_build import check_marts, write_marts
-from starloom.jobs.star_build import check_star, write_dimensions, write_fact
+from starloom.jobs.star_build import check_star, forget_star, write_dimensions, write_fact
 from starloom.operators.staging import temporary_staging
 from starloom.plans.marts import MART_INPUTS
 from starloom.schemas import RAW_TABLE, STAR_TABLES, require_columns
@@ -41,13 +41,7 @@ def refresh_star(
 
     With the senders' ``manifest``, files that are incomplete or sent twice are held back.
     """
-    if manifest is None:
-        return run_steps(warehouse, _star_steps(lambda draft: raw), run_id)
-    steps = {
-        "file gate": lambda draft: raw_load.hold_files(draft, raw, manifest),
-        **_star_steps(lambda draft: draft.read(raw_load.TRUSTED_TABLE)),
-    }
-    return run_steps(warehouse, steps, run_id)
+    return run_steps(warehouse, _star_steps(lambda draft: raw, manifest), run_id)
 
 
 def refresh_marts(warehouse: Warehouse, star: Star) -> Version:
@@ -119,11 +113,20 @@ def _raw_steps(folder: str, expected: DataFrame | None) -> Steps:
     return {"raw": lambda draft: raw_load.write_raw(draft, folder, expected)}
 
 
-def _star_steps(raw_of: Callable[[Draft], DataFrame]) -> Steps:
+def _star_steps(raw_of: Callable[[Draft], DataFrame], manifest: DataFrame | None = None) -> Steps:
+    def admit(draft: Draft) -> None:
+        forget_star(draft)
+        if manifest is not None:
+            raw_load.hold_files(draft, raw_of(draft), manifest)
+
+    def admitted(draft: Draft) -> DataFrame:
+        return raw_of(draft) if manifest is None else draft.read(raw_load.TRUSTED_TABLE)
+
     return {
-        "dimensions": lambda draft: write_dimensions(draft, raw_of(draft)),
-        "fact": lambda draft: write_fact(draft, raw_of(draft)),
-        "star checks": lambda draft: check_star(draft, raw_of(draft)),
+        "admission": admit,
+        "dimensions": lambda draft: write_dimensions(draft, admitted(draft)),
+        "fact": lambda draft: write_fact(draft, admitted(draft)),
+        "star checks": lambda draft: check_star(draft, admitted(draft)),
     }
 
 

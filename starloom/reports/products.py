@@ -122,7 +122,8 @@ def bought_together(fact: DataFrame) -> DataFrame:
         for side in "ab"
     }
     all_baskets = sizes[basket].agg(F.count("*")).scalar()
-    lift = F.col("pair_baskets") / F.col("baskets_a") * all_baskets / F.col("baskets_b")
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    lift = F.col("pair_baskets").cast("double") * all_baskets / by_chance
     return lookup(stage(pairs.toDF(*sides, "pair_baskets")), sides).select(
         *sides, "pair_baskets", "baskets_a", "baskets_b", lift.alias("lift")
     )

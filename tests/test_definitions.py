@@ -1,5 +1,7 @@
 """Every query that has an SQL definition returns exactly what the definition does."""
 
+from pathlib import Path
+
 import pytest
 
 from starloom.catalog import QUERIES, purpose
@@ -57,5 +59,6 @@ def test_only_queries_with_open_results_lack_a_definition():
     assert set(QUERIES) - set(DEFINED) == OPEN_RESULTS
 
 
-def test_every_query_states_its_purpose():
-    assert all(purpose(name).endswith(".") for name in QUERIES)
+def test_the_documentation_lists_every_query_with_its_purpose():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` | {purpose(name)} |" not in listed] == []

@@ -8,11 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.errors import DataQualityError, SchemaError
+from starloom.incremental.totals import STORE_TOTALS
 from starloom.jobs import refresh, star_build
 from starloom.jobs.queries import build_marts
-from starloom.jobs.raw_load import HELD_FILES_TABLE, hold_files
+from starloom.jobs.raw_load import hold_files
 from starloom.quality.dense_keys import dense_key_report, dense_reference_report
-from starloom.schemas import FACT_TABLE, FOREIGN_KEYS, MARTS, REJECTED_TABLE, TIME_MART
+from starloom.schemas import (
+    FACT_TABLE,
+    FOREIGN_KEYS,
+    HELD_FILES_TABLE,
+    MARTS,
+    REJECTED_TABLE,
+    STAR_TABLES,
+    TIME_MART,
+)
 from starloom.sources.tables import read_raw, read_star, read_table
 from starloom.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_table, defined_result, rows_of, values_of
@@ -30,6 +39,8 @@ from tests.support.rows import (
 @pytest.fixture(scope="module")
 def built(spark, odd_dir, tmp_path_factory):
     warehouse = Warehouse(spark, tmp_path_factory.mktemp("built"))
+    for outdated in (HELD_FILES_TABLE, STORE_TOTALS):
+        warehouse.declare(outdated, {"id": "bigint"})
     refresh.refresh_star(warehouse, read_raw(spark, odd_dir))
     return warehouse
 
@@ -39,8 +50,8 @@ def test_the_stored_star_matches_its_definition(built, odd_dir, table):
     assert_same_table(built.read(table).drop("sale_id"), defined_result(table, odd_dir))
 
 
-def test_working_tables_are_not_published(built):
-    assert not [table for table in built.current().tables if table.endswith("_spellings")]
+def test_neither_working_tables_nor_outdated_ones_are_published(built):
+    assert set(built.current().tables) == {*STAR_TABLES, REJECTED_TABLE, "loaded_files"}
 
 
 def test_the_stored_marts_match_their_definitions(spark, warehouse, odd_dir):
