@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import fingerprint, fingerprint_columns, natural_key
@@ -15,8 +15,8 @@ from starloom.schemas import CUSTOMER, DIMENSIONS, PRODUCT, SELLER, Dimension
 _DIMENSION_NAMES = [dimension.name for dimension in DIMENSIONS]
 _NUMBERED_BY_SENDERS = (CUSTOMER, SELLER, PRODUCT)
 
-# What, besides the sender's number, belongs to an identifier in each scope.
-_SCOPES = {"global": "0L", "file": "file_id"}
+# An identifier is the sender's number alone, or that number together with its file.
+_SCOPES = ["global", "file"]
 
 
 def source_id_report(raw: DataFrame) -> DataFrame:
@@ -25,25 +25,21 @@ def source_id_report(raw: DataFrame) -> DataFrame:
     An identifier is ambiguous if it stands for several members, and a member is split if it
     goes by several identifiers.
     """
-    cases = [(dimension.name, scope) for dimension in _NUMBERED_BY_SENDERS for scope in _SCOPES]
-    sales = typed_sales(raw)
-    for dimension in _NUMBERED_BY_SENDERS:
-        sales = sales.withColumns(fingerprint(dimension.name, dimension.sources.values()))
-    pairs = (
-        sales.select(in_slots((_sighting(*case) for case in cases), "pair"))
-        .select(SLOT, "pair.*")
-        .where("number IS NOT NULL")
-        .distinct()
-    )
-    sides = [(SLOT, "within", "number"), (SLOT, "high", "low")]
-    partners = pairs.groupingSets(sides, *pairs.columns).count()
-    is_member, has_several = F.col("high").isNotNull(), F.col("count") > 1
-    figures = partners.groupBy(SLOT).agg(
-        F.count_if(~is_member).alias("identifiers"),
-        F.count_if(is_member).alias("members"),
-        F.count_if(~is_member & has_several).alias("ambiguous_identifiers"),
-        F.count_if(is_member & has_several).alias("split_members"),
+    is_member = F.col("kind") == "member"
+    is_split = F.expr("several_numbers OR scope = 'file' AND several_files")
+    figures = (
+        _identifiers_and_members(raw)
+        .select("*", F.posexplode(F.lit(_SCOPES)).alias("place", "scope"))
+        .where("kind IN ('member', scope)")
+        .groupBy((F.col(SLOT) * len(_SCOPES) + F.col("place")).alias(SLOT))
+        .agg(
+            F.count_if(~is_member).alias("identifiers"),
+            F.count_if(is_member).alias("members"),
+            F.count_if("several_members").alias("ambiguous_identifiers"),
+            F.count_if(is_member & is_split).alias("split_members"),
+        )
     )
+    cases = ((dimension.name, scope) for dimension in _NUMBERED_BY_SENDERS for scope in _SCOPES)
     names, scopes = zip(*cases)
     return label_slots(figures, {"dimension": names, "scope": scopes}).fillna(0)
 
@@ -80,11 +76,37 @@ def spelling_report(raw: DataFrame) -> DataFrame:
     return label_slots(figures, {"dimension": _DIMENSION_NAMES}).fillna(0)
 
 
-def _sighting(dimension: str, scope: str) -> str:
-    """SQL for the identifier under which a row names its member, and for that member."""
-    high, low = fingerprint_columns(dimension)
-    identifier = f"{_SCOPES[scope]} AS within, sale_{dimension}_id AS number"
-    return f"struct({identifier}, {high} AS high, {low} AS low)"
+def _identifiers_and_members(raw: DataFrame) -> DataFrame:
+    """One row per identifier of either scope and per member, told apart by ``kind``.
+
+    A group has several values if its least and its greatest differ, so one shuffle suffices.
+    """
+    sales = typed_sales(raw)
+    for dimension in _NUMBERED_BY_SENDERS:
+        sales = sales.withColumns(fingerprint(dimension.name, dimension.sources.values()))
+    sightings = (
+        sales.select("file_id", in_slots(map(_sighting, _NUMBERED_BY_SENDERS), "sighting"))
+        .select(SLOT, "file_id", "sighting.*")
+        .where("number IS NOT NULL")
+    )
+    groupings = [(SLOT, "number"), (SLOT, "file_id", "number"), (SLOT, "high", "low")]
+    kind = F.when(F.grouping("number") == 1, "member").when(F.grouping("file_id") == 1, "global")
+    return sightings.groupingSets(groupings, *sightings.columns).agg(
+        kind.otherwise("file").alias("kind"),
+        (_varies("high") | _varies("low")).alias("several_members"),
+        _varies("number").alias("several_numbers"),
+        _varies("file_id").alias("several_files"),
+    )
+
+
+def _sighting(dimension: Dimension) -> str:
+    """SQL for the number under which a row names its member, and for that member."""
+    high, low = fingerprint_columns(dimension.name)
+    return f"struct(sale_{dimension.name}_id AS number, {high} AS high, {low} AS low)"
+
+
+def _varies(column: str) -> Column:
+    return F.min(column) != F.max(column)
 
 
 def _folded_keys(raw: DataFrame, dimension: Dimension) -> DataFrame:

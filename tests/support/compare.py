@@ -22,8 +22,8 @@ def sql_result(statement, data_dir):
 def rows_of(result, *columns):
     """The rows of a DataFrame or an Arrow table as sorted tuples, nulls first."""
     chosen = result.select(list(columns)) if columns else result
-    table = chosen.toArrow() if hasattr(chosen, "toArrow") else chosen
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_row_order)
+    values = (column.to_pylist() for column in _as_arrow(chosen).columns)
+    return sorted(zip(*values), key=_row_order)
 
 
 def values_of(result, column):
@@ -31,8 +31,8 @@ def values_of(result, column):
 
 
 def assert_same_table(actual, expected):
-    """A DataFrame must have the columns, the types and the rows of an Arrow table."""
-    table = actual.toArrow()
+    """A result must have the columns, the types and the rows of an Arrow table."""
+    table = _as_arrow(actual)
     assert _typed_columns(table) == _typed_columns(expected)
     assert table.num_rows == expected.num_rows
     for found, wanted in zip(rows_of(table), rows_of(expected)):
@@ -43,6 +43,10 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def _as_arrow(result):
+    return result.toArrow() if hasattr(result, "toArrow") else result
+
+
 def _typed_columns(table):
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 

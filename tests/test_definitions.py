@@ -1,5 +1,6 @@
 """Every query that has an SQL definition returns exactly what the definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -42,17 +43,36 @@ TELLING_WHEN_EMPTY = [
     "stream_time_mart",
 ]
 
+CASES = [
+    *((name, tables) for tables in ("small_dir", "odd_dir") for name in DEFINED),
+    *((name, "empty_dir") for name in TELLING_WHEN_EMPTY),
+]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases' results, computed side by side, as one alone leaves most cores idle."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_query_matches_its_definition(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_table(QUERIES[name](spark, data_dir), defined_result(name, data_dir))
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_query_matches_its_definition
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", TELLING_WHEN_EMPTY)
-def test_query_matches_its_definition_on_empty_tables(spark, empty_dir, name):
-    assert_same_table(QUERIES[name](spark, empty_dir), defined_result(name, empty_dir))
+@pytest.mark.parametrize("name, tables", CASES)
+def test_query_matches_its_definition(results, request, name, tables):
+    expected = defined_result(name, request.getfixturevalue(tables))
+    assert_same_table(results[name, tables].result(), expected)
 
 
 def test_only_queries_with_open_results_lack_a_definition():
