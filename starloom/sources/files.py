@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 import uuid
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -35,6 +38,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def path_below(spark: SparkSession, folder: str, uri: Column | str) -> Column:
+    """What follows ``folder`` in the full URI of a file that lies somewhere below it."""
+    depth = len(PurePosixPath(urlsplit(qualified_uri(spark, folder)).path).parents)
+    return F.regexp_replace(uri, f"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create the folder and its parents, unless they exist."""
     file_system, location = hadoop_path(spark, folder)

@@ -1,7 +1,7 @@
 """The landing folder, in which delivered CSV files wait to be loaded.
 
 Senders reuse file names, so a file is identified by a number: the prefix of a name like
-``17__till export (3).csv``, or for any other name a hash of that name.
+``17__till export (3).csv``, or for any other name a hash of its path within the folder.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ _ID_SEPARATOR = "__"
 _LONGEST_STEM = 200
 
 
-def file_id(name: Column | str) -> Column:
-    """The id of a landed file, from its name."""
-    prefix = F.regexp_extract(name, rf"^(-?\d+){_ID_SEPARATOR}", 1)
-    return F.coalesce(prefix.try_cast("bigint"), F.xxhash64(name))
+def file_id(path: Column | str) -> Column:
+    """The id of a landed file, from its path within the landing folder."""
+    prefix = F.regexp_extract(F.substring_index(path, "/", -1), rf"^(-?\d+){_ID_SEPARATOR}", 1)
+    return F.coalesce(prefix.try_cast("bigint"), F.xxhash64(path))
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str, punctuation: str = " ()[]") -> None:

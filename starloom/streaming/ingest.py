@@ -14,7 +14,7 @@ from starloom.jobs.raw_load import ACCEPTED_FILES_TABLE, read_deliveries
 from starloom.operators.parallel import map_together
 from starloom.schemas import LOADED_COLUMNS, RAW_TABLE, SOURCE_COLUMNS
 from starloom.session import default_settings
-from starloom.sources.files import literal_path, small_file_settings
+from starloom.sources.files import literal_path, path_below, small_file_settings
 from starloom.sources.landing import file_id
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.streaming.sink import publish_batches
@@ -46,8 +46,8 @@ def ingest_csv_files(
     warehouse.declare(RAW_TABLE, LOADED_COLUMNS)
 
     def load(draft: Draft, arrivals: DataFrame, batch_id: int) -> None:
-        if paths := _unloaded_paths(draft, arrivals):
-            tables = read_deliveries(spark, paths)
+        if paths := _unloaded_paths(draft, folder, arrivals):
+            tables = read_deliveries(spark, folder, paths=paths)
             map_together(spark, lambda table: draft.append(table, tables[table]), tables)
 
     arrivals = (
@@ -85,10 +85,10 @@ def keep_first_arrivals(
     return publish_batches(first.drop(*key), warehouse, "distinct_sales", append, interval)
 
 
-def _unloaded_paths(draft: Draft, arrivals: DataFrame) -> list[str]:
+def _unloaded_paths(draft: Draft, folder: str, arrivals: DataFrame) -> list[str]:
     """The paths of one batch, without those that a full refresh has loaded already."""
     if ACCEPTED_FILES_TABLE in draft.tables:
-        named = arrivals.withColumn("file_id", file_id(F.substring_index("path", "/", -1)))
+        named = arrivals.withColumn("file_id", file_id(path_below(draft.spark, folder, "path")))
         arrivals = named.join(draft.read(ACCEPTED_FILES_TABLE), "file_id", "left_anti")
     return sorted({row.path for row in arrivals.collect()})
 

@@ -78,7 +78,7 @@ def test_a_large_file_is_read_in_splits_with_the_same_result(spark, tmp_path, li
     (tmp_path / "open.csv").write_text(csv_file(GOOD, '1,"open', *[GOOD] * 20))
     (tmp_path / "small.csv").write_text("header\nrecord")
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        found = rows_of(read_records(spark, [str(tmp_path)], whole_file_bytes=100))
+        found = rows_of(read_records(spark, str(tmp_path), whole_file_bytes=100))
     assert found == [
         *(("big [1].csv", number, record) for number, record in enumerate(records, start=1)),
         ("open.csv", 1, GOOD),
@@ -104,3 +104,12 @@ def test_files_load_wholly_or_are_set_aside_with_the_reason(spark, warehouse, tm
         ("2__100% bad+.csv", "bad_records", "shape"),
         ("3__short.csv", "count_mismatch", None),
     ]
+
+
+def test_equally_named_files_in_subfolders_are_judged_apart(warehouse, tmp_path):
+    for day, record in {"monday": GOOD, "day=2": "too,short"}.items():
+        (tmp_path / "landing" / day).mkdir(parents=True)
+        (tmp_path / "landing" / day / "sales.csv").write_text(csv_file(record))
+    version = refresh_raw(warehouse, f"file://{tmp_path}/landing/")
+    assert version.read(RAW_TABLE).count() == 1
+    assert values_of(version.read(REFUSED_FILES_TABLE), "file_name") == ["day=2/sales.csv"]

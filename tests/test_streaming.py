@@ -102,7 +102,8 @@ def test_a_running_ingest_loads_each_landing_file_once(warehouse, tmp_path):
         assert values_of(warehouse.read(RAW_TABLE), "id") == [1]
     finally:
         query.stop()
-    land("second.csv", csv_record(sale(id=2)))
+    (landing / "later").mkdir()
+    land("later/first [a] 100%.csv", csv_record(sale(id=2)))
     land("bad.csv", csv_record(sale(id=3)), "made up,too short")
     ingest.ingest_csv_files(str(landing), warehouse).awaitTermination()
     assert values_of(warehouse.read(RAW_TABLE), "id") == [1, 2]
