@@ -18,4 +18,4 @@ class DataQualityError(StarloomError):
 
 
 class ConcurrentWriteError(StarloomError):
-    """Another job published a version after this one started."""
+    """Another job changed one of the same tables after this one started."""

@@ -91,7 +91,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder; raise FileExistsError rather than replace the target."""
     file_system, origin = hadoop_path(spark, source)
     _, destination = hadoop_path(spark, target)
+    if not file_system.exists(destination) and file_system.rename(origin, destination):
+        return
     if file_system.exists(destination):
         raise FileExistsError(target)
-    if not file_system.rename(origin, destination):
-        raise OSError(f"cannot move {source} to {target}")
+    raise OSError(f"cannot move {source} to {target}")

@@ -1,13 +1,15 @@
 """The command line, from delivered files to a report."""
 
+import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
 from starloom import cli
-from starloom.schemas import PRODUCT_MART, TIME_MART
+from starloom.schemas import FACT_TABLE, PRODUCT_MART, TIME_MART
 from starloom.sources.database import open_database
 from tests.support.compare import rows_of, values_of
-from tests.support.rows import csv_file, csv_record, sale
+from tests.support.rows import csv_file, csv_record, sale, staged_row, write_tables
 
 
 @pytest.fixture
@@ -45,6 +47,41 @@ def test_a_refresh_and_a_later_delivery_reach_the_reports(
         assert rows_of(exported) == rows_of(warehouse.read(PRODUCT_MART.table))
 
 
+def test_the_stages_and_the_upkeep_run_one_by_one(run, warehouse, tmp_path, capsys):
+    landing, at = tmp_path / "landing", ("--warehouse", warehouse.root)
+    landing.mkdir()
+    sales = [sale(), sale(sale_date="2024-01-05", sale_total_price=3)]
+    for file_id in (1, 2):
+        (landing / f"{file_id}__sales.csv").write_text(csv_file(*map(csv_record, sales)))
+    too_many = {"file_id": 2, "announced_at": datetime.datetime(2024, 1, 1), "expected_rows": 9}
+    write_tables(tmp_path, load_manifest=[too_many], staged_fact=[staged_row(None)])
+    manifest, staged = tmp_path / "load_manifest.parquet", tmp_path / "staged_fact.parquet"
+
+    assert run("load-csv", *at, "--landing", landing, "--manifest", manifest) == 0
+    assert run("build-star", *at, "--manifest", manifest) == 0
+    assert run("append-staged", *at, "--staged", staged) == 0
+    assert run("apply-corrections", *at, "--staged", staged) == 0
+    assert run("repair", *at) == 0
+    assert run("compact", *at, "--table", FACT_TABLE) == 0
+    assert values_of(warehouse.read(FACT_TABLE), "sale_total_price") == [3, 10, 12.5]
+
+    capsys.readouterr()
+    assert run("obsolete", *at, "--keep", 1) == 0
+    assert f"{warehouse.root}/{FACT_TABLE}/" in capsys.readouterr().out
+
+
+def test_raw_sales_reach_the_mart_database(spark, run, tmp_path, monkeypatch):
+    write_tables(tmp_path, raw_pet_sales=[sale(), sale()])
+    raw = tmp_path / "raw_pet_sales.parquet"
+    with open_database(spark, "test") as star, open_database(spark, "test") as marts:
+        monkeypatch.setenv("STARLOOM_STAR_DB_URL", star.url)
+        monkeypatch.setenv("STARLOOM_MART_DB_URL", marts.url)
+        assert run("export-raw", "--warehouse", tmp_path, "--raw", raw) == 0
+        assert run("database-star") == 0
+        assert run("database-marts") == 0
+        assert values_of(marts.read(TIME_MART.table, "month"), "total_revenue") == [25]
+
+
 def test_a_missing_table_or_setting_ends_with_a_message(run, warehouse, caplog, monkeypatch):
     monkeypatch.delenv("STARLOOM_STAR_DB_URL", raising=False)
     assert run("build-star", "--warehouse", warehouse.root) == 1
