@@ -47,14 +47,15 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
         _expected_counts(spark, options),
         options.run_id,
         options.expect_rows,
+        options.numbered,
     )
     _verify(spark, options)
 
 
 def _load_csv(spark: SparkSession, options: Namespace) -> None:
     """Replace the raw table by the CSV files."""
-    expected = _expected_counts(spark, options)
-    refresh.refresh_raw(Warehouse(spark, options.warehouse), options.landing, expected)
+    warehouse, expected = Warehouse(spark, options.warehouse), _expected_counts(spark, options)
+    refresh.refresh_raw(warehouse, options.landing, expected, options.numbered)
 
 
 def _build_star(spark: SparkSession, options: Namespace) -> None:
@@ -81,7 +82,8 @@ def _verify(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Append CSV files to the raw table as they land, each once."""
-    run_csv_ingest(options.landing, Warehouse(spark, options.warehouse), options.interval)
+    warehouse = Warehouse(spark, options.warehouse)
+    run_csv_ingest(options.landing, warehouse, options.interval, options.numbered)
 
 
 def _add_sales(spark: SparkSession, options: Namespace) -> None:
@@ -180,6 +182,7 @@ def _setting(text: str) -> tuple[str, str]:
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--landing": {"required": True, "help": "folder of the delivered CSV files"},
+    "--numbered": {"action": "store_true", "help": "take file ids from names like 17__sales.csv"},
     "--manifest": {"help": "Parquet table of file_id, announced_at and expected_rows"},
     "--expect-rows": {"type": int, "help": "stop unless exactly this many rows are loaded"},
     "--run-id": {"help": "name under which a stopped run can be resumed"},
@@ -196,13 +199,14 @@ _OPTIONS = {
     "--conf": {"type": _setting, "action": "append", "default": [], "help": "Spark NAME=VALUE"},
 }
 
+_LANDING = ("--landing", "--numbered")
 _COMMANDS = {
-    "refresh": (_refresh, "--warehouse", "--landing", "--manifest", "--expect-rows", "--run-id"),
-    "load-csv": (_load_csv, "--warehouse", "--landing", "--manifest"),
+    "refresh": (_refresh, "--warehouse", *_LANDING, "--manifest", "--expect-rows", "--run-id"),
+    "load-csv": (_load_csv, "--warehouse", *_LANDING, "--manifest"),
     "build-star": (_build_star, "--warehouse", "--raw", "--manifest", "--run-id"),
     "build-marts": (_build_marts, "--warehouse"),
     "verify": (_verify, "--warehouse"),
-    "ingest": (_ingest, "--warehouse", "--landing", "--interval"),
+    "ingest": (_ingest, "--warehouse", *_LANDING, "--interval"),
     "add-sales": (_add_sales, "--warehouse", "--raw"),
     "append-staged": (_append_staged, "--warehouse", "--staged"),
     "apply-corrections": (_apply_corrections, "--warehouse", "--staged"),

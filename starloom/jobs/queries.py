@@ -41,7 +41,8 @@ def load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files, each wholly or not at all, and return the raw table."""
     landing = temporary_folder(spark, "landing")
     unpack_deliveries(read_table(spark, data_dir, "csv_files"), landing)
-    return refresh.refresh_raw(scratch_warehouse(spark), landing).read(RAW_TABLE).drop("loaded_at")
+    version = refresh.refresh_raw(scratch_warehouse(spark), landing, numbered=True)
+    return version.read(RAW_TABLE).drop("loaded_at")
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

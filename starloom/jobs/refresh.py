@@ -26,9 +26,11 @@ Steps = dict[str, Callable[[Draft], None]]
 StepListener = Callable[[str], None]
 
 
-def refresh_raw(warehouse: Warehouse, folder: str, expected: DataFrame | None = None) -> Version:
-    """Replace the raw table by the CSV files in ``folder``."""
-    return run_steps(warehouse, _raw_steps(folder, expected))
+def refresh_raw(
+    warehouse: Warehouse, folder: str, expected: DataFrame | None = None, numbered: bool = False
+) -> Version:
+    """Replace the raw table by the CSV files in ``folder``; see ``raw_load.read_deliveries``."""
+    return run_steps(warehouse, _raw_steps(folder, expected, numbered))
 
 
 def refresh_star(
@@ -68,12 +70,13 @@ def refresh_from_csv(
     expected: DataFrame | None = None,
     run_id: str | None = None,
     total_rows: int | None = None,
+    numbered: bool = False,
 ) -> Version:
     """Replace the raw table, the star and the marts; each step reads what the last one stored.
 
     With ``total_rows``, the refresh stops unless the accepted files hold exactly that many rows.
     """
-    steps = _raw_steps(folder, expected)
+    steps = _raw_steps(folder, expected, numbered)
     if total_rows is not None:
         steps["row gate"] = lambda draft: raw_load.require_row_count(_stored_raw(draft), total_rows)
     return run_steps(warehouse, {**steps, **_star_steps(_stored_raw), **_mart_steps()}, run_id)
@@ -109,8 +112,8 @@ def _stored_raw(draft: Draft) -> DataFrame:
     return draft.read(RAW_TABLE)
 
 
-def _raw_steps(folder: str, expected: DataFrame | None) -> Steps:
-    return {"raw": lambda draft: raw_load.write_raw(draft, folder, expected)}
+def _raw_steps(folder: str, expected: DataFrame | None, numbered: bool) -> Steps:
+    return {"raw": lambda draft: raw_load.write_raw(draft, folder, expected, numbered)}
 
 
 def _star_steps(raw_of: Callable[[Draft], DataFrame], manifest: DataFrame | None = None) -> Steps:

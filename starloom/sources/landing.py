@@ -1,7 +1,8 @@
 """The landing folder, in which delivered CSV files wait to be loaded.
 
-Senders reuse file names, so a file is identified by a number: the prefix of a name like
-``17__till export (3).csv``, or for any other name a hash of its path within the folder.
+A file is known by its path within the folder, and its id is a hash of that path. Where a manifest
+must refer to files, the caller can ask for *numbered* names instead: an id, two underscores and
+the sender's name, percent-encoded where need be, as in ``17__till export (3).csv``.
 """
 
 from __future__ import annotations
@@ -19,21 +20,41 @@ from pyspark.sql import functions as F
 from starloom.sources import files
 
 _ID_SEPARATOR = "__"
-_LONGEST_STEM = 200
+_NUMBER = rf"(?:^|/)(-?\d+){_ID_SEPARATOR}"
+_PLAIN_PUNCTUATION = " ()[]"
+# File systems limit the length of a name, so a longer one continues in a subfolder.
+_LONGEST_PART = 200
 
 
-def file_id(path: Column | str) -> Column:
+def file_id(path: Column | str, numbered: bool) -> Column:
     """The id of a landed file, from its path within the landing folder."""
-    prefix = F.regexp_extract(F.substring_index(path, "/", -1), rf"^(-?\d+){_ID_SEPARATOR}", 1)
-    return F.coalesce(prefix.try_cast("bigint"), F.xxhash64(path))
+    if not numbered:
+        return F.xxhash64(path)
+    number = F.regexp_extract(F.substring_index(path, "/", -1), _NUMBER, 1)
+    return F.coalesce(number.try_cast("bigint"), F.xxhash64(path))
 
 
-def unpack_deliveries(deliveries: DataFrame, folder: str, punctuation: str = " ()[]") -> None:
-    """Write archived deliveries (file_id, file_name, content) into a folder, byte for byte.
+def sender_name(path: str, numbered: bool) -> Column:
+    """The name under which the sender knows a landed file."""
+    if not numbered:
+        return F.col(path)
+    unnumbered = F.regexp_replace(F.regexp_replace(path, f"^.*?{_NUMBER}", ""), _NUMBER, "")
+    return F.coalesce(F.try_url_decode(F.replace(unnumbered, F.lit("+"), F.lit("%2B"))), unnumbered)
+
+
+def numbered_path(number: int, name: str) -> str:
+    """Where a delivery lands, so that ``file_id`` and ``sender_name`` give both back whole."""
+    # Spark overlooks files whose name ends in "._COPYING_".
+    safe = quote(name, safe=_PLAIN_PUNCTUATION).replace("._", ".%5F")
+    parts = (safe[at : at + _LONGEST_PART] for at in range(0, max(len(safe), 1), _LONGEST_PART))
+    return "/".join(f"{number}{_ID_SEPARATOR}{part}" for part in parts)
+
+
+def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
+    """Write archived deliveries (file_id, file_name, content) as numbered files, byte for byte.
 
     Tasks write under a hidden name and then rename, so a lost or repeated task never leaves
-    half a file. Names keep the given ``punctuation``; other special characters are
-    percent-encoded.
+    half a file.
     """
     spark = deliveries.sparkSession
     files.make_folder(spark, folder)
@@ -44,8 +65,10 @@ def unpack_deliveries(deliveries: DataFrame, folder: str, punctuation: str = " (
         hidden = f"{target}/.{uuid.uuid4().hex}"
         for batch in batches:
             for row in batch.to_pylist():
-                stem = quote(row["file_name"].removesuffix(".csv"), safe=punctuation)
-                path = f"{target}/{row['file_id']}{_ID_SEPARATOR}{stem[:_LONGEST_STEM]}.csv"
+                relative = numbered_path(row["file_id"], row["file_name"])
+                path = f"{target}/{relative}"
+                if "/" in relative:
+                    file_system.create_dir(path.rpartition("/")[0])
                 with file_system.open_output_stream(hidden) as stream:
                     stream.write(row["content"].encode())
                 file_system.move(hidden, path)

@@ -15,12 +15,11 @@ from starloom.operators.parallel import map_together
 from starloom.schemas import LOADED_COLUMNS, RAW_TABLE, SOURCE_COLUMNS
 from starloom.session import default_settings
 from starloom.sources.files import literal_path, path_below, small_file_settings
-from starloom.sources.landing import file_id
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.streaming.sink import publish_batches
 
 DISTINCT_SALES_TABLE = "distinct_sales"
-FILES_PER_BATCH = 10_000
+FILES_PER_BATCH = 1000
 
 # By default Spark ignores a file whose timestamp is a week older than the newest one's.
 _ANY_AGE = "36500d"
@@ -31,6 +30,7 @@ def ingest_csv_files(
     folder: str,
     warehouse: Warehouse,
     interval: str | None = None,
+    numbered: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append each file that lands in ``folder`` to the raw table, or set it aside, once.
@@ -40,14 +40,15 @@ def ingest_csv_files(
     begins with '_' or '.', then rename.
 
     For every name with brackets or braces, Spark's file source lists the whole batch once more.
-    Such files still load once, but where there are many, keep ``files_per_batch`` small.
+    Such files still load once. Where there are none, ``files_per_batch`` can be much larger.
     """
     spark = warehouse.spark
     warehouse.declare(RAW_TABLE, LOADED_COLUMNS)
 
     def load(draft: Draft, arrivals: DataFrame, batch_id: int) -> None:
-        if paths := _unloaded_paths(draft, folder, arrivals):
-            tables = read_deliveries(spark, folder, paths=paths)
+        loaded = draft.read(ACCEPTED_FILES_TABLE) if ACCEPTED_FILES_TABLE in draft.tables else None
+        if paths := _unloaded_paths(folder, arrivals, loaded):
+            tables = read_deliveries(spark, folder, numbered=numbered, paths=paths, loaded=loaded)
             map_together(spark, lambda table: draft.append(table, tables[table]), tables)
 
     arrivals = (
@@ -59,10 +60,12 @@ def ingest_csv_files(
     return publish_batches(arrivals.select("path"), warehouse, "csv_ingest", load, interval)
 
 
-def run_csv_ingest(folder: str, warehouse: Warehouse, interval: str | None = None) -> None:
+def run_csv_ingest(
+    folder: str, warehouse: Warehouse, interval: str | None = None, numbered: bool = False
+) -> None:
     """Run ``ingest_csv_files`` until it stops, under settings that suit many small files."""
     with default_settings(warehouse.spark, small_file_settings(warehouse.spark)):
-        ingest_csv_files(folder, warehouse, interval).awaitTermination()
+        ingest_csv_files(folder, warehouse, interval, numbered).awaitTermination()
 
 
 def keep_first_arrivals(
@@ -85,11 +88,11 @@ def keep_first_arrivals(
     return publish_batches(first.drop(*key), warehouse, "distinct_sales", append, interval)
 
 
-def _unloaded_paths(draft: Draft, folder: str, arrivals: DataFrame) -> list[str]:
+def _unloaded_paths(folder: str, arrivals: DataFrame, loaded: DataFrame | None) -> list[str]:
     """The paths of one batch, without those that a full refresh has loaded already."""
-    if ACCEPTED_FILES_TABLE in draft.tables:
-        named = arrivals.withColumn("file_id", file_id(path_below(draft.spark, folder, "path")))
-        arrivals = named.join(draft.read(ACCEPTED_FILES_TABLE), "file_id", "left_anti")
+    if loaded is not None:
+        named = arrivals.withColumn("within", path_below(loaded.sparkSession, folder, "path"))
+        arrivals = named.join(loaded.selectExpr("path AS within"), "within", "left_anti")
     return sorted({row.path for row in arrivals.collect()})
 
 

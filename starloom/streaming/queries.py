@@ -25,8 +25,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files as they land, each exactly once, and total the raw table by file."""
     warehouse, landing = scratch_warehouse(spark), temporary_folder(spark, "landing")
     for deliveries in split_in_order(read_table(spark, data_dir, "csv_files"), "received_at"):
-        unpack_deliveries(deliveries, landing, punctuation=" ()")
-        ingest.run_csv_ingest(landing, warehouse)
+        unpack_deliveries(deliveries, landing)
+        ingest.run_csv_ingest(landing, warehouse, numbered=True)
     return (
         warehouse.read(RAW_TABLE)
         .groupBy("file_id")

@@ -1,17 +1,23 @@
 """Reading delivered CSV files. The broken records are made up for the tests."""
 
+import random
 from decimal import Decimal
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starloom.jobs.raw_load import REFUSED_FILES_TABLE
 from starloom.jobs.refresh import refresh_raw
 from starloom.schemas import RAW_TABLE, SOURCE_COLUMNS
 from starloom.session import default_settings
+from starloom.sources import csv_records
 from starloom.sources.csv_records import read_records, records_of_texts
 from starloom.sources.csv_sales import judge_files, parse_records
+from starloom.sources.landing import unpack_deliveries
+from starloom.sources.tables import INPUT_TABLES
+from starloom.streaming.ingest import run_csv_ingest
 from tests.support.compare import rows_of, values_of
 from tests.support.rows import csv_file, csv_record, frame, sale
 
@@ -78,15 +84,48 @@ def test_a_large_file_is_read_in_splits_with_the_same_result(spark, tmp_path, li
     (tmp_path / "open.csv").write_text(csv_file(GOOD, '1,"open', *[GOOD] * 20))
     (tmp_path / "small.csv").write_text("header\nrecord")
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        found = rows_of(read_records(spark, str(tmp_path), whole_file_bytes=100))
+        cut = read_records(spark, str(tmp_path), whole_file_bytes=100)
+        found = rows_of(cut.withColumn("fields", F.array_join("fields", ",")))
     assert found == [
         *(("big [1].csv", number, record) for number, record in enumerate(records, start=1)),
         ("open.csv", 1, GOOD),
-        ("open.csv", 2, '1,"open'),
-        ("small.csv", 1, "record"),
+        ("open.csv", 2, None),
+        ("small.csv", 1, None),
     ]
 
 
+def test_splits_and_whole_files_agree_on_randomly_damaged_files(spark, tmp_path):
+    draw, texts = random.Random(0), ["plain", 'a "b"\nc', "\n,\n", "x\r\n", '"\n"', "\r"]
+    for number in range(80):
+        sales = (sale(product_description=text, supplier_country=text) for text in texts)
+        content = csv_file(*map(csv_record, sales), line_end=draw.choice(["\n", "\r\n"]))
+        for _ in range(number % 4):
+            at = draw.choice([at for at, mark in enumerate(content) if mark in '"\n'])
+            content = content[:at] + draw.choice(["", '""', ',"', "\n\n", 'x"']) + content[at + 1 :]
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        in_splits = read_records(spark, str(tmp_path), whole_file_bytes=0)
+    whole = rows_of(read_records(spark, str(tmp_path)))
+    assert rows_of(in_splits) == whole
+    assert 40 < sum(fields is None for *_, fields in whole) < len(whole) / 2
+
+
+def test_the_lines_between_two_stray_quotes_are_never_gathered(spark, tmp_path, monkeypatch):
+    stray = csv_record(sale(), store_name='5" nails')
+    (tmp_path / "sales.csv").write_text(csv_file(stray, *[GOOD] * 2000, stray, GOOD))
+    cut_into_fields, longest = csv_records._cut_into_fields, []
+
+    def measured(records):
+        longest.append(records.agg(F.max(F.length("record"))).first()[0] or 0)
+        return cut_into_fields(records)
+
+    monkeypatch.setattr(csv_records, "_cut_into_fields", measured)
+    records = read_records(spark, str(tmp_path), whole_file_bytes=100)
+    verdict = judge_files(parse_records(records), by=["file"])
+    assert rows_of(verdict, "records", "first_bad_record", "reason") == [(2, 1, "shape")]
+    assert max(longest) == len(GOOD)
+
+
 def test_files_load_wholly_or_are_set_aside_with_the_reason(spark, warehouse, tmp_path):
     landing = tmp_path / "landing [new]"
     landing.mkdir()
@@ -100,7 +139,7 @@ def test_files_load_wholly_or_are_set_aside_with_the_reason(spark, warehouse, tm
     assert refresh_raw(warehouse, str(landing)).read(RAW_TABLE).count() == 3
     version = refresh_raw(warehouse, str(landing), expected)
     assert values_of(version.read(RAW_TABLE), "file_id") == [1, 1]
-    assert rows_of(version.read(REFUSED_FILES_TABLE), "file_name", "status", "reason") == [
+    assert rows_of(version.read(REFUSED_FILES_TABLE), "path", "status", "reason") == [
         ("2__100% bad+.csv", "bad_records", "shape"),
         ("3__short.csv", "count_mismatch", None),
     ]
@@ -113,3 +152,43 @@ def test_equally_named_files_in_subfolders_are_judged_apart(warehouse, tmp_path)
     version = refresh_raw(warehouse, f"file://{tmp_path}/landing/")
     assert version.read(RAW_TABLE).count() == 1
     assert values_of(version.read(REFUSED_FILES_TABLE), "file_name") == ["day=2/sales.csv"]
+
+
+def land(folder, ids_by_name):
+    for name, sale_id in ids_by_name.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(csv_file(csv_record(sale(id=sale_id))))
+    return str(folder)
+
+
+def test_files_that_share_a_prefix_all_load_in_a_batch_and_in_the_stream(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    refresh_raw(warehouse, land(landing, {"2025__jan.csv": 1, "2025__[feb] 1%.csv": 2}))
+    run_csv_ingest(land(landing, {"2025__mar.csv": 3, "late/2025__jan.csv": 4}), warehouse)
+    assert values_of(warehouse.read(RAW_TABLE), "id") == [1, 2, 3, 4]
+    assert len(set(values_of(warehouse.read(RAW_TABLE), "file_id"))) == 4
+
+
+def test_a_number_used_twice_is_refused_by_name(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    first = land(landing, {"1__a.csv": 1, "mon/2__b.csv": 2, "tue/2__b.csv": 3})
+    refresh_raw(warehouse, first, numbered=True)
+    run_csv_ingest(land(landing, {"1__again.csv": 4, "3__c.csv": 5}), warehouse, numbered=True)
+    assert rows_of(warehouse.read(RAW_TABLE), "file_id", "id") == [(1, 1), (3, 5)]
+    assert set(rows_of(warehouse.read(REFUSED_FILES_TABLE), "path", "file_name", "status")) == {
+        ("1__again.csv", "again.csv", "id_clash"),
+        ("mon/2__b.csv", "b.csv", "id_clash"),
+        ("tue/2__b.csv", "b.csv", "id_clash"),
+    }
+
+
+def test_refused_deliveries_keep_their_whole_names(spark, warehouse, tmp_path):
+    names = ["é" * 300 + ".csv", "../a/7__b:c+d 100%41 [1]{2}*.txt", "", "_x._COPYING_", "5__y"]
+    rows = [
+        {"file_id": number - 1, "file_name": name, "content": csv_file("too,short")}
+        for number, name in enumerate(names)
+    ]
+    unpack_deliveries(frame(spark, INPUT_TABLES["csv_files"], rows), str(tmp_path / "landing"))
+    version = refresh_raw(warehouse, str(tmp_path / "landing"), numbered=True)
+    refused = rows_of(version.read(REFUSED_FILES_TABLE), "file_id", "file_name")
+    assert refused == list(enumerate(names, start=-1))
