@@ -21,8 +21,7 @@ from starloom.operators.parallel import run_together
 from starloom.operators.staging import stage
 from starloom.star import Star
 
-# A relation needs this many customers, and this share of the product's buyers. As a purchase has
-# two neighbours, no product can have more than 2 / MIN_CONFIDENCE relatives.
+# By default, a relation needs this many customers, and this share of the product's buyers.
 MIN_SUPPORT = 2
 MIN_CONFIDENCE = 0.05
 
@@ -32,9 +31,6 @@ _PRIOR_BUYERS = 5
 # Votes are whole millionths, so their sums and ties do not depend on the order of the rows.
 _FULL_VOTE = 1_000_000
 
-# A longer history is dealt into several chains of about this length.
-_CHAIN_LENGTH = 10_000
-
 
 def first_purchases(star: Star) -> DataFrame:
     """Per known customer and product, the first_date and the last_date of buying it."""
@@ -46,10 +42,15 @@ def first_purchases(star: Star) -> DataFrame:
     )
 
 
-def recommend(history: DataFrame, count: int = 5) -> DataFrame:
+def recommend(
+    history: DataFrame, count: int = 5, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """For each customer, ``count`` products of ``history`` that are new to them, or all if fewer.
 
     ``history`` holds ``first_purchases``. Returns customer_id, place and product_id.
+
+    Relations below ``min_confidence`` are taken for chance. As a purchase has two neighbours, a
+    product has at most 2 / min_confidence relatives.
     """
     buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
     products, customers = run_together(
@@ -60,7 +61,7 @@ def recommend(history: DataFrame, count: int = 5) -> DataFrame:
     purchases = stage(lookup(history, {"product_id": products, "customer_id": customers}))
 
     owned = purchases.select("customer_id", "item")
-    votes = lookup(owned, {"item": stage(_relatives(purchases))})
+    votes = lookup(owned, {"item": stage(_relatives(purchases, min_confidence))})
     popular = _popular_gaps(purchases, customers, count)
     candidates = union_all(
         [
@@ -82,24 +83,32 @@ def recommend(history: DataFrame, count: int = 5) -> DataFrame:
     return named.select("customer_id", "place", "product_id")
 
 
-def _relatives(purchases: DataFrame) -> DataFrame:
-    """Per item, its relatives with the share of its buyers who bought them next to it."""
-    chain = F.pmod(F.xxhash64("item"), F.ceil(F.col("owned") / _CHAIN_LENGTH))
-    in_order = Window.partitionBy("customer_id", chain).orderBy(
-        "first_date", F.xxhash64("customer_id", "product_id")
-    )
-    links = purchases.withColumns(
-        {f"next_{name}": F.lead(name).over(in_order) for name in ("item", "buyers")}
+def neighbour_links(purchases: DataFrame) -> DataFrame:
+    """Each purchase's item and buyers, beside the next_item and next_buyers of its customer.
+
+    All purchases are numbered in one order, so a history of any length spans as many tasks as it
+    needs. Those of one day are ordered by a hash, which favours no product.
+    """
+    order = ["customer_id", "first_date", F.xxhash64("customer_id", "product_id"), "product_id"]
+    needed = purchases.select("customer_id", "product_id", "first_date", "item", "buyers")
+    chain = number_rows(needed, order, "step").select("step", "customer_id", "item", "buyers")
+    following = chain.selectExpr(
+        "step - 1 AS step", "customer_id", "item AS next_item", "buyers AS next_buyers"
     )
+    return chain.join(following, ["step", "customer_id"])
+
+
+def _relatives(purchases: DataFrame, min_confidence: float) -> DataFrame:
+    """Per item, its relatives with the share of its buyers who bought them next to it."""
     both_ways = "stack(2, item, buyers, next_item, next_item, next_buyers, item)"
     confidence = F.col("count") / (F.col("buyers") + _PRIOR_BUYERS)
     vote = F.floor(confidence * _FULL_VOTE).alias("vote")
     return (
-        links.dropna(subset="next_item")
+        neighbour_links(purchases)
         .selectExpr(f"{both_ways} AS (item, buyers, relative)")
         .groupBy("item", "buyers", "relative")
         .count()
-        .where((F.col("count") >= MIN_SUPPORT) & (confidence >= MIN_CONFIDENCE))
+        .where((F.col("count") >= MIN_SUPPORT) & (confidence >= min_confidence))
         .groupBy("item")
         .agg(F.collect_list(F.struct(F.col("relative").alias("item"), vote)).alias("relatives"))
     )

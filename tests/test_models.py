@@ -1,6 +1,7 @@
 """The models: accuracy on held-out sales, planted patterns, and odd or empty input."""
 
 import datetime
+import itertools
 import math
 
 import numpy as np
@@ -189,3 +190,18 @@ def test_a_companion_product_ranks_above_a_more_popular_one(spark):
     )
     offered = rows_of(recommendations.recommend(recommendations.first_purchases(star)))
     assert [row for row in offered if row[0] in (3, 8)] == [(3, 1, 2), (3, 2, 3)]
+
+
+def test_a_very_long_history_gives_exactly_its_neighbour_links(spark, as_if_large):
+    purchases = spark.range(10_004).selectExpr(
+        "IF(id <= 10000, 1, id DIV 2) AS customer_id",
+        "id * 7919 % 10007 AS product_id",
+        "date_add(DATE '1990-01-01', CAST(id AS INT)) AS first_date",
+        "product_id AS item",
+        "1 AS buyers",
+    )
+    in_order = rows_of(purchases, "customer_id", "first_date", "item")
+    expected = [(a[2], b[2]) for a, b in itertools.pairwise(in_order) if a[0] == b[0]]
+    assert len(expected) == 10_001
+    links = recommendations.neighbour_links(purchases)
+    assert rows_of(links, "item", "next_item") == sorted(expected)
