@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -22,6 +24,10 @@ _SESSION_SETTINGS = {
     **WIDE_ROW_SETTINGS,
 }
 
+# How many blocks rely on each default, by session and setting.
+_default_users: Counter[tuple[int, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "starloom", settings: Mapping[str, str] | None = None
@@ -33,15 +39,24 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the user has not chosen."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+    """Within the block, apply those of the settings that the user has not chosen.
+
+    Settings belong to the whole session, so they should affect speed only. Where the blocks of
+    several threads overlap, a setting stays until the last of them ends.
+    """
+    with _defaults_lock:
+        keys = ((id(spark), name) for name in settings)
+        used = [key for key in keys if _default_users[key] or spark.conf.get(key[1], None) is None]
+        for _, name in used:
+            spark.conf.set(name, settings[name])
+        _default_users.update(used)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            _default_users.subtract(used)
+            for _, name in (key for key in used if not _default_users[key]):
+                spark.conf.unset(name)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,5 +1,6 @@
 """Settings and the shared folder."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -36,3 +37,13 @@ def test_defaults_yield_to_the_user_and_end_with_their_block(spark):
     with default_settings(spark, {chosen: "3", unchosen: "1k"}):
         assert (spark.conf.get(chosen), spark.conf.get(unchosen)) == ("8", "1k")
     assert spark.conf.get(unchosen, None) is None
+
+
+def test_a_default_outlasts_the_first_of_two_overlapping_blocks(spark):
+    name = "spark.sql.files.openCostInBytes"
+    with ExitStack() as first:
+        first.enter_context(default_settings(spark, {name: "1k"}))
+        with default_settings(spark, {name: "1k"}):
+            first.close()
+            assert spark.conf.get(name) == "1k"
+    assert spark.conf.get(name, None) is None
