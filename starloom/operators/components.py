@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import lookup
-from starloom.operators.staging import stage
+from starloom.operators.staging import stage, stage_until
 
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
@@ -22,10 +22,12 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     edges = links.select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("parent")
     )
-    edges = stage(edges.where("node > parent").distinct())
-    while not _is_star_forest(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
-    return edges.withColumnRenamed("parent", "component")
+    stars = stage_until(
+        edges.where("node > parent").distinct(),
+        step=lambda current: _small_star(stage(_large_star(current))),
+        is_done=_is_star_forest,
+    )
+    return stars.withColumnRenamed("parent", "component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

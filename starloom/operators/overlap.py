@@ -5,7 +5,8 @@ the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Join
 Cleaning" (2006): two items that share two groups also share one that is the largest of neither.
 So each item is taken out of its largest group, and that group is only consulted for the pairs
 found elsewhere. A giant group, such as all walk-in purchases of a day, keeps only the items
-that are also in a still larger one, and these are paired in tiles of bounded size.
+that are also in a still larger one, and these are paired in tiles of bounded size. Pairs are
+counted and filtered in one flow; none is staged.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def overlapping_pairs(
     """The pairs item_a < item_b that are in two groups or more, with their ``shared_groups``.
 
     ``memberships`` has distinct, non-null rows of the ``group`` columns and ``item``, and
-    ``sizes`` their ``group_sizes``. Both are read several times and should be staged.
+    ``sizes`` their ``group_sizes`` or more. Both are read several times and should be staged.
     """
     large = sizes.where(F.col("size") > tile_items)
     if large.isEmpty():
@@ -41,11 +42,18 @@ def overlapping_pairs(
     in_large = lookup(memberships, {group: large})
     in_large = stage(in_large.select(F.struct("size", *group).alias("group"), "item"))
     largest = stage(in_large.groupBy("item").agg(F.max("group").alias("largest")))
-    kept = stage(lookup(in_large, {"item": largest}).where("group <> largest").drop("largest"))
+    kept = stage(lookup(in_large, {"item": largest}).where("group <> largest"))
+
+    small = lookup(lookup(memberships, {group: large}, "left_anti"), {"item": largest}, "left")
+    pairs = _pairs_in_small(_with_largest(small), group).unionByName(
+        _pairs_in_tiles(_with_largest(kept), tile_items)
+    )
+    return _add_left_out(_count(pairs), in_large).where("shared_groups >= 2")
 
-    in_small = _pairs_in_small(lookup(memberships, {group: large}, "left_anti"), group)
-    candidates = stage(_count(in_small.unionByName(_pairs_in_tiles(kept, tile_items))))
-    return _add_left_out(candidates, in_large, largest).where("shared_groups >= 2")
+
+def _with_largest(memberships: DataFrame) -> DataFrame:
+    """Let each item carry the group that it was taken out of, if any, into its pairs."""
+    return memberships.withColumn("item", F.struct("item", "largest")).drop("largest")
 
 
 def _pairs_in_small(memberships: DataFrame, group: Key) -> DataFrame:
@@ -81,14 +89,22 @@ def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("shared_groups"))
 
 
-def _add_left_out(candidates: DataFrame, in_large: DataFrame, largest: DataFrame) -> DataFrame:
+def _add_left_out(candidates: DataFrame, in_large: DataFrame) -> DataFrame:
     """Count the group that one item of a pair was taken out of, if it holds the other too.
 
-    Where both were taken out of a group, only the smaller of the two can hold both.
+    That needs both to be in large groups, and only the smaller of their two can hold both.
     """
-    sides = {f"item_{side}": largest.toDF(f"item_{side}", f"largest_{side}") for side in "ab"}
-    group = F.least("largest_a", "largest_b")
-    other = F.when(group == F.col("largest_a"), F.col("item_b")).otherwise(F.col("item_a"))
-    asked = lookup(candidates, sides, "left").withColumns({"group": group, "item": other})
-    found = lookup(asked, {("group", "item"): in_large.withColumn("also", F.lit(1))}, "left")
+    first, second = F.col("item_a"), F.col("item_b")
+    left_out = F.when(first["largest"] <= second["largest"], first).when(
+        first["largest"] > second["largest"], second
+    )
+    other = F.when(left_out["item"] == first["item"], second).otherwise(first)
+    asked = candidates.select(
+        first["item"].alias("item_a"),
+        second["item"].alias("item_b"),
+        "shared_groups",
+        left_out["largest"].alias("group"),
+        other["item"].alias("item"),
+    ).where("shared_groups >= 2 OR group IS NOT NULL")
+    found = asked.join(in_large.withColumn("also", F.lit(1)), ["group", "item"], "left")
     return found.selectExpr("item_a", "item_b", "shared_groups + zeroifnull(also) AS shared_groups")

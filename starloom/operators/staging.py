@@ -6,7 +6,7 @@ can be read by column and tells the planner its real size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -29,6 +29,24 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
+def stage_until(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` until the staged result ``is_done``. Only two passes are on disk at a time."""
+    staged, earlier_pass = stage(rows), ExitStack()
+    if is_done(staged):
+        return staged
+    try:
+        while True:
+            with earlier_pass, temporary_staging() as made:
+                staged = stage(step(staged))
+                earlier_pass = made.pop_all()
+            if is_done(staged):
+                return stage(staged)
+    finally:
+        earlier_pass.close()
+
+
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in the shared folder.
 
@@ -47,11 +65,14 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def temporary_staging() -> Iterator[None]:
+def temporary_staging() -> Iterator[ExitStack]:
     """Remove the tables staged within a block, or a decorated function, when it ends.
 
     Meant for work that writes all its results, such as a job or one batch of a stream.
     """
     with ExitStack() as cleanup:
-        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+        outer = _cleanup.set(cleanup)
+        try:
+            yield cleanup
+        finally:
+            _cleanup.reset(outer)

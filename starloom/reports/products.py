@@ -116,7 +116,8 @@ def bought_together(fact: DataFrame) -> DataFrame:
     sizes = map_together(
         fact.sparkSession, lambda group: stage(group_sizes(contents, group)), (basket, product)
     )
-    pairs = overlapping_pairs(contents, sizes[basket], basket)
+    recurring = stage(lookup(contents, {product: sizes[product].where("size >= 2")}, "left_semi"))
+    pairs = overlapping_pairs(recurring, sizes[basket], basket)
     sides = {
         f"product_{side}": sizes[product].toDF(f"product_{side}", f"baskets_{side}")
         for side in "ab"

@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators import overlap
 from starloom.operators.components import connected_components
 from starloom.operators.fingerprint import table_fingerprint
 from starloom.operators.frequent import frequent_values
@@ -16,7 +17,7 @@ from starloom.operators.lookup import MATCHING_ROWS, lookup
 from starloom.operators.numbering import first_rows, number_rows, running_total
 from starloom.operators.overlap import group_sizes, overlapping_pairs
 from starloom.operators.parallel import run_together
-from starloom.operators.staging import stage, temporary_staging
+from starloom.operators.staging import stage, stage_until, temporary_staging
 from starloom.session import default_settings
 from tests.support.compare import plan_of, rows_of
 from tests.support.rows import frame
@@ -118,6 +119,25 @@ def test_overlapping_pairs_equal_brute_force(spark, tile_items):
     assert rows_of(found) == sorted((*pair, count) for pair, count in shared.items() if count > 1)
 
 
+def test_many_overlapping_large_groups_stage_no_pairs(spark, as_if_large, monkeypatch):
+    sample, staged_rows = random.Random(4).sample, []
+    groups = [sample(range(1500), size) for size in [*range(70, 110), *[3] * 50]]
+    shared = collections.Counter(
+        pair for items in groups for pair in itertools.combinations(sorted(items), 2)
+    )
+
+    def counting_stage(rows):
+        staged_rows.append((stored := stage(rows)).count())
+        return stored
+
+    monkeypatch.setattr(overlap, "stage", counting_stage)
+    rows = [(basket, item) for basket, items in enumerate(groups) for item in items]
+    memberships, group = stage(numbers(spark, "basket item", rows)), ("basket",)
+    found = overlapping_pairs(memberships, group_sizes(memberships, group), group)
+    assert rows_of(found) == sorted((*pair, count) for pair, count in shared.items() if count > 1)
+    assert max(staged_rows) <= len(rows)
+
+
 def test_a_giant_group_is_not_expanded_into_pairs(spark):
     giant = spark.range(200_000).selectExpr("0L AS basket", "id AS item")
     memberships = stage(giant.union(numbers(spark, "basket item", [(1, 5), (1, 6), (1, -1)])))
@@ -153,6 +173,18 @@ def test_staged_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
     assert lasting.count() == 3
 
 
+def test_an_iteration_keeps_only_its_latest_passes(spark):
+    passes = []
+
+    def count_up(rows):
+        passes.append(urlparse(rows.inputFiles()[0]).path)
+        assert [os.path.exists(path) for path in passes[1:-1]] == [False] * len(passes[1:-1])
+        return rows.selectExpr("id + 1 AS id")
+
+    result = stage_until(spark.range(1), count_up, lambda rows: rows.first().id == 4)
+    assert rows_of(result) == [(4,)] and not any(map(os.path.exists, passes[1:]))
+
+
 def test_a_failure_is_raised_after_the_other_actions_end(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
