@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import year_and_month
-from starloom.functions.measures import money_sum, money_sum_or_zero, ratio
+from starloom.functions.measures import money_sum, ratio
 from starloom.operators.lookup import lookup
 from starloom.operators.staging import stage
 from starloom.schemas import MEASURES
@@ -34,36 +34,33 @@ def discounts(star: Star) -> DataFrame:
 
 
 def matched_returns(star: Star) -> DataFrame:
-    """Each day's returns of a product by a customer, with their latest purchase up to that day.
+    """Every return, with its customer's latest purchase of the product up to that day.
 
-    ``purchase_date`` is null for a return of something that the customer never bought before.
-    Sales are reduced to days first, so the window of the walk-in customer and the best seller
-    is no longer than the calendar.
+    ``purchase_date`` is null if there is none, or if the return lacks a customer, a product or a
+    known date. Sales are reduced to days for the search, so the window of the walk-in customer and
+    the best seller is no longer than the calendar.
     """
     bought = ("customer_id", "product_id")
-    is_return = F.col("sale_quantity") < 0
-    ever_returned = stage(star.fact.where(is_return).select(*bought).dropna().distinct())
-    sales = star.sales(*bought, *MEASURES, date=["full_date"])
+    day = (*bought, "full_date")
+    calendar = {"date_id": star.members("date", "full_date")}
+    returned = star.fact.where("sale_quantity < 0").select("sale_id", "date_id", *bought, *MEASURES)
+    returns = stage(lookup(returned, calendar, "left"))
+
+    sales = star.sales(*bought, "sale_quantity", date=["full_date"])
+    purchase_day = F.max(F.when(F.col("sale_quantity") > 0, F.col("full_date")))
+    so_far = Window.partitionBy(*bought).orderBy("full_date")
     days = (
-        lookup(sales, {bought: ever_returned}, "left_semi")
-        .groupBy(*bought, "full_date")
-        .agg(
-            F.bool_or(F.col("sale_quantity") > 0).alias("has_purchase"),
-            (-F.sum(F.when(is_return, F.col("sale_quantity")))).alias("returned_units"),
-            money_sum_or_zero(F.when(is_return, -F.col("sale_total_price"))).alias("refund"),
-        )
+        lookup(sales, {bought: stage(returns.select(*bought).distinct())}, "left_semi")
+        .groupBy(*day)
+        .agg(purchase_day.alias("purchase_day"))
+        .select(*day, F.max("purchase_day").over(so_far).alias("purchase_date"))
     )
-    so_far = Window.partitionBy(*bought).orderBy("full_date")
-    latest = F.max(F.when(F.col("has_purchase"), F.col("full_date"))).over(so_far)
-    return (
-        days.withColumn("purchase_date", latest)
-        .where("returned_units > 0")
-        .selectExpr(
-            *bought,
-            "full_date AS return_date",
-            "returned_units",
-            "refund",
-            "purchase_date",
-            "datediff(full_date, purchase_date) AS days_kept",
-        )
+    return lookup(returns, {day: stage(days)}, "left").selectExpr(
+        "sale_id",
+        *bought,
+        "full_date AS return_date",
+        "-CAST(sale_quantity AS BIGINT) AS returned_units",
+        "-sale_total_price AS refund",
+        "purchase_date",
+        "datediff(full_date, purchase_date) AS days_kept",
     )
