@@ -43,16 +43,16 @@ def add_totals(
 ) -> None:
     """Add the other columns of ``deltas`` to the stored totals of their keys.
 
-    ``finish`` turns the new totals into stored rows, for example by deriving averages.
+    ``finish`` turns the new totals into stored rows, for example by deriving averages. They are
+    stored in ranges of the keys, so deltas for few values of the first key touch few files.
     """
     sums = [F.sum(name).cast(kind).alias(name) for name, kind in deltas.dtypes if name not in keys]
-    _merge(
-        draft,
-        table,
-        deltas,
-        keys,
-        lambda stored: finish(stored.unionByName(deltas).groupBy(*keys).agg(*sums)),
-    )
+
+    def combine(stored: DataFrame) -> DataFrame:
+        both = stored.select(*deltas.columns).union(deltas).repartitionByRange(*keys)
+        return finish(both.groupBy(*keys).agg(*sums))
+
+    _merge(draft, table, deltas, keys, combine)
 
 
 def _merge(
@@ -68,12 +68,18 @@ def _merge(
         return
     paths = draft.data_files(table)
     touched = set(paths) if len(paths) <= 1 else _files_with_keys(draft.read(table), changes, keys)
-    stored = draft.read(table, [paths[name] for name in touched]).selectExpr(*changes.columns)
+    stored = draft.read(table, [paths[name] for name in touched])
     draft.rewrite(table, combine(stored), [paths[name] for name in sorted(paths.keys() - touched)])
 
 
 def _files_with_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> set[str]:
-    """The names of the files that hold a key of ``changes``; only key columns are read."""
-    located = stored.select(*keys, F.col("_metadata.file_name").alias("file"))
+    """The names of the files that hold a key of ``changes``.
+
+    Only key columns are read, and Parquet skips what lies outside the changes' range.
+    """
+    first = F.col(keys[0])
+    least, greatest = changes.agg(F.min(first), F.max(first)).first()
+    nearby = stored.where(first.isNull() | first.between(least, greatest))
+    located = nearby.select(*keys, F.col("_metadata.file_name").alias("file"))
     matches = join_null_safe(located, changes, keys, "left_semi")
     return {row.file for row in matches.select("file").distinct().collect()}

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from starloom.incremental import history, repairs, staged, star_load, totals
 from starloom.incremental.merge import copy_star
 from starloom.operators.frames import union_all
-from starloom.plans.cleaning import rejected_rows
+from starloom.plans.cleaning import file_totals, rejected_rows
 from starloom.plans.dimensions import member_keys
 from starloom.schemas import (
     CUSTOMER,
     DIMENSIONS,
     FACT_TABLE,
+    LOADED_FILES_TABLE,
     MEASURES,
     REJECTED_TABLE,
     STAR_TABLES,
@@ -74,14 +75,8 @@ def upsert_time_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the raw sales into the star's monthly mart, one load per quarter of their arrival."""
     warehouse = scratch_warehouse(spark)
     totals.start_monthly_mart(warehouse, read_star(spark, data_dir))
-    raw = read_raw(spark, data_dir)
-    quarters = raw.select(F.trunc(F.col("loaded_at").cast("date"), "quarter")).distinct()
-    for (first_day,) in sorted(quarters.collect()):
-        # Plain bounds on loaded_at let Parquet skip the row groups of other quarters.
-        start = F.lit(first_day).cast("timestamp_ntz")
-        end = start + F.expr("INTERVAL 3 MONTHS")
-        load = raw.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
-        totals.add_monthly_load(warehouse, load, load_id=f"quarter-{first_day}")
+    quarter = F.format_string("%04d-Q%d", F.year("loaded_at"), F.quarter("loaded_at"))
+    totals.add_monthly_loads(warehouse, read_raw(spark, data_dir), quarter)
     return warehouse.read(totals.MONTHLY_MART).select(
         "year", "month", "total_sales", "total_revenue", "avg_order_size", "avg_order_value"
     )
@@ -97,17 +92,23 @@ def upsert_store_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_missing_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add a blank member for each unknown id in the fact, and list the sales that this saves."""
+    """List the unknown ids in the fact, and add a blank member for each that is no date."""
     warehouse = scratch_warehouse(spark)
     copy_star(warehouse, read_star(spark, data_dir), STAR_TABLES)
-    return repairs.add_missing_members(warehouse).read(repairs.INFERRED_MEMBERS)
+    version = repairs.add_missing_members(warehouse)
+    return union_all(
+        version.read(table).withColumn("is_repaired", F.lit(table == repairs.INFERRED_MEMBERS))
+        for table in (repairs.INFERRED_MEMBERS, repairs.UNKNOWN_DATES)
+    )
 
 
 def recover_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move quarantined sales whose date is merely written differently into the star."""
     warehouse = scratch_warehouse(spark)
     copy_star(warehouse, read_star(spark, data_dir), STAR_TABLES)
-    warehouse.publish_table(REJECTED_TABLE, rejected_rows(read_raw(spark, data_dir)))
+    raw = read_raw(spark, data_dir)
+    warehouse.publish_table(REJECTED_TABLE, rejected_rows(raw))
+    warehouse.publish_table(LOADED_FILES_TABLE, file_totals(raw))
     recovered = repairs.recover_rejected(warehouse).read(repairs.RECOVERED_SALES)
     return recovered.select("file_id", "id", "sale_date", "full_date", *MEASURES)
 

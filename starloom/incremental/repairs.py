@@ -4,42 +4,60 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import parse_date
 from starloom.functions.measures import money_sum_or_zero
 from starloom.functions.text import strip_white_space
-from starloom.incremental.star_load import append_sales
+from starloom.incremental.star_load import append_sales, indexed_keys
 from starloom.incremental.totals import rerank_stores
 from starloom.operators.frames import union_all
-from starloom.operators.parallel import map_together, run_together
+from starloom.operators.lookup import lookup
+from starloom.operators.parallel import run_together
 from starloom.operators.staging import stage, temporary_staging
-from starloom.schemas import DIMENSIONS, FACT_TABLE, REJECTED_TABLE, Dimension, conform
+from starloom.schemas import (
+    DIMENSIONS,
+    FACT_TABLE,
+    LOADED_FILES_TABLE,
+    REJECTED_TABLE,
+    Dimension,
+    conform,
+)
 from starloom.sources.warehouse import Draft, Version, Warehouse
 
 INFERRED_MEMBERS = "inferred_members"
+UNKNOWN_DATES = "unknown_dates"
 RECOVERED_SALES = "recovered_sales"
 
-# Ways of writing a date that leave no doubt, each with its rewrite to M/d/yyyy: ISO order, a
-# trailing time of day, and a two-digit year. In 8.12.2024 either number may be the day.
+# A recovered sale must be dated at most so many days before and after the arrival of its file.
+MOST_DAYS_LATE = 3650
+MOST_DAYS_EARLY = 90
+
+# Ways of writing a date that leave no doubt, each with its rewrite to M/d/yyyy: ISO order and a
+# trailing time of day. In 8.12.2024 either number may be the day.
 _DATE_REWRITES = {
     r"\A(\d{4})-(\d\d)-(\d\d)\z": "$2/$3/$1",
     r"\A(\d\d?/\d\d?/\d{4}) \d\d?:\d\d(:\d\d)?\z": "$1",
-    r"\A(\d\d?/\d\d?)/(\d\d)\z": "$1/20$2",
 }
+_SHORT_YEAR = r"\A(\d\d?/\d\d?/)(\d\d)\z"
 
 
 @temporary_staging()
 def add_missing_members(warehouse: Warehouse) -> Version:
-    """Give every id that the fact refers to in vain a member whose attributes are all null.
+    """Give every member id that the fact refers to in vain a member whose attributes are all null.
 
-    Its sales then count in the marts, and later loads cannot hand the id to another member.
-    ``INFERRED_MEMBERS`` lists the new members with their sales, for someone to fill them in.
+    Its sales then count in the marts, and later loads give its id neither to another member nor
+    to a new sale. ``INFERRED_MEMBERS`` lists the new members with their sales, for someone to fill
+    them in. A day cannot be guessed, so unknown date ids are only listed, in ``UNKNOWN_DATES``.
     """
     draft = warehouse.draft()
-    added = map_together(draft.spark, partial(_add_placeholders, draft), DIMENSIONS)
-    draft.append(INFERRED_MEMBERS, union_all(added.values()))
+    _, *added = run_together(
+        draft.spark,
+        lambda: draft.replace(UNKNOWN_DATES, _unknown_ids(draft, "date")),
+        *(partial(_add_placeholders, draft, dimension) for dimension in DIMENSIONS),
+    )
+    draft.append(INFERRED_MEMBERS, union_all(added))
     rerank_stores(draft)
     return draft.publish()
 
@@ -49,16 +67,21 @@ def recover_rejected(warehouse: Warehouse) -> Version:
     """Move the quarantined rows whose date can be read after all into the star.
 
     They leave the quarantine in the same version, so a rerun adds nothing. ``RECOVERED_SALES``
-    keeps them as they came, with the ``full_date`` that they were given.
+    keeps them as they came, with the ``full_date`` that they were given. A two-digit year is read
+    as the one nearest to the file's arrival, and a row whose date lies far from that stays.
     """
     draft = warehouse.draft()
-    text = strip_white_space("sale_date")
-    for pattern, rewrite in _DATE_REWRITES.items():
-        text = F.regexp_replace(text, pattern, rewrite)
-    rewritten = draft.read(REJECTED_TABLE).withColumn("rewritten", text)
-    tried = rewritten.withColumn("full_date", parse_date("rewritten"))
-    recovered = stage(tried.where("full_date IS NOT NULL").drop("reason"))
-    remaining = tried.where("full_date IS NULL").drop("rewritten", "full_date")
+    rejected = draft.read(REJECTED_TABLE)
+    arrivals = draft.read(LOADED_FILES_TABLE).selectExpr("file_id", "to_date(loaded_at) AS arrival")
+    delay = F.datediff("arrival", parse_date("rewritten"))
+    plausible = F.when(delay.between(-MOST_DAYS_EARLY, MOST_DAYS_LATE), parse_date("rewritten"))
+    tried = stage(
+        lookup(rejected, {"file_id": arrivals}, "left")
+        .withColumn("rewritten", _rewritten_date())
+        .withColumn("full_date", plausible)
+    )
+    recovered = tried.where("full_date IS NOT NULL").drop("reason", "arrival")
+    remaining = tried.where("full_date IS NULL").select(*rejected.columns)
     run_together(
         draft.spark,
         partial(append_sales, draft, recovered.withColumn("sale_date", F.col("rewritten"))),
@@ -68,16 +91,34 @@ def recover_rejected(warehouse: Warehouse) -> Version:
     return draft.publish()
 
 
-def _add_placeholders(draft: Draft, dimension: Dimension) -> DataFrame:
-    member_id = dimension.id_column
-    orphans = stage(
+def _rewritten_date() -> Column:
+    text = strip_white_space("sale_date")
+    month_and_day, digits = (F.regexp_extract(text, _SHORT_YEAR, group) for group in (1, 2))
+    earliest = F.year("arrival") - 50
+    year = earliest + F.pmod(digits.try_cast("int") - earliest, F.lit(100))
+    for pattern, rewrite in _DATE_REWRITES.items():
+        text = F.regexp_replace(text, pattern, rewrite)
+    return F.coalesce(F.concat(month_and_day, year.cast("string")), text)
+
+
+def _unknown_ids(draft: Draft, dimension: str) -> DataFrame:
+    ids = draft.star.members(dimension).toDF("member_id")
+    return (
         draft.read(FACT_TABLE)
-        .dropna(subset=member_id)
-        .groupBy(member_id)
+        .groupBy(F.col(f"{dimension}_id").alias("member_id"))
         .agg(F.count("*").alias("fact_rows"), money_sum_or_zero().alias("revenue"))
-        .join(draft.read(dimension.table), member_id, "left_anti")
+        .dropna(subset="member_id")
+        .join(ids, "member_id", "left_anti")
+        .select(F.lit(dimension).alias("dimension"), "*")
+    )
+
+
+def _add_placeholders(draft: Draft, dimension: Dimension) -> DataFrame:
+    # Indexed before the blanks are added, so that a sale without attributes cannot match one.
+    indexed_keys(draft, dimension)
+    unknown = stage(_unknown_ids(draft, dimension.name))
+    blank = unknown.withColumns(
+        {dimension.id_column: F.col("member_id"), **dict.fromkeys(dimension.attributes, F.lit(None))}
     )
-    blank = orphans.withColumns(dict.fromkeys(dimension.attributes, F.lit(None)))
     draft.append(dimension.table, conform(blank, dimension.columns))
-    named = orphans.withColumnRenamed(member_id, "member_id")
-    return named.select(F.lit(dimension.name).alias("dimension"), "*")
+    return unknown

@@ -20,13 +20,17 @@ from starloom.operators.numbering import largest_id, number_as_arranged
 from starloom.operators.parallel import run_together
 from starloom.operators.staging import stage, temporary_staging
 from starloom.schemas import FACT_COLUMNS, FACT_TABLE, FOREIGN_KEYS, MEASURES, conform
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Draft, Warehouse
 from starloom.star import Star
 
 APPEND_LOG = "fact_append_log"
 REFUSED_ROWS = "refused_fact_rows"
 CHANGE_LOG = "fact_change_log"
 IGNORED_CORRECTIONS = "ignored_corrections"
+STATEMENTS = "fact_statements"
+
+APPEND_LOADS = "append/"
+CORRECTION_LOADS = "corrections/"
 
 
 @temporary_staging()
@@ -35,7 +39,7 @@ def append_staged(warehouse: Warehouse, staged: DataFrame, batch_id: str | None
 
     ``APPEND_LOG`` gets every offered row, with its outcome and the id that it is stored under.
     """
-    draft, load = warehouse.draft(), f"append/{batch_id or table_fingerprint(staged)}"
+    draft, load = warehouse.draft(), APPEND_LOADS + (batch_id or table_fingerprint(staged))
     if draft.has_load(load):
         return
     outcomes = judge_staged(staged.select(*FACT_COLUMNS), draft.star)
@@ -93,18 +97,22 @@ def apply_corrections(warehouse: Warehouse, staged: DataFrame, batch_id: str | N
 
     Rows without an id or out of range are set aside. ``CHANGE_LOG`` gets the old and the new
     values of each changed sale, and a store mart in the warehouse follows in the same version.
+
+    ``STATEMENTS`` keeps each restated sale's winning row, and new rows compete with it. The fact
+    thus ends the same however the rows are split into batches, ordered or repeated.
     """
-    draft, load = warehouse.draft(), f"corrections/{batch_id or table_fingerprint(staged)}"
+    draft, load = warehouse.draft(), CORRECTION_LOADS + (batch_id or table_fingerprint(staged))
     if draft.has_load(load):
         return
     reason = F.when(F.col("sale_id").isNull(), "no_id").when(_is_out_of_range(), "out_of_range")
     judged = staged.withColumn("reason", reason)
-    statements = stage(latest_statements(judged.where("reason IS NULL")))
+    statements = stage(_winners(draft, judged.where("reason IS NULL")))
     changes = stage(fact_changes(draft.read(FACT_TABLE), statements))
     replaced = changes.where("change = 'updated'").select("old.*")
     run_together(
         draft.spark,
         partial(upsert, draft, FACT_TABLE, changes.select("sale_id", "new.*"), ["sale_id"]),
+        partial(upsert, draft, STATEMENTS, statements, ["sale_id"]),
         partial(draft.append, CHANGE_LOG, changes.withColumn("version", F.lit(draft.number))),
         partial(draft.append, IGNORED_CORRECTIONS, judged.where("reason IS NOT NULL")),
         partial(update_store_mart, draft, changes.select("new.*"), replaced),
@@ -113,10 +121,9 @@ def apply_corrections(warehouse: Warehouse, staged: DataFrame, batch_id: str | N
 
 
 def latest_statements(staged: DataFrame) -> DataFrame:
-    """Per sale_id the row staged last, in the fact's types; on ties the greatest row."""
+    """Per sale_id the row staged last; on ties the greatest row."""
     latest = F.max(F.struct("staged_at", *FOREIGN_KEYS, *MEASURES)).alias("latest")
-    winners = staged.groupBy("sale_id").agg(latest)
-    return conform(winners.select("sale_id", "latest.*"), FACT_COLUMNS)
+    return staged.groupBy("sale_id").agg(latest).select("sale_id", "latest.*")
 
 
 def fact_changes(fact: DataFrame, statements: DataFrame) -> DataFrame:
@@ -132,6 +139,15 @@ def fact_changes(fact: DataFrame, statements: DataFrame) -> DataFrame:
     )
 
 
+def _winners(draft: Draft, staged: DataFrame) -> DataFrame:
+    """For the sales that ``staged`` speaks of, the latest statement so far, in the fact's types."""
+    offered = conform(staged, {**FACT_COLUMNS, "staged_at": "timestamp_ntz"})
+    if STATEMENTS not in draft.tables:
+        return latest_statements(offered)
+    standing = draft.read(STATEMENTS).join(offered, "sale_id", "left_semi")
+    return latest_statements(offered.unionByName(standing))
+
+
 def _is_out_of_range() -> Column:
     """Whether a measure, rounded half away from zero, does not fit the fact's type."""
     return F.expr(

@@ -14,7 +14,7 @@ from starloom.operators.numbering import largest_id, number_as_arranged
 from starloom.operators.parallel import map_together, run_together
 from starloom.operators.staging import stage, temporary_staging
 from starloom.plans import dimensions
-from starloom.plans.cleaning import rejected_rows, rows_per_file
+from starloom.plans.cleaning import file_totals, rejected_rows
 from starloom.plans.fact import resolve_sales
 from starloom.schemas import (
     DATE_TABLE,
@@ -62,7 +62,7 @@ def load_sales(warehouse: Warehouse, raw: DataFrame) -> Version:
         draft.spark,
         partial(append_sales, draft, raw),
         partial(draft.append, REJECTED_TABLE, rejected_rows(raw)),
-        partial(draft.append, LOADED_FILES_TABLE, rows_per_file(raw)),
+        partial(draft.append, LOADED_FILES_TABLE, file_totals(raw)),
     )
     return draft.publish()
 
@@ -80,6 +80,18 @@ def append_sales(draft: Draft, raw: DataFrame) -> None:
     update_store_mart(draft, sales)
 
 
+def indexed_keys(draft: Draft, dimension: Dimension) -> DataFrame:
+    """The id and natural key of each member that new sales may refer to.
+
+    They are computed once after a full refresh and then only added to, so that a load neither
+    reads nor hashes the attributes of stored members.
+    """
+    if dimension.key_table not in draft.tables:
+        members = draft.read(dimension.table)
+        draft.replace(dimension.key_table, dimensions.member_keys(members, dimension))
+    return draft.read(dimension.key_table)
+
+
 def _resolve_spellings(draft: Draft, raw: DataFrame, dimension: Dimension) -> DataFrame:
     """The id of each spelling: that of a new member, or the smallest stored one with its key."""
     key, member_id = dimension.key_column, dimension.id_column
@@ -96,15 +108,18 @@ def _resolve_spellings(draft: Draft, raw: DataFrame, dimension: Dimension) -> Da
 
 def _stored_keys(draft: Draft, spellings: DataFrame, dimension: Dimension) -> DataFrame:
     """The ids and keys of the stored members, or at least of those that ``spellings`` match."""
-    stored = dimensions.member_keys(draft.read(dimension.table), dimension)
-    return narrowed(stored, spellings, dimension.key_column)
+    return narrowed(indexed_keys(draft, dimension), spellings, dimension.key_column)
 
 
 def _add_members(draft: Draft, spellings: DataFrame, dimension: Dimension) -> DataFrame:
     """Number the keys of unknown spellings after the largest stored id, and append them."""
     after = largest_id(draft.read(dimension.table), dimension.id_column)
     members = dimensions.number_members(spellings, dimension, after)
-    draft.append(dimension.table, conform(members, dimension.columns))
+    run_together(
+        draft.spark,
+        partial(draft.append, dimension.table, conform(members, dimension.columns)),
+        partial(draft.append, dimension.key_table, dimensions.member_keys(members, dimension)),
+    )
     return members
 
 

@@ -31,19 +31,26 @@ def start_monthly_mart(warehouse: Warehouse, star: Star) -> None:
     draft.publish()
 
 
-@temporary_staging()
 def add_monthly_load(warehouse: Warehouse, raw: DataFrame, load_id: str) -> None:
     """Fold a load of raw sales into the monthly mart, unless that load is already in it."""
-    draft, load = warehouse.draft(), f"{MONTHLY_MART}/{load_id}"
-    if not draft.has_load(load):
-        fold_into_months(draft, stage(monthly_deltas(raw)))
-        draft.publish(load)
+    add_monthly_loads(warehouse, raw, F.lit(load_id))
+
+
+@temporary_staging()
+def add_monthly_loads(warehouse: Warehouse, raw: DataFrame, load_id: Column) -> None:
+    """Catch up on a few loads, told apart by ``load_id``, with one pass over all their rows."""
+    deltas = stage(monthly_deltas(raw, load_id.alias("load_id")))
+    for (name,) in sorted(deltas.select("load_id").distinct().collect()):
+        draft, load = warehouse.draft(), f"{MONTHLY_MART}/{name}"
+        if not draft.has_load(load):
+            fold_into_months(draft, deltas.where(F.col("load_id") == name).drop("load_id"))
+            draft.publish(load)
 
 
-def monthly_deltas(raw: DataFrame) -> DataFrame:
+def monthly_deltas(raw: DataFrame, *by: Column) -> DataFrame:
     """What raw sales add to each month. Those without a usable date have a null month."""
     dated = raw.withColumn("full_date", parse_date("sale_date"))
-    return dated.groupBy(*year_and_month("full_date")).agg(*_additive_totals())
+    return dated.groupBy(*by, *year_and_month("full_date")).agg(*_additive_totals())
 
 
 def fold_into_months(draft: Draft, deltas: DataFrame) -> None:
@@ -60,8 +67,8 @@ def start_store_mart(warehouse: Warehouse) -> None:
     """
     draft = warehouse.draft()
     draft.replace(STORE_TOTALS, draft.read(FACT_TABLE).groupBy("store_id").agg(*_additive_totals()))
-    unranked_before = F.lit(None).cast("int")
-    draft.replace(STORE_RANKING, _rank_stores(draft).withColumn("previous_rank", unranked_before))
+    ranking = _rank_stores(draft).withColumn("previous_rank", F.col("store_rank"))
+    draft.replace(STORE_RANKING, ranking)
     draft.publish()
 
 
@@ -76,8 +83,9 @@ def update_store_mart(draft: Draft, added: DataFrame, removed: DataFrame | None
     if removed is not None:
         signed = signed.unionByName(removed.withColumn("sign", F.lit(-1)))
     deltas = stage(signed.groupBy("store_id").agg(*_additive_totals("sign")))
-    add_totals(draft, STORE_TOTALS, deltas, ["store_id"], _with_sales)
-    rerank_stores(draft)
+    if not deltas.isEmpty():
+        add_totals(draft, STORE_TOTALS, deltas, ["store_id"], _with_sales)
+        rerank_stores(draft)
 
 
 def rerank_stores(draft: Draft) -> None:

@@ -39,7 +39,7 @@ def refresh_star(
     run_id: str | None = None,
     manifest: DataFrame | None = None,
 ) -> Version:
-    """Replace the star and the quarantine by those of ``raw``.
+    """Replace the star and the quarantine by those of ``raw``, and drop the old star's marts.
 
     With the senders' ``manifest``, files that are incomplete or sent twice are held back.
     """
@@ -47,10 +47,19 @@ def refresh_star(
 
 
 def refresh_marts(warehouse: Warehouse, star: Star) -> Version:
-    """Replace the marts by those of ``star``, whose tables must be as declared."""
+    """Replace the marts by those of ``star``, whose tables must be as declared.
+
+    If it is the warehouse's own star and is replaced meanwhile, the marts are not published.
+    """
     for table in MART_INPUTS:
         require_columns(star.table(table), STAR_TABLES[table], table)
-    return run_steps(warehouse, {"marts": lambda draft: write_marts(draft, star)})
+
+    def write(draft: Draft) -> None:
+        if star.version is not None:
+            draft.rely_on(star.version, MART_INPUTS)
+        write_marts(draft, star)
+
+    return run_steps(warehouse, {"marts": write})
 
 
 def refresh_all(
@@ -123,13 +132,14 @@ def _star_steps(raw_of: Callable[[Draft], DataFrame], manifest: DataFrame | None
             raw_load.hold_files(draft, raw_of(draft), manifest)
 
     def admitted(draft: Draft) -> DataFrame:
-        return raw_of(draft) if manifest is None else draft.read(raw_load.TRUSTED_TABLE)
+        raw = raw_of(draft)
+        return raw if manifest is None else raw_load.without_held_files(draft, raw)
 
     return {
         "admission": admit,
         "dimensions": lambda draft: write_dimensions(draft, admitted(draft)),
         "fact": lambda draft: write_fact(draft, admitted(draft)),
-        "star checks": lambda draft: check_star(draft, admitted(draft)),
+        "star checks": check_star,
     }
 
 

@@ -1,13 +1,3 @@
--- The sizes of a star built from the files that match their count and repeat no such file.
-WITH counted AS (
-    SELECT *
-    FROM raw_pet_sales
-    WHERE file_id NOT IN (
-        SELECT file_id FROM ${check_expected_row_counts} WHERE status IN ('short', 'over')
-    )
-),
-trusted AS (
-    WITH raw_pet_sales AS (SELECT * FROM counted)
-    SELECT * FROM counted WHERE file_id IN (SELECT original_file_id FROM ${resent_files})
-)
+-- The sizes of a star built from the trusted files.
+WITH trusted AS (SELECT * FROM raw_pet_sales SEMI JOIN ${trusted_files} USING (file_id))
 SELECT * FROM (WITH raw_pet_sales AS (SELECT * FROM trusted) SELECT * FROM ${build_star_schema})

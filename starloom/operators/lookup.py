@@ -66,9 +66,14 @@ def narrowed(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, as Spark measures it, is within the session's broadcast limit."""
+    """Whether the table's ``estimated_bytes`` are within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(table) <= limit
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's estimate: the size of the files read, scaled by the share of columns kept."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _hot_keys(rows: DataFrame, tables: Mapping[Key, DataFrame], share: float) -> dict[Key, Column]:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import parse_date
+from starloom.functions.measures import money_sum
 from starloom.functions.text import trim_text
 from starloom.schemas import DATE_TEXT_COLUMNS, RAW_COLUMNS
 
@@ -37,20 +38,34 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return undated.selectExpr(*RAW_COLUMNS).withColumn("reason", reason)
 
 
-def rows_per_file(raw: DataFrame) -> DataFrame:
-    """The file_id and the number of raw_rows of each file."""
-    return raw.groupBy("file_id").agg(F.count("*").alias("raw_rows"))
+def file_totals(raw: DataFrame) -> DataFrame:
+    """Per file_id: its last arrival, its ``load_metrics`` and the sums of its measures."""
+    return raw.groupBy("file_id").agg(
+        F.max("loaded_at").alias("loaded_at"),
+        *(count.alias(name) for name, count in _metrics().items()),
+        F.sum("sale_quantity").alias("sale_quantity"),
+        money_sum().alias("sale_total_price"),
+    )
 
 
 def load_metrics(raw: DataFrame) -> DataFrame:
     """One row: the number of raw rows and of their missing or unusable dates."""
-    return raw.agg(
-        F.count("*").alias("raw_rows"),
-        F.count_if(F.col("sale_date").isNull()).alias("null_sale_dates"),
-        F.count_if(parse_date("sale_date").isNull()).alias("invalid_sale_dates"),
-        F.count_if(_is_malformed("product_release_date")).alias("malformed_release_dates"),
-        F.count_if(_is_malformed("product_expiry_date")).alias("malformed_expiry_dates"),
-    )
+    return raw.agg(*(count.alias(name) for name, count in _metrics().items()))
+
+
+def metrics_of_files(files: DataFrame) -> DataFrame:
+    """The ``load_metrics`` from ``file_totals``, without another pass over the rows."""
+    return files.selectExpr(*(f"zeroifnull(sum({name})) AS {name}" for name in _metrics()))
+
+
+def _metrics() -> dict[str, Column]:
+    return {
+        "raw_rows": F.count("*"),
+        "null_sale_dates": F.count_if(F.col("sale_date").isNull()),
+        "invalid_sale_dates": F.count_if(parse_date("sale_date").isNull()),
+        "malformed_release_dates": F.count_if(_is_malformed("product_release_date")),
+        "malformed_expiry_dates": F.count_if(_is_malformed("product_expiry_date")),
+    }
 
 
 def _is_malformed(date_text: str) -> Column:

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import calendar_attributes, parse_date
 from starloom.functions.keys import fingerprint, fingerprint_columns, natural_key
-from starloom.operators.lookup import MATCHING_ROWS
+from starloom.operators.lookup import MATCHING_ROWS, estimated_bytes
 from starloom.operators.numbering import number_as_arranged, number_rows
 from starloom.plans.cleaning import typed_sales
 from starloom.schemas import DATE_COLUMNS, DIMENSIONS, Dimension, conform
+from starloom.session import shuffle_partitions
+
+_BYTES_PER_RANGE = 8 * 2**20
 
 
 def with_natural_keys(typed: DataFrame) -> DataFrame:
@@ -61,15 +64,20 @@ def find_spellings(raw: DataFrame, dimension: Dimension) -> DataFrame:
 def number_members(spellings: DataFrame, dimension: Dimension, after: int = 0) -> DataFrame:
     """One row per natural key: an id in key order, the least tuple and the key's ``spellings``.
 
-    A single range shuffle both brings the spellings of a key together and orders the keys.
-    They differ in little more than outer spaces, so even a best seller has only a few.
+    A single shuffle both brings the spellings of a key together and orders the keys. Keys are
+    uniform, so their ranges are fixed and no pass is spent on sampling them. Spellings differ in
+    little more than outer spaces, so even a best seller has only a few.
     """
     key = dimension.key_column
-    least_first = Window.partitionBy(key).orderBy(*dimension.attributes)
+    wanted = estimated_bytes(spellings) // _BYTES_PER_RANGE + 1
+    ranges = min(wanted, shuffle_partitions(spellings.sparkSession))
+    leading_bits = F.conv(F.substring(key, 1, 8), 16, 10).cast("bigint")
+    least_first = Window.partitionBy("range", key).orderBy(*dimension.attributes)
     whole_key = least_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spelling = F.struct(*spelling_columns(dimension))
     members = (
-        spellings.repartitionByRange(key)
+        spellings.withColumn("range", F.shiftright(leading_bits * ranges, 32).cast("int"))
+        .repartitionById(ranges, "range")
         .select(
             key,
             *dimension.attributes,

@@ -7,7 +7,7 @@ one row per task before any shuffle. Ranks follow the exact sums, not their doub
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -35,20 +35,29 @@ from starloom.star import Star
 
 MART_INPUTS = tuple(table for table in STAR_TABLES if table != SELLER.table)
 
+Numbering = Callable[[DataFrame, Sequence[Column], str], DataFrame]
 
-def mart_builders(star: Star) -> dict[Mart, Callable[[], DataFrame]]:
+
+def mart_builders(
+    star: Star, number: Numbering = number_rows
+) -> dict[Mart, Callable[[], DataFrame]]:
     """A function for each mart of a refresh. The two product marts share one pass over the fact."""
     products = stage(product_totals(star))
     return {
-        PRODUCT_MART: partial(sales_by_product, products),
-        CUSTOMER_MART: partial(sales_by_customer, star),
+        PRODUCT_MART: partial(sales_by_product, products, number),
+        CUSTOMER_MART: partial(sales_by_customer, star, number),
         TIME_MART: partial(sales_by_time, star),
-        STORE_MART: partial(sales_by_store, star),
-        SUPPLIER_MART: partial(sales_by_supplier, star),
-        QUALITY_MART: partial(product_quality, products),
+        STORE_MART: partial(sales_by_store, star, number),
+        SUPPLIER_MART: partial(sales_by_supplier, star, number),
+        QUALITY_MART: partial(product_quality, products, number),
     }
 
 
+def unranked(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """A numbering that puts every row first, for checks that need no ranks and so no sort."""
+    return rows.withColumn(name, F.lit(1))
+
+
 def product_totals(star: Star) -> DataFrame:
     """Every known product that sold, with its attributes and the sums over its sales."""
     totals = star.fact.groupBy("product_id").agg(
@@ -58,7 +67,7 @@ def product_totals(star: Star) -> DataFrame:
     return totals.join(products, "product_id")
 
 
-def sales_by_product(products: DataFrame) -> DataFrame:
+def sales_by_product(products: DataFrame, number: Numbering = number_rows) -> DataFrame:
     """The product mart, from ``product_totals``.
 
     The mean of an attribute over one product's sales is that attribute itself.
@@ -71,10 +80,10 @@ def sales_by_product(products: DataFrame) -> DataFrame:
             "product_reviews": "avg_reviews",
         }
     )
-    return _ranked(figures, PRODUCT_MART, "product")
+    return _ranked(figures, PRODUCT_MART, "product", number)
 
 
-def sales_by_customer(star: Star) -> DataFrame:
+def sales_by_customer(star: Star, number: Numbering = number_rows) -> DataFrame:
     """The customer mart: purchases, spending, average check and rank."""
     totals = star.fact.groupBy("customer_id").agg(
         F.count("*").alias("total_purchases"),
@@ -83,7 +92,8 @@ def sales_by_customer(star: Star) -> DataFrame:
     )
     customers = star.members("customer", "first_name", "last_name", "email", "country", "age")
     named = customers.withColumn("customer_name", _full_name("customer"))
-    return _ranked(totals.join(named, "customer_id"), CUSTOMER_MART, "customer", "total_spent")
+    figures = totals.join(named, "customer_id")
+    return _ranked(figures, CUSTOMER_MART, "customer", number, "total_spent")
 
 
 def sales_by_time(star: Star) -> DataFrame:
@@ -102,7 +112,7 @@ def sales_by_time(star: Star) -> DataFrame:
     return conform(figures, TIME_MART.columns)
 
 
-def sales_by_store(star: Star) -> DataFrame:
+def sales_by_store(star: Star, number: Numbering = number_rows) -> DataFrame:
     """The store mart: sales, revenue, average check and rank."""
     totals = star.fact.groupBy("store_id").agg(
         F.count("*").alias("total_sales"),
@@ -110,10 +120,10 @@ def sales_by_store(star: Star) -> DataFrame:
         F.avg("sale_total_price").alias("avg_check"),
     )
     stores = star.members("store", "name", "city", "country")
-    return _ranked(totals.join(stores, "store_id"), STORE_MART, "store")
+    return _ranked(totals.join(stores, "store_id"), STORE_MART, "store", number)
 
 
-def sales_by_supplier(star: Star) -> DataFrame:
+def sales_by_supplier(star: Star, number: Numbering = number_rows) -> DataFrame:
     """The supplier mart, over sales of known products. Each sale weighs one in the mean price."""
     totals = (
         star.sales("supplier_id", "sale_quantity", "sale_total_price", product=["price"])
@@ -125,7 +135,7 @@ def sales_by_supplier(star: Star) -> DataFrame:
         )
     )
     suppliers = star.members("supplier", "name", "country")
-    return _ranked(totals.join(suppliers, "supplier_id"), SUPPLIER_MART, "supplier")
+    return _ranked(totals.join(suppliers, "supplier_id"), SUPPLIER_MART, "supplier", number)
 
 
 def sales_by_seller(star: Star) -> DataFrame:
@@ -138,17 +148,17 @@ def sales_by_seller(star: Star) -> DataFrame:
     )
     sellers = star.members("seller", "first_name", "last_name", "country")
     named = sellers.withColumn("seller_name", _full_name("seller"))
-    return _ranked(totals.join(named, "seller_id"), SELLER_MART, "seller")
+    return _ranked(totals.join(named, "seller_id"), SELLER_MART, "seller", number_rows)
 
 
-def product_quality(products: DataFrame) -> DataFrame:
+def product_quality(products: DataFrame, number: Numbering = number_rows) -> DataFrame:
     """The quality mart, from ``product_totals``. Reviews count once per sale.
 
     Both rating ranks come from one sort. Products of equal rating are ordered by id in either
     ranking, so the worst-first rank is the number of products with a lower rating plus the
     product's place among its equals.
     """
-    ranked = number_rows(products, largest_first("product_rating", "product_id"), "best")
+    ranked = number(products, largest_first("product_rating", "product_id"), "best")
     # Inside a struct, a null rating equals itself in the lookup.
     ranked = ranked.withColumn("rating", F.struct("product_rating"))
     ratings = stage(
@@ -175,7 +185,9 @@ def _full_name(dimension: str) -> Column:
     return F.concat_ws(" ", f"{dimension}_first_name", f"{dimension}_last_name")
 
 
-def _ranked(figures: DataFrame, mart: Mart, dimension: str, by: str = "total_revenue") -> DataFrame:
+def _ranked(
+    figures: DataFrame, mart: Mart, dimension: str, number: Numbering, by: str = "total_revenue"
+) -> DataFrame:
     rank = f"{dimension}_rank"
     needed = figures.selectExpr(*(name for name in mart.columns if name != rank))
-    return conform(number_rows(needed, largest_first(by, f"{dimension}_id"), rank), mart.columns)
+    return conform(number(needed, largest_first(by, f"{dimension}_id"), rank), mart.columns)

@@ -15,6 +15,8 @@ from starloom.schemas import SOURCE_COLUMNS
 from starloom.sources.csv_records import records_of_texts
 from starloom.sources.csv_sales import judge_files, parse_records
 
+_MISCOUNTED = ("short", "over")
+
 
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:
     """Judge archived deliveries (file_id, file_name, expected_rows, content) without loading.
@@ -62,24 +64,34 @@ def file_copies(raw: DataFrame) -> DataFrame:
 
     Files are compared by a fingerprint of their rows, never pair by pair.
     """
-    return _with_originals(_file_contents(raw))
+    files = stage(_file_contents(raw))
+    earliest = F.min(F.struct("loaded_at", "file_id"))["file_id"]
+    originals = files.groupBy("content").agg(earliest.alias("original_file_id"))
+    return lookup(files, {"content": originals}).select(
+        "file_id",
+        "row_count",
+        "repeated_rows",
+        "original_file_id",
+        (F.col("original_file_id") != F.col("file_id")).alias("is_resent"),
+    )
 
 
 def untrusted_files(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     """The loaded files that should stay out of the star: file_id, raw_rows and ``reason``.
 
     A file is 'short' or 'over' against its announcement, or 'resent' if it repeats an earlier
-    file that is neither. Files without an announced count are given the benefit of the doubt.
+    one. A file without an announced count is given the benefit of the doubt, but its copy is not:
+    only the first copy that meets a count of its own can stand in for a miscounted original.
     """
-    miscounted = stage(
-        row_count_report(raw, manifest)
-        .where("status IN ('short', 'over')")
-        .selectExpr("file_id", "loaded_rows AS raw_rows", "status AS reason")
-    )
-    counted = _file_contents(raw).join(miscounted, "file_id", "left_anti")
-    resent = _with_originals(counted).where("is_resent")
-    return miscounted.unionByName(
-        resent.selectExpr("file_id", "row_count AS raw_rows", "'resent' AS reason")
+    report = row_count_report(raw, manifest).select("file_id", "status")
+    files = stage(_file_contents(raw).join(report, "file_id"))
+    arrival = F.struct("loaded_at", "file_id", "status")
+    first, first_complete = F.min(arrival), F.min(F.when(F.col("status") == "complete", arrival))
+    trusted = F.when(first["status"].isin(*_MISCOUNTED), first_complete).otherwise(first)
+    chosen = files.groupBy("content").agg(trusted["file_id"].alias("file_id"))
+    reason = F.when(F.col("status").isin(*_MISCOUNTED), F.col("status")).otherwise("resent")
+    return files.join(chosen, "file_id", "left_anti").select(
+        "file_id", F.col("row_count").alias("raw_rows"), reason.alias("reason")
     )
 
 
@@ -117,16 +129,3 @@ def _file_contents(raw: DataFrame) -> DataFrame:
             multiset_fingerprint("row", "copies").alias("content"),
         )
     )
-
-
-def _with_originals(contents: DataFrame) -> DataFrame:
-    files = stage(contents)
-    earliest = F.min(F.struct("loaded_at", "file_id"))["file_id"]
-    originals = files.groupBy("content").agg(earliest.alias("original_file_id"))
-    return lookup(files, {"content": originals}).select(
-        "file_id",
-        "row_count",
-        "repeated_rows",
-        "original_file_id",
-        (F.col("original_file_id") != F.col("file_id")).alias("is_resent"),
-    )

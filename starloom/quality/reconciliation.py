@@ -34,10 +34,16 @@ _NEEDED_MEMBERS = {
 
 
 def balance(raw: DataFrame, fact: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows, quantity and revenue of the three tables, and raw minus the other two."""
-    sides = {"raw_total": raw, "fact_total": fact, "rejected_total": rejected}
+    """Rows, quantity and revenue of the three tables, and raw minus the other two.
+
+    ``raw`` may come summed up already, with the number of ``raw_rows`` behind each row.
+    """
+    sides = {
+        name: side if "raw_rows" in side.columns else side.withColumn("raw_rows", F.lit(1))
+        for name, side in {"raw_total": raw, "fact_total": fact, "rejected_total": rejected}.items()
+    }
     measures = {
-        "rows": F.count("*"),
+        "rows": F.sum("raw_rows"),
         "quantity": F.sum("sale_quantity"),
         "revenue": F.sum("sale_total_price"),
     }

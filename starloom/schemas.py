@@ -99,6 +99,11 @@ class Dimension:
     def table(self) -> str:
         return f"dim_{self.name}"
 
+    @property
+    def key_table(self) -> str:
+        """Where incremental loads keep the members' natural keys."""
+        return f"{self.name}_keys"
+
     @property
     def id_column(self) -> str:
         return f"{self.name}_id"

@@ -4,22 +4,27 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Sequence
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
 from starloom.operators.lookup import lookup
 from starloom.schemas import FACT_TABLE
 
+if TYPE_CHECKING:
+    from starloom.sources.warehouse import Version
+
 
 class Star:
     """The fact table and its six dimensions, each opened on first use.
 
     ``open_table`` maps a table name such as ``dim_store`` to its rows, so a star can stand on a
-    warehouse version, a database or a dictionary of DataFrames.
+    warehouse ``version``, a database or a dictionary of DataFrames.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], version: Version | None = None):
         self.table = functools.cache(open_table)
+        self.version = version
 
     @property
     def fact(self) -> DataFrame:

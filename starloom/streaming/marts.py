@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import parse_date
 from starloom.functions.measures import mean_amount, money_sum, money_sum_or_zero
 from starloom.functions.text import trim_text
-from starloom.incremental.merge import add_totals, upsert
+from starloom.incremental.merge import add_totals
 from starloom.incremental.totals import fold_into_months, monthly_deltas
 from starloom.operators.parallel import run_together
 from starloom.operators.staging import stage
 from starloom.schemas import MEASURES
-from starloom.sources.warehouse import Draft, Warehouse
+from starloom.sources.warehouse import Draft, Version, Warehouse
 from starloom.star import Star
 from starloom.streaming.sink import publish_batches
 
@@ -26,6 +26,7 @@ WEEKLY_STORE_SALES = "weekly_store_sales"
 LATE_SALES = "late_sales"
 
 GRACE_DAYS = 3
+BATCHES_PER_FOLD = 50
 
 _STORE_WEEK = ("week_start", "store_name", "store_city", "store_country")
 
@@ -61,7 +62,9 @@ def maintain_customer_totals(
     """Keep each known customer's totals in ``CUSTOMER_TOTALS``, from a stream of fact rows.
 
     Spark's state holds the running totals. Only the customers that a batch changes leave it, to
-    be joined with the dimension of ``star`` and upserted.
+    be joined with the dimension of ``star``. They lie all over the mart, so they are upserted by
+    appending them with their batch_id; read the mart with ``customer_totals``. Superseded rows are
+    dropped once in ``BATCHES_PER_FOLD`` batches.
     """
     customers = star.members("customer", "email", "country")
     totals = fact.groupBy("customer_id").agg(
@@ -74,11 +77,18 @@ def maintain_customer_totals(
     def write(draft: Draft, changed: DataFrame, batch_id: int) -> None:
         # Staged first, because a join with an empty dimension would not compute the batch.
         known = customers.join(stage(changed, draft.spark), "customer_id")
-        upsert(draft, CUSTOMER_TOTALS, stage(known), ["customer_id"])
+        draft.append(CUSTOMER_TOTALS, known.selectExpr("*", f"{batch_id}L AS batch_id"))
+        if (batch_id + 1) % BATCHES_PER_FOLD == 0:
+            draft.replace(CUSTOMER_TOTALS, _latest_totals(draft))
 
     return publish_batches(totals, warehouse, "customer_totals", write, interval)
 
 
+def customer_totals(version: Version) -> DataFrame:
+    """The current row of each customer that ``maintain_customer_totals`` has seen."""
+    return _latest_totals(version).drop("batch_id")
+
+
 def maintain_weekly_store_sales(
     raw: DataFrame, warehouse: Warehouse, interval: str | None = None, grace_days: int = GRACE_DAYS
 ) -> StreamingQuery:
@@ -108,6 +118,11 @@ def maintain_weekly_store_sales(
     return publish_batches(sales, warehouse, "weekly_store_sales", write, interval)
 
 
+def _latest_totals(version: Version) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("batch_id")))
+    return version.read(CUSTOMER_TOTALS).withColumn("age", age).where("age = 1").drop("age")
+
+
 def _weekly(sales: DataFrame) -> DataFrame:
     is_late, amount = F.col("is_late"), F.col("sale_total_price")
     return sales.groupBy(*_STORE_WEEK).agg(

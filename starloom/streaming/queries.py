@@ -59,7 +59,7 @@ def stream_customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, star = scratch_warehouse(spark), read_star(spark, data_dir)
     fact = star.fact.select("sale_id", "customer_id", "sale_total_price")
     replay(fact, "sale_id", partial(marts.maintain_customer_totals, star=star, warehouse=warehouse))
-    return warehouse.read(marts.CUSTOMER_TOTALS)
+    return marts.customer_totals(warehouse.current())
 
 
 def stream_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:

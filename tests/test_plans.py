@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starloom.catalog import QUERIES
-from starloom.plans import layout, marts
+from starloom.incremental import star_load
+from starloom.incremental.merge import copy_star
+from starloom.plans import dimensions, layout, marts
 from starloom.plans.dimensions import find_spellings
-from starloom.schemas import CUSTOMER_MART, SELLER
+from starloom.schemas import CUSTOMER_MART, SELLER, STAR_TABLES
 from starloom.session import default_settings
 from starloom.sources.tables import read_raw, read_star
 from tests.support.compare import assert_same_table, defined_result, plan_of, rows_of
@@ -61,6 +63,28 @@ def test_a_dimension_reads_its_own_columns_and_aggregates_before_the_shuffle(spa
     assert "SortAggregate" not in plan
 
 
+def test_members_are_numbered_in_key_order_across_ranges(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(dimensions, "_BYTES_PER_RANGE", 1)
+    sellers = dimensions.build_dimension(read_raw(spark, small_dir), SELLER)
+    assert len(sellers.inputFiles()) > 4
+    assert_same_table(sellers, defined_result(SELLER.table, small_dir))
+
+
+def test_all_quarters_come_from_one_scan_of_the_raw_sales(spark, small_dir, written_plans):
+    QUERIES["upsert_time_mart"](spark, small_dir)
+    assert len(written_plans) > 4
+    assert sum(bool(re.search(r"FileScan parquet \[sale_date", plan)) for plan in written_plans) == 1
+
+
+def test_a_later_load_reads_no_stored_attributes(spark, warehouse, odd_dir, written_plans):
+    copy_star(warehouse, read_star(spark, odd_dir), STAR_TABLES)
+    for file_id, reads_attributes in ((1, True), (2, False)):
+        written_plans.clear()
+        star_load.load_sales(warehouse, read_raw(spark, odd_dir).where(f"file_id = {file_id}"))
+        scans = re.findall(r"FileScan parquet \[\w+_id#\w+,(?:first_)?name#", "".join(written_plans))
+        assert len(scans) == 5 * reads_attributes
+
+
 def test_member_marts_aggregate_the_fact_below_the_join(spark, odd_dir, as_if_large):
     plan = plan_of(marts.product_totals(read_star(spark, odd_dir)))
     assert plan.index("SortMergeJoin") < plan.index("HashAggregate")

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.errors import DataQualityError, SchemaError
+from starloom.errors import ConcurrentWriteError, DataQualityError, SchemaError
+from starloom.incremental import staged
+from starloom.incremental.merge import copy_star
 from starloom.incremental.totals import STORE_TOTALS
 from starloom.jobs import refresh, star_build
 from starloom.jobs.queries import build_marts
@@ -22,15 +24,18 @@ from starloom.schemas import (
     STAR_TABLES,
     TIME_MART,
 )
-from starloom.sources.tables import read_raw, read_star, read_table
+from starloom.sources.tables import INPUT_TABLES, read_raw, read_star
 from starloom.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_table, defined_result, rows_of, values_of
 from tests.support.rows import (
     csv_file,
     csv_record,
     fact_row,
+    frame,
     raw_frame,
     sale,
+    staged_frame,
+    staged_row,
     star_of,
     write_tables,
 )
@@ -68,12 +73,12 @@ def test_the_stored_marts_match_their_definitions(spark, warehouse, odd_dir):
         ("sale_quantity", "reconciliation"),
     ],
 )
-def test_a_damaged_fact_fails_its_check(spark, built, odd_dir, column, check):
+def test_a_damaged_fact_fails_its_check(built, column, check):
     draft = built.draft()
     fact = draft.read(FACT_TABLE)
     draft.replace(FACT_TABLE, fact.withColumn(column, F.lit(-7).cast(fact.schema[column].dataType)))
     with pytest.raises(DataQualityError, match=check):
-        star_build.check_star(draft, read_raw(spark, odd_dir))
+        star_build.check_star(draft)
 
 
 def test_the_key_checks_notice_gaps_repeats_nulls_and_strays(spark):
@@ -111,6 +116,32 @@ def test_a_failed_refresh_is_invisible_and_resumes(spark, warehouse, monkeypatch
     assert "'raw_rows': 3" in caplog.text and "'invalid_sale_dates': 1" in caplog.text
 
 
+def test_a_rebuild_keeps_nothing_of_the_old_star(spark, warehouse):
+    batch = staged_frame(spark, [staged_row(None)])
+    old = refresh.refresh_all(warehouse, raw_frame(spark, [sale(product_name="Ball")]))
+    staged.append_staged(warehouse, batch)
+    new = refresh.refresh_star(warehouse, raw_frame(spark, [sale(product_name="Cage")]))
+    assert not {staged.APPEND_LOG, *(mart.table for mart in MARTS)} & set(new.tables)
+    staged.append_staged(warehouse, batch)
+    assert warehouse.read(FACT_TABLE).count() == 2
+    with pytest.raises(ConcurrentWriteError, match="changed since version 1"):
+        refresh.refresh_marts(warehouse, old.star)
+
+
+@pytest.mark.parametrize("marts_first", [False, True])
+def test_marts_and_a_new_star_cannot_overtake_each_other(spark, warehouse, marts_first):
+    old = copy_star(warehouse, star_of(spark), [FACT_TABLE])
+    marts, star = warehouse.draft(), warehouse.draft()
+    marts.rely_on(old, [FACT_TABLE])
+    marts.replace(TIME_MART.table, spark.range(1))
+    star_build.forget_star(star)
+    star.replace(FACT_TABLE, old.star.fact)
+    first, second = (marts, star) if marts_first else (star, marts)
+    first.publish()
+    with pytest.raises(ConcurrentWriteError):
+        second.publish()
+
+
 def test_a_wrong_total_stops_the_refresh_before_the_star(warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "sales.csv").write_text(csv_file(csv_record(sale())))
@@ -119,11 +150,22 @@ def test_a_wrong_total_stops_the_refresh_before_the_star(warehouse, tmp_path):
     assert warehouse.current().tables == []
 
 
-def test_a_copy_is_trusted_if_its_original_is_miscounted(spark, warehouse, odd_dir):
+def test_only_a_complete_copy_stands_in_for_a_miscounted_file(spark, warehouse):
+    contents = dict(enumerate("aabbbbccdd", start=1))
+    announced = {1: 2, 3: 0, 5: 1, 6: 1, 8: 1, 10: 2}
+    raw = raw_frame(spark, (sale(file_id=n, store_name=text) for n, text in contents.items()))
+    counts = ({"file_id": n, "expected_rows": rows} for n, rows in announced.items())
     draft = warehouse.draft()
-    hold_files(draft, read_raw(spark, odd_dir), read_table(spark, odd_dir, "load_manifest"))
-    held = rows_of(draft.read(HELD_FILES_TABLE))
-    assert held == [(1, 25, "over"), (3, 25, "short"), (6, 10, "resent")]
+    hold_files(draft, raw, frame(spark, INPUT_TABLES["load_manifest"], counts))
+    assert dict(rows_of(draft.read(HELD_FILES_TABLE), "file_id", "reason")) == {
+        1: "short",
+        2: "resent",
+        3: "over",
+        4: "resent",
+        6: "resent",
+        8: "resent",
+        10: "short",
+    }
 
 
 def test_marts_are_not_built_from_a_missing_or_different_table(spark, tmp_path):

@@ -47,7 +47,7 @@ def test_a_batch_repeated_after_a_crash_counts_once(
         patch.setattr(Draft, "publish", crash)
         deliver_and_run(1)
     deliver_and_run(2)
-    stored = warehouse.read(marts.CUSTOMER_TOTALS)
+    stored = marts.customer_totals(warehouse.current())
     assert rows_of(stored, "total_purchases", "last_sale_id", "total_spent") == [(2, 2, 20.0)]
 
 
@@ -72,6 +72,26 @@ def test_a_week_closes_at_midnight_three_days_after_it_ends(spark, warehouse):
     assert values_of(warehouse.read(marts.LATE_SALES), "id") == [2]
 
 
+def test_a_batch_of_one_week_leaves_the_other_weeks_files_alone(spark, warehouse, as_if_large):
+    year = [arriving(1, 6, sale_date=f"{month}/{day}/2023") for month in range(1, 13) for day in (1, 15)]
+    rows = [*year, *[arriving(2, 6, sale_date="6/1/2023")] * len(year)]
+    start = partial(marts.maintain_weekly_store_sales, warehouse=warehouse)
+    replay(raw_frame(spark, rows), "loaded_at", start, batches=2)
+    before, after = (set(warehouse.version(n).data_files(marts.WEEKLY_STORE_SALES)) for n in (1, 2))
+    assert len(before) == 8 and len(before - after) == 1
+    assert values_of(warehouse.read(marts.WEEKLY_STORE_SALES), "late_sales") == [*[1] * 23, 25]
+
+
+def test_changed_customers_are_appended_and_folded_now_and_then(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(marts, "BATCHES_PER_FOLD", 3)
+    start = partial(marts.maintain_customer_totals, star=star_of(spark), warehouse=warehouse)
+    replay(frame(spark, FACT_COLUMNS, map(fact_row, range(6))), "sale_id", start)
+    first, second, third = map(warehouse.version, (1, 2, 3))
+    assert first.folders < second.folders
+    assert values_of(marts.customer_totals(second), "total_purchases") == [4]
+    assert values_of(third.read(marts.CUSTOMER_TOTALS), "total_purchases") == [6]
+
+
 def test_members_are_stored_once_and_rejected_rows_apart(spark, warehouse):
     rows = [
         arriving(1, 6, seller_email=None),
