@@ -126,7 +126,7 @@ def _search(
 def _verified_links(
     blocks: pa.RecordBatch, first_list: np.ndarray, max_distance: int
 ) -> Iterator[np.ndarray]:
-    """Compare each member with the one 1, 2, 3 ... places on in its block, in all blocks at once."""
+    """Compare each member with the one 1, 2, 3 ... places on, in all blocks at once."""
     members = blocks["members"].flatten().to_numpy()
     sizes = blocks["members"].value_lengths().to_numpy()
     block_end = np.repeat(np.cumsum(sizes), sizes)

@@ -26,7 +26,11 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 def fingerprint_documents(documents: DataFrame, k: int = K_MER, s: int = S_MER) -> DataFrame:
-    """``doc_id`` and ``anchors`` for every row, repeated ones too. Nothing is shuffled."""
+    """``doc_id`` and its ``syncmer_anchors`` as ``anchors``. Nothing is shuffled.
+
+    Every row gives one, also if it repeats or has no id, and an empty table gives none. Other
+    columns are ignored, whatever their names.
+    """
     return documents.select("doc_id", syncmer_anchors("text", k, s).alias("anchors"))
 
 
@@ -60,7 +64,7 @@ def likeness(anchors: Column, others: Column) -> Column:
 
 
 def aligned_anchors(pairs: DataFrame) -> DataFrame:
-    """Where the texts of each pair (``doc_id``, ``anchors``, ``other_id``, ``other_anchors``) agree.
+    """Where the texts of each pair (doc_id, anchors, other_id, other_anchors) agree.
 
     The anchors of a shared passage are all displaced by the same ``shift``. Returns one row per
     pair and shift, with ``n_anchors`` and the ``first_position`` and ``last_position`` of these in

@@ -40,7 +40,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for every row, repeated ones too.
 
     The whole ``html`` is read, whatever its size. The text is empty if that is null or holds no
-    article. Among equally dense subtrees the first wins. Nothing is shuffled.
+    article. Among equally dense subtrees the first wins. Null ids and urls are passed on, an empty
+    table gives no rows, and other columns are ignored. Nothing is shuffled.
     """
 
     @F.arrow_udf("string")
@@ -60,6 +61,8 @@ def main_text(html: str) -> str:
     sums = dict.fromkeys(nodes, 0.0)
     for node in nodes[1:]:
         sums[node.parent] += density[node]
+    if not any(sums.values()):
+        return ""
     core = _whole_article(max(nodes, key=sums.get))
     threshold = min(density[node] for node in _path_to_body(core))
 
@@ -130,7 +133,7 @@ def _further_parts(
     sums: dict[Node, float],
     threshold: float,
 ) -> Iterator[Node]:
-    """Subtrees beside the core that can be reached from the body without falling below threshold."""
+    """Subtrees beside the core whose path from the body stays at the threshold or above."""
     if core.tag == "article":
         return
     path = set(_path_to_body(core))

@@ -49,9 +49,10 @@ def plan_mix(
     times all words by weight. A ``target`` stops at ``max_epochs`` times the source's size, and the
     excess goes to the others.
 
-    Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``. A text
-    without words is not taken. Rows with the same id and source, null ids included, are one
-    document, as large as all of them. The rows and the seed alone decide the result.
+    Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``. A null or
+    empty text is not taken. Rows with the same id and source, null ids included, are one
+    document, as large as all of them. The rows and the seed alone decide the result. An
+    empty table gives an empty plan, and other columns are ignored, whatever their names.
     """
     if fan_in < 2:
         raise ValueError("a node of the tree must have room for a duel")

@@ -58,9 +58,10 @@ def pack_examples(
     """Cut the examples into pieces that fit, and place each piece in a sequence.
 
     An example's ids are those of the column ``prompt``, if one is named, those of ``text``, and
-    ``end_id``. All but the prompt's bear loss. An example is cut only if it exceeds a limit; an
-    empty one is the end id alone. Repeated rows and rows without an id are packed like any other.
-    Ties go to the smaller id, so the result depends on the rows only.
+    ``end_id``. All but the prompt's bear loss. An example is cut only if it exceeds a limit; a null
+    or empty one is the end id alone. Repeated rows and those without an id are packed as any other.
+    Ties go to the smaller id, so the result depends on the rows only. An empty table gives no
+    pieces, and other columns are ignored, whatever their names.
 
     Returns per piece ``doc_id``, ``start`` and ``length`` within the ``doc_tokens`` ids of its
     example, ``loss_tokens`` (its last so many), ``sequence_id``, ``offset`` and ``ids``, as

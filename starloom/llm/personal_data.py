@@ -89,6 +89,7 @@ def find_personal_data(documents: DataFrame, classifier: SpanClassifier | None =
     """``doc_id`` and ``spans`` for every row, repeated ones too. An empty or null text has none.
 
     Texts of any length are searched whole. By default the classifier is trained on ``documents``.
+    A null id is passed on, an empty table gives no rows, and other columns are ignored.
     """
     classifier = classifier or train_span_classifier(documents)
     return documents.select("doc_id", classifier.spans(whole_text()).alias("spans"))
@@ -191,7 +192,9 @@ def _by_kind(span: Column, field: str, use: Callable) -> Column:
     return cases
 
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[list[float]]:
+def _fit_logistic(
+    features: np.ndarray, labels: np.ndarray, counts: np.ndarray
+) -> list[list[float]]:
     """Ridge logistic regression on soft labels, by Newton's method."""
     design = np.hstack([np.eye(size)[values] for size, values in zip(_FEATURE_SIZES, features.T)])
     weights = np.zeros(design.shape[1])

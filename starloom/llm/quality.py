@@ -3,6 +3,9 @@
 Each rule looks at one ratio and votes for the document, against it, or abstains between its two
 thresholds. How accurate the rules are is estimated from the votes on the whole corpus, and a
 document is kept if it is more likely good than bad. One broken rule alone need not cost it.
+
+Without labels, the corpus itself must show what good text is. In one that holds none, the kind of
+junk that breaks the fewest rules can pass for it.
 """
 
 from __future__ import annotations
@@ -66,7 +69,7 @@ _ASSUMED = Assumptions(share=0.8, sensitivity=0.98, specificity=0.3, ceiling=0.9
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes on ``part / whole``: for it from ``good`` outwards, against it from ``bad`` outwards."""
+    """Votes on ``part / whole``: in favour from ``good`` outwards, against from ``bad`` on."""
 
     part: str
     whole: str
@@ -92,7 +95,7 @@ RULES = (
     Rule("n_repeat_words", "n_words", good=0.1, bad=0.3),
     Rule("n_stutters", "n_words", good=0.05, bad=0.2),
     Rule("n_top_word", "n_words", good=0.12, bad=0.25),
-    Rule("n_distinct_words", "n_words", good=0.3, bad=0.1),
+    Rule("n_distinct_words", "n_words", good=0.3, bad=0.2),
     Rule("n_distinct_pairs", "n_words", good=0.7, bad=0.4),
     Rule("n_stop_words", "n_words", good=0.1, bad=0.02),
 )
@@ -106,7 +109,8 @@ def judge_quality(
     ``base_failed`` marks texts with under 20 words, so empty and null ones too, or with over 30%
     of their words in repeated 8-word windows. ``quality`` is the posterior probability of being
     good, given the rules' ``votes``. A text is ``kept`` if it has not failed and reaches one half.
-    Repeated rows are each judged, and each count in the estimate.
+    Repeated rows are each judged, and each count in the estimate. An empty table gives no rows,
+    and a carried column that is named like a result is replaced.
     """
     judged, verdict = _with_verdict(documents, carry, rules)
     fields = judged.schema[verdict].dataType.names

@@ -40,6 +40,9 @@ def shuffle_into_shards(
     The shards' row counts are at most one apart. The rows and the seed alone decide the result.
     Rows are scattered by ``key``, so equal texts and large sources spread like all others. Rows
     that repeat a key, or have a null one, share a bucket and still get a slot each.
+
+    Texts stay as they are, be they null, empty or very long, and so do all other columns but an
+    earlier shard or slot. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

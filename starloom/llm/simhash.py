@@ -49,7 +49,9 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits; no link is missed.
     ``component_id`` is the smallest id that links lead to. A row without an id links like any
-    other, and the component is null only if none of its rows has one.
+    other, and the component is null only if none of its rows has one. Texts of any length are
+    hashed whole; null and empty ones have the fingerprint 0. An empty table gives no rows, and
+    other columns are ignored, whatever their names.
     """
     hashed = stage(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     distinct = stage(

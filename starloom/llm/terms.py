@@ -36,7 +36,7 @@ class SparseRows(NamedTuple):
 
 
 def term_frequencies(texts: pa.Array, flags: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the ``texts`` that hold each ``term``, and of the ``flagged`` among them."""
+    """Partial counts of the ``texts`` that hold each ``term``, and of those ``flagged``."""
     for first, owners, words in _words(texts):
         for terms in _terms_of(words.dictionary):
             coded = terms.dictionary_encode()

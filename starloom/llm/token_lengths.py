@@ -23,6 +23,8 @@ def length_histogram(documents: DataFrame, encoder: BatchEncoder) -> DataFrame:
     ``documents`` have that length. ``documents_at_least`` and ``tokens_at_least`` are the suffix
     sums over it and all greater ones. ``quantile`` is the share of documents no longer, and
     ``truncated_tokens`` is what remains of ``total_tokens`` if every document is cut there.
+
+    Texts of any length are encoded whole. No other column is read. An empty table gives no rows.
     """
     lengths = documents.select(encoder.token_count("text").alias("n_tokens"))
     bins = stage(
@@ -50,7 +52,7 @@ def length_histogram(documents: DataFrame, encoder: BatchEncoder) -> DataFrame:
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """For each ``context_limit``, the ``documents_cut`` and the ``truncated_tokens`` that remain."""
+    """For each ``context_limit``, the ``documents_cut`` and the ``truncated_tokens`` left."""
     limit = F.col("context_limit")
     is_cut = F.col("n_tokens") > limit
     lost = F.when(is_cut, _excess(limit)).otherwise(0)

@@ -108,7 +108,11 @@ def train_toxicity_model(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` (1 from one half up) for every row, repeats too."""
+    """``doc_id``, ``score`` and ``predicted`` (1 from one half up) for every row, repeats too.
+
+    Texts of any length are scored whole, and a null one like an empty one. A null id is passed on,
+    an empty table gives no rows, and other columns are ignored, whatever their names.
+    """
     scored = documents.select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
