@@ -38,7 +38,7 @@ def sender_name(path: str, numbered: bool) -> Column:
     """The name under which the sender knows a landed file."""
     if not numbered:
         return F.col(path)
-    unnumbered = F.regexp_replace(F.regexp_replace(path, f"^.*?{_NUMBER}", ""), _NUMBER, "")
+    unnumbered = F.regexp_replace(path, f"(?:^.*?)?{_NUMBER}", "")
     return F.coalesce(F.try_url_decode(F.replace(unnumbered, F.lit("+"), F.lit("%2B"))), unnumbered)
 
 
