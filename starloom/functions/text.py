@@ -36,7 +36,7 @@ def strip_white_space(text: Column | str) -> Column:
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and leave every other letter as it is."""
     letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(_is_ascii(text), F.lower(text)).otherwise(letter_by_letter)
+    return F.when(is_ascii(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def fold_text(text: Column) -> Column:
@@ -46,10 +46,16 @@ def fold_text(text: Column) -> Column:
     """
     stripped = F.nullif(strip_white_space(text), F.lit(""))
     in_python = F.pandas_udf(_lower_composed, StringType())
-    return F.coalesce(in_python(F.when(~_is_ascii(text), stripped)), F.lower(stripped))
+    return F.coalesce(in_python(F.when(~is_ascii(text), stripped)), fold_ascii(text))
 
 
-def _is_ascii(text: Column) -> Column:
+def fold_ascii(text: Column) -> Column:
+    """``fold_text`` for text that is known to be ASCII, without a Python stage."""
+    return F.lower(F.nullif(strip_white_space(text), F.lit("")))
+
+
+def is_ascii(text: Column) -> Column:
+    """Whether every character takes one byte."""
     return F.length(text) == F.octet_length(text)
 
 

@@ -6,8 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import fingerprint, fingerprint_columns, natural_key
-from starloom.functions.text import fold_text
-from starloom.operators.frames import SLOT, in_slots, label_slots, slot_label, union_in_slots
+from starloom.functions.text import fold_ascii, fold_text, is_ascii
+from starloom.operators.frames import (
+    SLOT,
+    in_slots,
+    label_slots,
+    slot_label,
+    union_all,
+    union_in_slots,
+)
+from starloom.operators.parallel import map_together
+from starloom.operators.staging import stage
 from starloom.plans.cleaning import typed_sales
 from starloom.plans.dimensions import member_tuples
 from starloom.schemas import CUSTOMER, DIMENSIONS, PRODUCT, SELLER, Dimension
@@ -61,7 +70,8 @@ def key_collisions(raw: DataFrame) -> DataFrame:
 
 def spelling_report(raw: DataFrame) -> DataFrame:
     """Per dimension, how many tuples differ only in case, outer white space or Unicode form."""
-    folded = union_in_slots(_folded_keys(raw, dimension) for dimension in DIMENSIONS)
+    keys = map_together(raw.sparkSession, lambda member: _folded_keys(raw, member), DIMENSIONS)
+    folded = union_in_slots(keys.values())
     figures = (
         folded.groupBy(*folded.columns)
         .count()
@@ -111,7 +121,10 @@ def _varies(column: str) -> Column:
 
 def _folded_keys(raw: DataFrame, dimension: Dimension) -> DataFrame:
     texts = [name for name, kind in dimension.attribute_columns.items() if kind == "string"]
-    tuples = member_tuples(raw, dimension)
-    folded = tuples.withColumns({name: fold_text(F.col(name)) for name in texts})
+    tuples, is_plain = stage(member_tuples(raw, dimension)), is_ascii(F.concat_ws("", *texts))
+    folded = union_all(
+        tuples.where(chosen).withColumns({name: fold(F.col(name)) for name in texts})
+        for chosen, fold in ((is_plain, fold_ascii), (~is_plain, fold_text))
+    )
     halves = fingerprint("folded", dimension.attributes)
     return folded.withColumns(halves).select(*halves)
