@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.reports import customers, deductions, estimates, identity, periods, products, stores
+from starloom.reports.bridge import revenue_bridge
 from starloom.sources.tables import read_star
 from starloom.sources.warehouse import scratch_warehouse
 
@@ -44,6 +45,11 @@ def monthly_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.monthly_series(read_star(spark, data_dir))
 
 
+def revenue_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each category's yearly change in revenue by units sold, prices and the rest."""
+    return revenue_bridge(read_star(spark, data_dir))
+
+
 def weekday_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate each year's revenue by product category and day of the week."""
     return periods.weekday_revenue(read_star(spark, data_dir))
