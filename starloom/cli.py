@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +14,13 @@ from starloom.catalog import QUERIES, purpose
 from starloom.errors import StarloomError
 from starloom.incremental import repairs, staged, star_load
 from starloom.jobs import database, refresh, verification
+from starloom.jobs.comparison import changed_items
+from starloom.jobs.withdrawal import withdraw_files
+from starloom.operators.frames import literal_table
 from starloom.quality.deliveries import announced_counts
 from starloom.schemas import RAW_TABLE
 from starloom.session import build_session
-from starloom.sources.database import open_database
+from starloom.sources.database import Database, open_database
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.ingest import run_csv_ingest
 
@@ -109,6 +113,18 @@ def _repair(spark: SparkSession, options: Namespace) -> None:
     repairs.recover_rejected(warehouse)
 
 
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take the sales of loaded files back out of the star and the marts."""
+    files = literal_table(spark, {"file_id": options.file_ids})
+    _show(verification.star_sizes(withdraw_files(Warehouse(spark, options.warehouse), files).star))
+
+
+def _compare(spark: SparkSession, options: Namespace) -> None:
+    """List the members and months that differ between two published versions."""
+    old, new = map(Warehouse(spark, options.warehouse).version, options.versions)
+    _deliver(changed_items(old.star, new.star), options)
+
+
 def _export_raw(spark: SparkSession, options: Namespace) -> None:
     """Replace the star database's raw table by the raw sales."""
     with open_database(spark, "star", required=True) as target:
@@ -121,19 +137,39 @@ def _export_marts(spark: SparkSession, options: Namespace) -> None:
         database.export_marts(target, Warehouse(spark, options.warehouse).current())
 
 
+def _database_refresh(spark: SparkSession, options: Namespace) -> None:
+    """Go from CSV files to the star database and the mart database, and verify them."""
+    expected = _expected_counts(spark, options)
+    with _both_databases(spark) as (star, marts):
+        database.refresh_from_csv(star, marts, options.landing, expected, options.numbered)
+    _database_verify(spark, options)
+
+
+def _database_load(spark: SparkSession, options: Namespace) -> None:
+    """Replace the star database's raw table by the CSV files."""
+    with open_database(spark, "star", required=True) as star:
+        database.load_csv(star, options.landing, _expected_counts(spark, options), options.numbered)
+        _show(database.stored_counts(star, [database.RAW_DEFINITION, database.REFUSED_DEFINITION]))
+
+
 def _database_star(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the star in the star database from its raw table."""
     with open_database(spark, "star", required=True) as star:
         database.rebuild_star(star, options.raw_table, options.split_by)
+        _show(database.stored_counts(star, database.STAR_DEFINITIONS))
 
 
 def _database_marts(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the marts in the mart database from the star database."""
-    with (
-        open_database(spark, "star", required=True) as source,
-        open_database(spark, "mart", required=True) as target,
-    ):
-        database.rebuild_marts(source, target)
+    with _both_databases(spark) as (star, marts):
+        database.rebuild_marts(star, marts)
+        _show(database.stored_counts(marts, database.MART_DEFINITIONS))
+
+
+def _database_verify(spark: SparkSession, options: Namespace) -> None:
+    """Show the sizes of the tables in both databases, and the best products."""
+    with _both_databases(spark) as (star, marts):
+        _show(database.verify(star, marts).orderBy("place", "table_name"))
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -149,7 +185,19 @@ def _obsolete(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made report, check, model or job; see 'query --help' for the list."""
-    result = QUERIES[options.name](spark, options.data)
+    _deliver(QUERIES[options.name](spark, options.data), options)
+
+
+@contextmanager
+def _both_databases(spark: SparkSession) -> Iterator[tuple[Database, Database]]:
+    with (
+        open_database(spark, "star", required=True) as star,
+        open_database(spark, "mart", required=True) as marts,
+    ):
+        yield star, marts
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -191,6 +239,8 @@ _OPTIONS = {
     "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--raw-table": {"default": RAW_TABLE, "help": "name of the raw table in the database"},
     "--split-by": {"default": database.ROW_NUMBER, "help": "integer column to read it by"},
+    "--file-ids": {"required": True, "type": int, "nargs": "+", "help": "ids of loaded files"},
+    "--versions": {"required": True, "type": int, "nargs": 2, "help": "an old and a new version"},
     "--table": {"required": True, "help": "name of a warehouse table"},
     "--keep": {"type": int, "default": 2, "help": "number of versions to keep readable"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries below"},
@@ -211,10 +261,15 @@ _COMMANDS = {
     "append-staged": (_append_staged, "--warehouse", "--staged"),
     "apply-corrections": (_apply_corrections, "--warehouse", "--staged"),
     "repair": (_repair, "--warehouse"),
+    "withdraw": (_withdraw, "--warehouse", "--file-ids"),
+    "compare": (_compare, "--warehouse", "--versions", "--output"),
     "export-raw": (_export_raw, "--warehouse", "--raw"),
     "export-marts": (_export_marts, "--warehouse"),
+    "database-refresh": (_database_refresh, *_LANDING, "--manifest"),
+    "database-load": (_database_load, *_LANDING, "--manifest"),
     "database-star": (_database_star, "--raw-table", "--split-by"),
     "database-marts": (_database_marts,),
+    "database-verify": (_database_verify,),
     "compact": (_compact, "--warehouse", "--table"),
     "obsolete": (_obsolete, "--warehouse", "--keep"),
     "query": (_query, "name", "--data", "--output"),

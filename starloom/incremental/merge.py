@@ -34,6 +34,11 @@ def upsert(draft: Draft, table: str, rows: DataFrame, keys: Sequence[str]) -> No
     )
 
 
+def delete(draft: Draft, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Leave out the stored rows that have the keys of ``rows``."""
+    _merge(draft, table, rows, keys, lambda stored: join_null_safe(stored, rows, keys, "left_anti"))
+
+
 def add_totals(
     draft: Draft,
     table: str,

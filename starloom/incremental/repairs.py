@@ -117,8 +117,7 @@ def _add_placeholders(draft: Draft, dimension: Dimension) -> DataFrame:
     # Indexed before the blanks are added, so that a sale without attributes cannot match one.
     indexed_keys(draft, dimension)
     unknown = stage(_unknown_ids(draft, dimension.name))
-    blank = unknown.withColumns(
-        {dimension.id_column: F.col("member_id"), **dict.fromkeys(dimension.attributes, F.lit(None))}
-    )
+    ids = unknown.withColumnRenamed("member_id", dimension.id_column)
+    blank = ids.withColumns(dict.fromkeys(dimension.attributes, F.lit(None)))
     draft.append(dimension.table, conform(blank, dimension.columns))
     return unknown

@@ -23,6 +23,7 @@ from starloom.schemas import (
     FACT_TABLE,
     HELD_FILES_TABLE,
     LOADED_FILES_TABLE,
+    ORIGINS_TABLE,
     REJECTED_TABLE,
     Dimension,
     conform,
@@ -75,9 +76,14 @@ def append_sales(draft: Draft, raw: DataFrame) -> None:
         partial(_add_dates, draft, raw),
         partial(largest_id, draft.read(FACT_TABLE), "sale_id"),
     )
-    sales = number_as_arranged(resolve_sales(raw, ids, calendar), "sale_id", last_sale_id)
-    draft.append(FACT_TABLE, conform(sales, FACT_COLUMNS))
-    update_store_mart(draft, sales)
+    resolved = resolve_sales(raw, ids, calendar, "file_id")
+    sales = number_as_arranged(resolved, "sale_id", last_sale_id)
+    run_together(
+        draft.spark,
+        partial(draft.append, FACT_TABLE, conform(sales, FACT_COLUMNS)),
+        partial(draft.append, ORIGINS_TABLE, sales.select("sale_id", "file_id")),
+        partial(update_store_mart, draft, sales),
+    )
 
 
 def indexed_keys(draft: Draft, dimension: Dimension) -> DataFrame:

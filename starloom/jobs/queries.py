@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from starloom.jobs import database as database_jobs
 from starloom.jobs import refresh, verification
+from starloom.jobs.comparison import changed_items
+from starloom.jobs.withdrawal import withdraw_files
 from starloom.operators.frames import union_all
 from starloom.operators.parallel import map_together
 from starloom.operators.staging import stage, temporary_folder
 from starloom.plans.marts import MART_INPUTS
+from starloom.quality.deliveries import untrusted_files
 from starloom.quality.reconciliation import balance
 from starloom.schemas import (
     CUSTOMER_MART,
@@ -111,6 +114,38 @@ def resume_refresh_after_stop(
     return after_stop.unionByName(_published_months(reopened, "after_restart"))
 
 
+def refresh_changes(
+    spark: SparkSession, data_dir: str, old_until: str = "2024-10-01", new_from: str = "2024-04-01"
+) -> DataFrame:
+    """Publish two refreshes, and list the members and months that came, went or changed.
+
+    The old one has the rows loaded before ``old_until``, the new one those from ``new_from`` on.
+    """
+    raw, warehouse = read_raw(spark, data_dir), scratch_warehouse(spark)
+    end, start = (F.lit(day).cast("timestamp_ntz") for day in (old_until, new_from))
+    old = refresh.refresh_star(warehouse, raw.where(F.col("loaded_at") < end))
+    new = refresh.refresh_star(warehouse, raw.where(F.col("loaded_at") >= start))
+    return changed_items(old.star, new.star)
+
+
+def withdraw_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all sales, withdraw the incomplete and resent files, and return what remains."""
+    raw, warehouse = read_raw(spark, data_dir), scratch_warehouse(spark)
+    refresh.refresh_all(warehouse, raw)
+    faulty = untrusted_files(raw, read_table(spark, data_dir, "load_manifest"))
+    return withdraw_files(warehouse, faulty).read(FACT_TABLE).drop("sale_id")
+
+
+def database_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from CSV files through both databases, and report all sizes and the five best products."""
+    deliveries = read_table(spark, data_dir, "csv_files")
+    landing = temporary_folder(spark, "landing")
+    unpack_deliveries(deliveries, landing)
+    with open_database(spark, "star") as star, open_database(spark, "mart") as marts:
+        database_jobs.refresh_from_csv(star, marts, landing, expected=deliveries)
+        return database_jobs.verify(star, marts)
+
+
 def database_raw_to_star(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Put the raw sales into the star database, rebuild its star, and read the sales back.
 
@@ -142,7 +177,7 @@ def database_star_to_marts(spark: SparkSession, data_dir: str, runs: int = 2) ->
     with open_database(spark, "star") as source, open_database(spark, "mart") as target:
         database_jobs.export_star(source, read_star(spark, data_dir))
         for _ in range(runs):
-            database_jobs.rebuild_marts(source, target)
+            database_jobs.rebuild_marts(source, target, database_jobs.COPY_PREFIX)
         leaders = map_together(spark, lambda mart: _leaders(target, mart), ranked)
         return stage(union_all(leaders.values()))
 

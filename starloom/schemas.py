@@ -178,6 +178,9 @@ FACT_TABLE = "fact_sales"
 REJECTED_TABLE = "rejected_sales"
 LOADED_FILES_TABLE = "loaded_files"
 HELD_FILES_TABLE = "held_files"
+WITHDRAWN_FILES_TABLE = "withdrawn_files"
+# The file that each sale came in.
+ORIGINS_TABLE = "sale_origins"
 
 DATE_COLUMNS = {
     "date_id": "bigint",

@@ -65,7 +65,11 @@ def test_the_stages_and_the_upkeep_run_one_by_one(run, warehouse, tmp_path, caps
     assert run("compact", *at, "--table", FACT_TABLE) == 0
     assert values_of(warehouse.read(FACT_TABLE), "sale_total_price") == [3, 10, 12.5]
 
-    capsys.readouterr()
+    repaired = warehouse.current().number
+    assert run("withdraw", *at, "--file-ids", 1) == 0
+    assert values_of(warehouse.read(FACT_TABLE), "sale_total_price") == [10]
+    assert run("compare", *at, "--versions", repaired, repaired + 1) == 0
+    assert "2024-01|changed" in capsys.readouterr().out
     assert run("obsolete", *at, "--keep", 1) == 0
     assert f"{warehouse.root}/{FACT_TABLE}/" in capsys.readouterr().out
 
@@ -82,6 +86,20 @@ def test_raw_sales_reach_the_mart_database(spark, run, tmp_path, monkeypatch):
         assert values_of(marts.read(TIME_MART.table, "month"), "total_revenue") == [25]
 
 
+def test_one_command_takes_files_to_the_mart_database(spark, run, tmp_path, monkeypatch, capsys):
+    (tmp_path / "good.csv").write_text(csv_file(*[csv_record(sale(product_name="Ball"))] * 2))
+    (tmp_path / "bad.csv").write_text(csv_file("made up,too short"))
+    with open_database(spark, "test") as star, open_database(spark, "test") as marts:
+        monkeypatch.setenv("STARLOOM_STAR_DB_URL", star.url)
+        monkeypatch.setenv("STARLOOM_MART_DB_URL", marts.url)
+        assert run("database-load", "--landing", tmp_path) == 0
+        assert run("database-refresh", "--landing", tmp_path) == 0
+        assert values_of(star.read("refused_files", "records"), "path") == ["bad.csv"]
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|refused_files|1|" in shown and "|fact_sales|0|2|" in shown
+    assert "|mart_sales_by_product|1|NULL|Ball|25.0|" in shown
+
+
 def test_a_missing_table_or_setting_ends_with_a_message(run, warehouse, caplog, monkeypatch):
     monkeypatch.delenv("STARLOOM_STAR_DB_URL", raising=False)
     assert run("build-star", "--warehouse", warehouse.root) == 1

@@ -73,7 +73,7 @@ def test_members_are_numbered_in_key_order_across_ranges(spark, small_dir, monke
 def test_all_quarters_come_from_one_scan_of_the_raw_sales(spark, small_dir, written_plans):
     QUERIES["upsert_time_mart"](spark, small_dir)
     assert len(written_plans) > 4
-    assert sum(bool(re.search(r"FileScan parquet \[sale_date", plan)) for plan in written_plans) == 1
+    assert "".join(written_plans).count("FileScan parquet [sale_date") == 1
 
 
 def test_a_later_load_reads_no_stored_attributes(spark, warehouse, odd_dir, written_plans):
@@ -81,7 +81,7 @@ def test_a_later_load_reads_no_stored_attributes(spark, warehouse, odd_dir, writ
     for file_id, reads_attributes in ((1, True), (2, False)):
         written_plans.clear()
         star_load.load_sales(warehouse, read_raw(spark, odd_dir).where(f"file_id = {file_id}"))
-        scans = re.findall(r"FileScan parquet \[\w+_id#\w+,(?:first_)?name#", "".join(written_plans))
+        scans = re.findall(r"parquet \[\w+_id#\w+,(?:first_)?name#", "".join(written_plans))
         assert len(scans) == 5 * reads_attributes
 
 

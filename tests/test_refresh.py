@@ -56,7 +56,8 @@ def test_the_stored_star_matches_its_definition(built, odd_dir, table):
 
 
 def test_neither_working_tables_nor_outdated_ones_are_published(built):
-    assert set(built.current().tables) == {*STAR_TABLES, REJECTED_TABLE, "loaded_files"}
+    lists = {REJECTED_TABLE, "loaded_files", "sale_origins"}
+    assert set(built.current().tables) == {*STAR_TABLES, *lists}
 
 
 def test_the_stored_marts_match_their_definitions(spark, warehouse, odd_dir):

@@ -73,7 +73,8 @@ def test_a_week_closes_at_midnight_three_days_after_it_ends(spark, warehouse):
 
 
 def test_a_batch_of_one_week_leaves_the_other_weeks_files_alone(spark, warehouse, as_if_large):
-    year = [arriving(1, 6, sale_date=f"{month}/{day}/2023") for month in range(1, 13) for day in (1, 15)]
+    days = (f"{month}/{day}/2023" for month in range(1, 13) for day in (1, 15))
+    year = [arriving(1, 6, sale_date=day) for day in days]
     rows = [*year, *[arriving(2, 6, sale_date="6/1/2023")] * len(year)]
     start = partial(marts.maintain_weekly_store_sales, warehouse=warehouse)
     replay(raw_frame(spark, rows), "loaded_at", start, batches=2)
