@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.expressions import whole_text
+from starloom.llm.scatter import with_draw
 from starloom.llm.tokens import BatchEncoder
 
 END_ID = 1
@@ -60,8 +61,8 @@ def pack_examples(
     An example's ids are those of the column ``prompt``, if one is named, those of ``text``, and
     ``end_id``. All but the prompt's bear loss. An example is cut only if it exceeds a limit; a null
     or empty one is the end id alone. Repeated rows and those without an id are packed as any other.
-    Ties go to the smaller id, so the result depends on the rows only. An empty table gives no
-    pieces, and other columns are ignored, whatever their names.
+    Ties go to the smaller id, so reruns agree. An empty table gives no pieces, and other columns
+    are ignored, whatever their names.
 
     Returns per piece ``doc_id``, ``start`` and ``length`` within the ``doc_tokens`` ids of its
     example, ``loss_tokens`` (its last so many), ``sequence_id``, ``offset`` and ``ids``, as
@@ -80,7 +81,7 @@ def pack_examples(
     def pack(key: tuple[pa.Scalar], pool: pa.Table) -> pa.Table:
         return _pack_pool(pool, key[0].as_py() * _SEQUENCES_PER_POOL, encoder, room, end_id)
 
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(pools)))
+    pooled = with_draw(texts, "draw", ["doc_id"]).withColumn("pool", F.pmod("draw", F.lit(pools)))
     return pooled.groupBy("pool").applyInArrow(pack, _PIECE_COLUMNS)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.expressions import by_doubling, free_name, let, quotient, whole_text
+from starloom.llm.scatter import with_draw
 from starloom.operators.numbering import running_total
 from starloom.sources.files import literal_path
 
@@ -37,9 +38,9 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add each row's ``shard``, from 0, and its ``slot`` there, gapless from 0.
 
-    The shards' row counts are at most one apart. The rows and the seed alone decide the result.
-    Rows are scattered by ``key``, so equal texts and large sources spread like all others. Rows
-    that repeat a key, or have a null one, share a bucket and still get a slot each.
+    The shards' row counts are at most one apart, and reruns with one seed agree. Rows are scattered
+    by ``key``, so equal texts and large sources spread like all others. Rows that repeat a key, or
+    have a null one, get a slot each; see ``with_draw``.
 
     Texts stay as they are, be they null, empty or very long, and so do all other columns but an
     earlier shard or slot. An empty table gives no rows.
@@ -50,11 +51,11 @@ def shuffle_into_shards(
     buckets = math.ceil(max(shards, rows / BUCKET_ROWS, (size or 0) / bucket_bytes))
     bucket, arrival, places = (free_name(documents, n) for n in ("bucket", "arrival", "places"))
 
-    drawn = F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(buckets)).cast("int")
-    scattered = documents.withColumn(bucket, drawn)
+    drawn = with_draw(documents, arrival, key, seed)
+    scattered = drawn.withColumn(bucket, F.pmod(arrival, F.lit(buckets)).cast("int"))
     orders = _bucket_orders(scattered.select(F.col(bucket).alias("bucket")), buckets, seed)
     arrived = scattered.repartitionById(buckets, bucket).withColumn(
-        arrival, F.row_number().over(Window.partitionBy(bucket).orderBy(*key)) - 1
+        arrival, F.row_number().over(Window.partitionBy(bucket).orderBy(arrival)) - 1
     )
     # The orders grow with the table, so they are joined bucket by bucket and never broadcast.
     placed = arrived.join(orders.toDF(bucket, places).hint("merge"), bucket)

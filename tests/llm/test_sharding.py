@@ -50,6 +50,14 @@ def test_the_order_is_random_but_decided_by_the_seed(spark):
     assert np.mean(np.diff(first) > 0) == pytest.approx(0.5, abs=0.02)
 
 
+@pytest.mark.parametrize("hot_id", ["NULL", "7"])
+def test_a_third_of_the_rows_under_one_id_are_scattered_too(spark, hot_id):
+    given = spark.range(3000).selectExpr(f"IF(id % 3 = 0, {hot_id}, id) AS doc_id", "'' AS text")
+    sharded = shuffle_into_shards(given, 10).withColumn("task", F.spark_partition_id())
+    assert_equal_gapless_shards(sharded, 10)
+    assert max(collections.Counter(row.task for row in sharded.collect()).values()) < 400
+
+
 def test_texts_move_once_and_nothing_is_broadcast(spark, small_dir):
     plan = plan_of(shuffle_into_shards(spark.read.parquet(f"{small_dir}/documents.parquet"), 4))
     text_side = plan[: plan.index("FileScan")]

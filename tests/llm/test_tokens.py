@@ -153,6 +153,13 @@ def test_repeated_and_very_long_rows_are_all_packed(spark, encoder, ids_of):
     assert all(sum(p.length for p in one) <= 2048 for one in by_sequence(pieces).values())
 
 
+def test_many_repeats_of_one_row_are_dealt_over_all_pools(spark, encoder):
+    repeats = documents(spark, ["same"] * 400, ids=[7] * 400)
+    sequences = by_sequence(pack_examples(repeats, encoder, pool_rows=40).collect())
+    assert len({sequence_id >> 32 for sequence_id in sequences}) == 10
+    assert sum(map(len, sequences.values())) == 400
+
+
 def test_the_corpus_is_packed_with_little_padding(spark, small_dir, ids_of):
     ids = {row["doc_id"]: [*ids_of(row["text"]), 1] for row in stored_rows(small_dir, "documents")}
     pieces = packed_pieces(spark, small_dir).collect()
