@@ -195,14 +195,20 @@ def _by_kind(span: Column, field: str, use: Callable) -> Column:
 def _fit_logistic(
     features: np.ndarray, labels: np.ndarray, counts: np.ndarray
 ) -> list[list[float]]:
-    """Ridge logistic regression on soft labels, by Newton's method."""
+    """Ridge logistic regression on soft labels, by Newton's method with halved overshoots."""
     design = np.hstack([np.eye(size)[values] for size, values in zip(_FEATURE_SIZES, features.T)])
+
+    def loss(tried: np.ndarray) -> float:
+        log_odds = design @ tried
+        return counts @ (np.logaddexp(0, log_odds) - labels * log_odds) + _RIDGE * tried @ tried / 2
+
     weights = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):
         predicted = sigmoid(design @ weights)
         slope = design.T @ (counts * (predicted - labels)) + _RIDGE * weights
         curvature = (design.T * (counts * predicted * (1 - predicted))) @ design
-        weights -= np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
+        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
+        weights = min((weights - step / 2**halvings for halvings in range(8)), key=loss)
     return [part.tolist() for part in np.split(weights, np.cumsum(_FEATURE_SIZES)[:-1])]
 
 

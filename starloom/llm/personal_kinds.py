@@ -38,6 +38,7 @@ _CARD_CUES = "account|amex|card|carte|credit|debit|karte|konto|mastercard|tarjet
 _PHONE_CUES = "call|cell|fax|mobile|phone|tel|tél|telefon|teléfono|telephone|téléphone"
 _CARD_FORMAT = r"[0-9]{4}([ -][0-9]{3,6}){2,4}"
 _DIGIT_RUN = r"[0-9](?:[ -]?[0-9])++"
+_UNLIKE_A_WORD = "[0-9]|A[KS]IA"
 _MAILBOX = r"[A-Za-z0-9._%+-]"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+(?!\p{L})"
 
@@ -165,7 +166,8 @@ KINDS = (
         "secret",
         r"(?<![\w-])[\w-]{16,200}+(?![\w@-])",
         cues="apikey|auth|bearer|key|passwd|password|pwd|secret|token",
-        admits=lambda value: value.rlike("[0-9]") & value.rlike("[A-Za-z]"),
+        needs=_UNLIKE_A_WORD,
+        admits=lambda value: value.rlike(_UNLIKE_A_WORD) & value.rlike("[A-Za-z]"),
         well_formed=r"[A-Z]{4}[A-Z0-9]{16}|[a-z]{2,5}[_-][\w-]{20,}",
         listed=f"({KEY_PREFIXES}).*",
         wants_cue=True,
