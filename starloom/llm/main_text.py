@@ -34,6 +34,7 @@ _ARTICLE_TAGS = {"article", "main", "h1"}
 _LEAST_LINK_SHARE = 0.1
 # A separate subtree belongs to the article if it reaches this share of the greatest density sum.
 _PART_SHARE = 0.5
+_TITLED_SHARE = 0.2
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -77,22 +78,32 @@ def main_text(html: str) -> str:
 
 
 def _furniture(nodes: list[Node]) -> set[Node]:
-    """Declared furniture with all below it. A form or name around most of the page is spared."""
+    """Declared furniture with all below it.
+
+    Wrappers of the article carry such names too, as in "has-sidebar". They are told by holding
+    the page's title and much of its text, or an article and most of the text.
+    """
     plain = {node: node.chars - node.link_chars for node in nodes}
-    announcing = {node for node in nodes if node.tag in _ARTICLE_TAGS}
+    holds = {node: _ARTICLE_TAGS & {node.tag} for node in nodes}
     for node in reversed(nodes[1:]):
         plain[node.parent] += plain[node]
-        if node in announcing:
-            announcing.add(node.parent)
+        holds[node.parent] |= holds[node]
     furniture, in_article = set(), set()
     for node in nodes[1:]:
         if node.tag in _ARTICLE_TAGS or node.parent in in_article:
             in_article.add(node)
-        is_header = (node.tag == "header" or "header" in node.names) and node not in in_article
-        is_suspect = is_header or node.tag == "form" or node.names & FURNITURE_NAMES
-        is_wrapper = node in announcing and 2 * plain[node] > plain[nodes[0]]
-        is_declared = node.tag in FURNITURE_TAGS or node.names & COMMENT_NAMES
-        if node.parent in furniture or is_declared or (is_suspect and not is_wrapper):
+        share = plain[node] / max(plain[nodes[0]], 1)
+        holds_title = holds[node] - {"article"} and share > _TITLED_SHARE
+        holds_most = holds[node] and share > 0.5
+        is_header = "header" in {node.tag, *node.names} and node not in in_article
+        is_named = node.tag == "form" or node.names & FURNITURE_NAMES
+        if (
+            node.parent in furniture
+            or node.tag in FURNITURE_TAGS
+            or (node.names & COMMENT_NAMES and not holds_title)
+            or (is_header and not holds_most)
+            or (is_named and not (holds_title or holds_most))
+        ):
             furniture.add(node)
     return furniture
 

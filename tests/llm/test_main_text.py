@@ -43,6 +43,8 @@ LAYOUTS = {
     "furniture within": f"<article>{BODY}<div class=share>{OTHER}</div>{LINKS}<form><p>{OTHER}"
     f"<button>Go</button></form><p hidden>{OTHER}</p><script>a='</p><p>x'</script></article>",
     "form around all": f"<form><div class='has-sidebar'>{LINKS}<div>{BODY}</div></div></form>",
+    "misleading names": f"<div class='comments-open sidebar-left'>{BODY}</div>"
+    f"<div class=comments>{marked_up([OTHER] * 12)}</div>",
     "nothing closed": f"<title>Tab</title><body>{LINKS}<div>{TITLE}<p><b>{'<p>'.join(PARAGRAPHS)}",
     "deep nesting": "<div>" * 5000 + BODY,
 }
