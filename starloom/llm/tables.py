@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.lookup import estimated_bytes
 from starloom.schemas import Columns, ddl
 from starloom.sources.files import literal_path
 
@@ -21,11 +22,20 @@ CORPUS_TABLES: dict[str, Columns] = {
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
 }
 
+_SMALL_TABLE_BYTES = 64 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables under its declared schema."""
+    """One of the corpus tables under its declared schema.
+
+    A small table in fewer files than there are cores is dealt out to them, as texts are costly.
+    """
     path = literal_path(f"{data_dir}/{name}.parquet")
-    return spark.read.schema(ddl(CORPUS_TABLES[name])).parquet(path)
+    rows = spark.read.schema(ddl(CORPUS_TABLES[name])).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if estimated_bytes(rows) <= _SMALL_TABLE_BYTES and len(rows.inputFiles()) < cores:
+        return rows.repartition(cores, rows.columns[0])
+    return rows
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
