@@ -8,6 +8,8 @@ An empty table passes through every stage.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,7 @@ from starloom.llm.queries import SOURCE_WEIGHTS
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.tables import DOCUMENT_COLUMNS, read_documents
 from starloom.llm.tokens import load_encoder
-from starloom.operators.staging import temporary_folder, temporary_staging
-from starloom.sources.files import literal_path
+from starloom.operators.staging import stage, temporary_staging
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,12 +61,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
-    docs = read_documents(spark, sf_dir)
-    for name, apply_stage in STAGES:
-        folder = temporary_folder(spark, name)
-        with temporary_staging():
-            result = apply_stage(spark, docs, sf_dir)
-            result.write.mode("append").parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(literal_path(folder))
-    return docs
+    """Apply all stages to the documents of a data folder.
+
+    What a stage has written is removed as soon as the next one has finished.
+    """
+    *filters, last = (apply for _, apply in STAGES)
+    docs, earlier_files = read_documents(spark, sf_dir), ExitStack()
+    for apply in filters:
+        with earlier_files, temporary_staging() as own_files:
+            docs = stage(apply(spark, docs, sf_dir))
+            earlier_files = own_files.pop_all()
+    with earlier_files:
+        return stage(last(spark, docs, sf_dir))
