@@ -58,11 +58,10 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(path.split("/")[-depth:]) for path in found]
 
 
-def last_file(spark: SparkSession, folder: str, suffix: str) -> str | None:
-    """The path of the file with that suffix whose name sorts last, if there is one."""
-    file_system, pattern = hadoop_path(spark, f"{literal_path(folder)}/*{suffix}")
-    matches = file_system.globStatus(pattern)
-    return f"{folder}/{matches[len(matches) - 1].getPath().getName()}" if matches else None
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
