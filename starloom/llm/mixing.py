@@ -3,7 +3,7 @@
 A source that should give 1.3 times its words gives every document once, and each a second time with
 probability 0.3. Independent draws would miss the target widely. Instead, two undecided documents
 duel: expected words move from one to the other, at random and without bias, until one of them is
-decided. Duels keep the source's total, so it ends less than one document from its target.
+decided. Duels keep the source's total, so it ends within half a document of its target.
 
 The duels form a tree. Each node holds about ``fan_in`` documents of one source and passes its one
 undecided document up, so a source of any size is shared among all tasks. No step leaves the JVM.
@@ -72,8 +72,8 @@ def plan_mix(
         decided.append(level.where(is_decided))
         undecided = level.where(~is_decided).withColumn("node", quotient(F.col("node"), fan_in))
         nodes = math.ceil(nodes / fan_in)
-    # The one document that a source has left at the root tosses its own coin.
-    extra = uniform(seed, F.lit("root"), "source", "doc_id") * F.col("size") < F.col("mass")
+    # The one document that a source has left at the root goes to whichever side is nearer.
+    extra = 2 * F.col("mass") > F.col("size")
     copies = F.when(F.col("size") > 0, F.floor(_epochs()) + extra.cast("int")).otherwise(0)
     return union_all([*decided, level]).select(
         "doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies")

@@ -40,10 +40,10 @@ def assert_mixed_to_targets(result, texts, sources):
         assert (row.source_size, row.target) == (sizes[source], pytest.approx(targets[source]))
         epochs = row.target / row.source_size if row.size else 0
         assert math.floor(epochs) <= row.copies <= math.ceil(epochs) <= 2
-    assert all(abs(taken[source] - targets[source]) <= largest[source] for source in sizes)
+    assert all(abs(taken[one] - targets[one]) <= largest[one] / 2 + 1e-6 for one in sizes)
 
 
-def test_a_deep_tree_ends_within_one_document_of_every_target(spark, as_if_large):
+def test_a_deep_tree_ends_within_half_a_document_of_every_target(spark, as_if_large):
     draw = random.Random(0)
     texts = [*ODD_TEXTS, *("w " * draw.randint(1, 300) for _ in range(600)), ""]
     names = ["hot"] * 6 + [None, "", "B", "a", "￿", "\U0001f436"]
