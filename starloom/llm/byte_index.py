@@ -60,7 +60,7 @@ def near_groups(
     links = stage(blocks.mapInArrow(search, _LINK_COLUMNS))
     # Merging the forests in large portions first saves most passes of the distributed search.
     portions = math.ceil(max(links.count(), 1) / links_per_task)
-    merged = links.repartition(portions, "root").mapInArrow(_merge_forests, _LINK_COLUMNS)
+    merged = links.repartition(portions, "fingerprint").mapInArrow(_merge_forests, _LINK_COLUMNS)
     return connected_components(merged, "fingerprint", "root").toDF("fingerprint", "root")
 
 
@@ -144,7 +144,9 @@ def _verified_links(
 
 
 def _merge_forests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _spanning_forests(np.array(batch.columns) for batch in batches)
+    """A portion is merged at once, so its result does not depend on the order of its rows."""
+    if links := [np.array(batch.columns) for batch in batches]:
+        yield _as_batch(_stars(np.hstack(links)))
 
 
 def _spanning_forests(found: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -156,10 +158,14 @@ def _spanning_forests(found: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         if count > 2 * LINKS_PER_TASK:
             forest = _stars(np.hstack(held))
             if forest.shape[1] > LINKS_PER_TASK:
-                yield pa.record_batch(list(forest), ["fingerprint", "root"])
+                yield _as_batch(forest)
                 forest = forest[:, :0]
             held, count = [forest], forest.shape[1]
-    yield pa.record_batch(list(_stars(np.hstack(held))), ["fingerprint", "root"])
+    yield _as_batch(_stars(np.hstack(held)))
+
+
+def _as_batch(links: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(list(links), ["fingerprint", "root"])
 
 
 def _stars(links: np.ndarray) -> np.ndarray:
