@@ -54,8 +54,16 @@ def label_slots(figures: DataFrame, labels: Mapping[str, Sequence[Any]]) -> Data
     )
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that ``rows`` does not use."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on equally named columns, in which null equals null."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: free_name(left, f"_right_{key}") for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
