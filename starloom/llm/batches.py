@@ -12,8 +12,11 @@ SLICE_BYTES = 4 * 2**20
 
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices, each of at most ``SLICE_BYTES`` plus one text. Nulls become empty."""
-    texts = texts.fill_null("")
+    """Consecutive slices, each of at most ``SLICE_BYTES`` plus one text.
+
+    Nulls become empty, and bytes that are not UTF-8 become U+FFFD.
+    """
+    texts = _as_valid_text(texts.fill_null(""))
     sizes = pc.binary_length(texts).to_numpy()
     firsts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)[1]
     for first, end in zip(firsts, [*firsts[1:], len(texts)]):
@@ -43,3 +46,12 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """The offsets between items of these sizes that lie back to back, from 0 to their total."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def _as_valid_text(texts: pa.Array) -> pa.Array:
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        written = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([one.decode(errors="replace") for one in written], texts.type)
+    return texts

@@ -94,7 +94,7 @@ def aligned_anchors(pairs: DataFrame) -> DataFrame:
 def _anchors_of(
     text: bytes, k: int, s: int, powers: list[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    points = np.frombuffer(text.decode(errors="replace").encode("utf-32-le"), "<u4")
+    points = np.frombuffer(text.decode().encode("utf-32-le"), "<u4")
     positions, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for start in range(0, len(points) - k + 1, _STRETCH):
         chosen, k_mers = _closed_syncmers(points[start : start + _STRETCH + k - 1], k, s, *powers)

@@ -47,8 +47,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def extract(html: pa.Array) -> pa.Array:
-        texts = (main_text(page.decode(errors="replace")) for page in each_encoded(html))
-        return pa.array(texts, pa.string())
+        return pa.array((main_text(page.decode()) for page in each_encoded(html)), pa.string())
 
     extracted = pages.select("page_id", "url", extract("html").alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

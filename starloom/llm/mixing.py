@@ -16,8 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.expressions import free_name, let, quotient, uniform, whole_text, word_count
-from starloom.operators.frames import join_null_safe, union_all
+from starloom.llm.expressions import let, quotient, uniform, whole_text, word_count
+from starloom.operators.frames import free_name, join_null_safe, union_all
 from starloom.operators.lookup import MATCHING_ROWS, lookup
 from starloom.operators.numbering import number_rows
 from starloom.operators.staging import stage

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import quoted
 from starloom.llm.batches import each_encoded
-from starloom.llm.expressions import free_name
 from starloom.llm.label_model import Assumptions, LabelModel, fit_label_model, vote
+from starloom.operators.frames import free_name
 from starloom.operators.staging import stage
 
 MIN_WORDS = 20

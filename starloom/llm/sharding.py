@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.expressions import by_doubling, free_name, let, quotient, whole_text
+from starloom.llm.expressions import by_doubling, let, quotient, whole_text
 from starloom.llm.scatter import with_draw
+from starloom.operators.frames import free_name
 from starloom.operators.numbering import running_total
 from starloom.sources.files import literal_path
 

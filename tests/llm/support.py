@@ -15,7 +15,7 @@ _FUNCTION_WORDS = "the of and to a in is that it for".split()
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
     "anchors arrival bucket copies count fingerprint kept mass node places pool root score size "
-    "span spans target toxic verdict verdict_ n_tokens matching_rows _salt"
+    "span spans target toxic verdict verdict_ n_tokens matching_rows _salt _right_doc_id"
 ).split()
 
 

@@ -69,6 +69,13 @@ def test_long_and_odd_texts_are_encoded_whole_across_slices(encoder, ids_of, mon
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(ids_of, texts))
 
 
+def test_a_damaged_byte_is_replaced_instead_of_failing_the_job(spark, encoder, ids_of):
+    # The text is damaged on purpose: 0xFF is never part of UTF-8.
+    damaged = spark.sql("SELECT 1L AS doc_id, CAST(X'6120FF62' AS STRING) AS text")
+    (piece,) = pack_examples(damaged, encoder).collect()
+    assert as_ids(piece.ids) == [*ids_of("a \N{REPLACEMENT CHARACTER}b"), 1]
+
+
 def test_other_kinds_of_tokenizer_are_refused(spark, tokenizer_file, tmp_path):
     definition = json.loads(tokenizer_file.read_text()) | {"normalizer": {"type": "Lowercase"}}
     (tmp_path / "lower.json").write_text(json.dumps(definition))
