@@ -3,11 +3,14 @@
 Each stage takes the session, all documents that the stage before it kept, and the data folder. Its
 result is written as Parquet to the shared folder and read again, so a lost executor costs at most
 a part of one stage. All stages but the last return the columns of ``documents`` and drop any other.
-An empty table passes through every stage.
+Every stage reads whole texts, however long, and lets an empty table pass.
+
+    spark-submit --py-files starloom.zip corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +25,7 @@ from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.tables import DOCUMENT_COLUMNS, read_documents
 from starloom.llm.tokens import load_encoder
 from starloom.operators.staging import stage, temporary_staging
+from starloom.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier_files = own_files.pop_all()
     with earlier_files:
         return stage(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
