@@ -46,7 +46,7 @@ def assert_mixed_to_targets(result, texts, sources):
 def test_a_deep_tree_ends_within_half_a_document_of_every_target(spark, as_if_large):
     draw = random.Random(0)
     texts = [*ODD_TEXTS, *("w " * draw.randint(1, 300) for _ in range(600)), ""]
-    names = ["hot"] * 6 + [None, "", "B", "a", "￿", "\U0001f436"]
+    names = ["hot"] * 6 + [None, "", "B", "a", "\uffff", "\U0001f436"]
     sources = [*["long"] * len(ODD_TEXTS), *draw.choices(names, k=600), "only empty"]
     given = documents(spark, texts, sources=sources)
     plan = sorted(plan_mix(given, cycling_weights(3, 1, 2), fan_in=6).collect())

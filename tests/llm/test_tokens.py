@@ -25,7 +25,7 @@ from starloom.llm.tokens import DEFAULT_FILE, FOLDER_VARIABLE, load_encoder
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows
 from tests.support.compare import rows_of
 
-TRICKY_PARTS = [*"  \n\t\r\x1c\x85\xa0 　<.1aé漢", "'s", "'ll", "<|endoftext|>", " the"]
+TRICKY_PARTS = [*"  \n\t\r\x1c\x85\xa0\u2003\u3000<.1aé漢", "'s", "'ll", "<|endoftext|>", " the"]
 
 
 @pytest.fixture(scope="module")
