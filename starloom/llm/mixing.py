@@ -84,7 +84,8 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row of ``documents``, unchanged, as often as the plan says."""
     copies = free_name(documents, "copies")
     taken = plan.where("copies > 0").select("doc_id", "source", F.col("copies").alias(copies))
-    joined = join_null_safe(documents, taken, ["doc_id", "source"], "inner")
+    # The plan grows with the corpus, so it is never broadcast. A hash join sorts no texts.
+    joined = join_null_safe(documents, taken.hint("shuffle_hash"), ["doc_id", "source"], "inner")
     return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 

@@ -88,7 +88,9 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     kept_ids = stage(firsts.groupBy("doc_id").count())
-    kept = join_null_safe(documents, kept_ids.select("doc_id"), ["doc_id"], "left_semi")
+    # The ids grow with the corpus, so they are never broadcast. A hash join sorts no texts.
+    wanted = kept_ids.select("doc_id").hint("shuffle_hash")
+    kept = join_null_safe(documents, wanted, ["doc_id"], "left_semi")
     if kept_ids.where(F.col("count") > 1).isEmpty():
         return kept
     return kept.dropDuplicates(["doc_id", "text"])
