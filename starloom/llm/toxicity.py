@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import offsets_of
+from starloom.llm.batches import offsets_of, slices
 from starloom.llm.expressions import whole_text
 from starloom.llm.label_model import sigmoid
 from starloom.llm.terms import SparseRows, term_frequencies, term_matrix
@@ -119,9 +119,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def counterfactual_pairs(examples: DataFrame, most: int) -> DataFrame:
     """Up to ``most`` distinct sentences that name a group, as ``text`` and ``swapped``."""
-    names_group = F.col("text").rlike(rf"(?<!\p{{L}})(?:{'|'.join(_PEERS)})(?!\p{{L}})")
-    sentences = examples.select(F.explode(F.split(F.lower("text"), r"[.!?\n]")).alias("text"))
-    chosen = sentences.where(names_group).distinct().orderBy(F.xxhash64("text")).limit(most)
+    any_term = "|".join(_PEERS)
+
+    def naming_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (part for batch in batches for part in slices(batch["text"])):
+            sentences = pc.split_pattern_regex(pc.utf8_lower(texts), r"[.!?\n]").flatten()
+            names_one = pc.match_substring_regex(sentences, rf"(^|\PL)({any_term})(\PL|$)")
+            yield pa.record_batch([sentences.filter(names_one)], ["text"])
+
+    found = examples.select("text").mapInArrow(naming_groups, "text string")
+    chosen = found.distinct().orderBy(F.xxhash64("text")).limit(most)
 
     @F.arrow_udf("string")
     def swapped(texts: pa.Array) -> pa.Array:
