@@ -34,6 +34,7 @@ _ARTICLE_TAGS = {"article", "main", "h1"}
 _LEAST_LINK_SHARE = 0.1
 # A separate subtree belongs to the article if it reaches this share of the greatest density sum.
 _PART_SHARE = 0.5
+# An element with the title and this share of the text is no furniture, whatever its name.
 _TITLED_SHARE = 0.2
 
 
