@@ -3,12 +3,14 @@
 A node's density is its characters per tag, scaled down by its share of links. The article is the
 node whose children's densities have the greatest sum. The least density on the path from there to
 the body is the page's own threshold: it admits further parts of a divided article, and rules out
-lists of links within it. Text that the page itself declares as furniture counts like link text.
+lists of links within it. Text that the page itself declares as furniture counts like link text,
+and where it declares a titled article, the search stays within that.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,15 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import each_encoded
-from starloom.llm.page_tree import PARAGRAPH_TAGS, Node, parse_page
+from starloom.llm.page_tree import HEADING_TAGS, PARAGRAPH_TAGS, Node, parse_page
 
 # Tags, and words in a class, id or role, by which pages declare what is not their article.
 FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
 COMMENT_NAMES = {"comment", "comments", "discussion", "disqus", "replies", "reply", "respond"}
-FURNITURE_NAMES = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent "
-    "contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation "
-    "newsletter notice popup promo related share sidebar social sponsor sponsored subscribe".split()
+ADVERT_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "promo", "sponsor", "sponsored"}
+FURNITURE_NAMES = ADVERT_NAMES | set(
+    "alert alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo cookie "
+    "cookies copyright dialog footer masthead menu modal nav navbar navigation newsletter notice "
+    "popup related share sidebar social subscribe".split()
+)
+# Headings over reader comments, in English, German, French and Spanish.
+COMMENT_HEADING = re.compile(
+    r"[\W\d]*((reader|user)s?\W+)?"
+    r"(comments|leave a (comment|reply)|(leser)?kommentare|commentaires|comentarios)[\W\d]*",
+    re.IGNORECASE,
 )
 
 # Elements that are only ever a part of an article, and elements that announce one.
@@ -56,7 +65,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, references decoded and white space made single."""
-    nodes = parse_page(html)
+    nodes = parse_page(html, ADVERT_NAMES)
     furniture = _furniture(nodes)
     density = _densities(nodes, furniture)
     sums = dict.fromkeys(nodes, 0.0)
@@ -64,14 +73,17 @@ def main_text(html: str) -> str:
         sums[node.parent] += density[node]
     if not any(sums.values()):
         return ""
-    core = _whole_article(max(nodes, key=sums.get))
+    titled = _title_holders(nodes, furniture)
+    core = _whole_article(max(_declared_article(nodes, titled) or nodes, key=sums.get))
     threshold = min(density[node] for node in _path_to_body(core))
 
     kept = {core, *_further_parts(nodes, core, density, sums, threshold)}
+    opening = set(_opening(nodes, core, titled))
     for node in nodes[1:]:
         is_link_list = node.link_tags > 1 and 2 * node.link_chars > node.chars
         is_prose = node.tag in PARAGRAPH_TAGS or node.parent.tag in PARAGRAPH_TAGS
-        if node.parent in kept and (density[node] >= threshold or is_prose or not is_link_list):
+        is_within = node.parent in kept or node in opening
+        if is_within and (density[node] >= threshold or is_prose or not is_link_list):
             kept.add(node)
     blocks = ("".join(node.pieces) for node in nodes if node in kept and node not in furniture)
     return " ".join(" ".join(blocks).split())
@@ -88,7 +100,7 @@ def _furniture(nodes: list[Node]) -> set[Node]:
     for node in reversed(nodes[1:]):
         plain[node.parent] += plain[node]
         holds[node.parent] |= holds[node]
-    furniture, in_article = set(), set()
+    furniture, in_article, headed_comments = set(), set(), set(_headed_comments(nodes))
     for node in nodes[1:]:
         if node.tag in _ARTICLE_TAGS or node.parent in in_article:
             in_article.add(node)
@@ -100,7 +112,7 @@ def _furniture(nodes: list[Node]) -> set[Node]:
         if (
             node.parent in furniture
             or node.tag in FURNITURE_TAGS
-            or (node.names & COMMENT_NAMES and not holds_title)
+            or ((node.names & COMMENT_NAMES or node in headed_comments) and not holds_title)
             or (is_header and not holds_most)
             or (is_named and not (holds_title or holds_most))
         ):
@@ -108,6 +120,14 @@ def _furniture(nodes: list[Node]) -> set[Node]:
     return furniture
 
 
+def _headed_comments(nodes: list[Node]) -> Iterator[Node]:
+    """Elements that begin with a heading such as "12 comments"."""
+    for section, heading, run in zip(nodes, nodes[1:], nodes[2:]):
+        if heading.tag in HEADING_TAGS and heading.parent is section and run.parent is heading:
+            if COMMENT_HEADING.fullmatch("".join(run.pieces)):
+                yield section
+
+
 def _densities(nodes: list[Node], furniture: set[Node]) -> dict[Node, float]:
     """Add the counts of every subtree to its root, and rate it."""
     for node in reversed(nodes[1:]):
@@ -131,12 +151,45 @@ def _composite_density(node: Node, page_link_share: float) -> float:
     return node.chars / tags * math.log(plainness, math.log(link_load + math.e))
 
 
+def _title_holders(nodes: list[Node], furniture: set[Node]) -> set[Node]:
+    """The top-level headings outside the furniture, with all above them."""
+    holders = set()
+    for node in reversed(nodes[1:]):
+        if node in holders or (node.tag == "h1" and not node.unseen and node not in furniture):
+            holders |= {node, node.parent}
+    return holders
+
+
+def _declared_article(nodes: list[Node], titled: set[Node]) -> list[Node]:
+    """Articles and main parts that hold the title and much of the text, with all below them."""
+    least_chars, within = _TITLED_SHARE * (nodes[0].chars - nodes[0].link_chars), set()
+    for node in nodes[1:]:
+        is_declared = node.tag in ("article", "main") and node in titled
+        if node.parent in within or (is_declared and node.chars - node.link_chars > least_chars):
+            within.add(node)
+    return [node for node in nodes if node in within]
+
+
 def _whole_article(densest: Node) -> Node:
     """One long paragraph can outweigh its own article, so look above it for the whole."""
     wholes = [node for node in _path_to_body(densest) if node.tag not in _PART_TAGS]
     return next((node for node in wholes if node.tag == "article"), wholes[0])
 
 
+def _opening(nodes: list[Node], core: Node, titled: set[Node]) -> list[Node]:
+    """For a core without a title, its earlier siblings from the title on: heading, byline, lead.
+
+    An article element is whole in itself, unless it shares the page's main part with the title.
+    """
+    if core in titled or core.parent is None:
+        return []
+    if core.tag == "article" and core.parent.tag != "main":
+        return []
+    earlier = [node for node in nodes[: nodes.index(core)] if node.parent is core.parent]
+    titles = [place for place, node in enumerate(earlier) if node in titled]
+    return earlier[titles[-1] :] if titles else []
+
+
 def _further_parts(
     nodes: list[Node],
     core: Node,
@@ -150,17 +203,13 @@ def _further_parts(
     path = set(_path_to_body(core))
     reached = path - {core}
     for node in nodes[1:]:
-        if node in path or node.parent not in reached:
+        if node in path or node.parent not in reached or density[node] < threshold:
             continue
-        is_sibling = node.parent is core.parent
-        if is_sibling and node.tag == "h1":
+        reached.add(node)
+        is_alike = (node.parent, node.tag, node.names) == (core.parent, core.tag, core.names)
+        is_series = is_alike and (node.names or node.tag == "section")
+        if is_series or sums[node] >= _PART_SHARE * sums[core]:
             yield node
-        elif density[node] >= threshold:
-            reached.add(node)
-            is_alike = is_sibling and (node.tag, node.names) == (core.tag, core.names)
-            is_series = is_alike and (node.names or node.tag == "section")
-            if is_series or sums[node] >= _PART_SHARE * sums[core]:
-                yield node
 
 
 def _path_to_body(node: Node | None) -> Iterator[Node]:

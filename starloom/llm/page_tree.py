@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -17,9 +18,15 @@ UNSEEN_TAGS = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-PARAGRAPH_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
+HEADING_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PARAGRAPH_TAGS = {"p", *HEADING_TAGS}
+BLOCK_TAGS = PARAGRAPH_TAGS | set(
+    "address article aside blockquote caption center dd details dialog dir div dl dt fieldset "
+    "figcaption figure footer form header hgroup hr li main menu nav ol pre search section summary "
+    "table tbody td tfoot th thead tr ul".split()
+)
 
-# The open tags that a start tag ends, besides a paragraph.
+# The open tags that a block's start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -31,13 +38,15 @@ _IMPLIED_ENDS = {
 _ROOT_TAGS = {"html", "head", "body"}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A longer label tells what an element says, not what it is.
+_LABEL_WORDS = 2
 
 
 @dataclass(eq=False, repr=False)
 class Node:
     """A block element or, without a tag, a run of text and inline markup within one.
 
-    ``names`` are the words of its class, id and role. The counts are at first its own.
+    ``names`` are the words of its class, id, role and label. The counts are at first its own.
     """
 
     tag: str
@@ -51,18 +60,29 @@ class Node:
     link_tags: int = 0
 
 
-def parse_page(html: str) -> list[Node]:
-    """The nodes in page order, the body first. Nothing recurses, so any nesting will do."""
-    builder = _TreeBuilder()
+def parse_page(html: str, skipped_inline: Set[str] = frozenset()) -> list[Node]:
+    """The nodes in page order, the body first. Nothing recurses, so any nesting will do.
+
+    Inline elements with a name in ``skipped_inline`` count as hidden.
+    """
+    builder = _TreeBuilder(skipped_inline)
     # Browsers take "<![" for the start of a comment, while some versions of the parser refuse it.
     builder.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
     builder.close()
     return builder.nodes
 
 
+def _names(attributes: dict[str, str]) -> frozenset[str]:
+    parts = [attributes[name] for name in ("class", "id", "role") if name in attributes]
+    if len(label := attributes.get("aria-label", "").split()) <= _LABEL_WORDS:
+        parts += label
+    return frozenset(map(str.lower, _NAME_PART.findall(" ".join(parts))))
+
+
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, skipped_inline: Set[str]) -> None:
         super().__init__(convert_charrefs=True)
+        self.skipped_inline = skipped_inline
         self.nodes = [Node("body", None)]
         self.open = self.nodes[:]
         self.open_tags = Counter()
@@ -71,15 +91,20 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         given = {name: value or "" for name, value in attrs}
-        hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
-        if tag in INLINE_TAGS and (tag in VOID_TAGS or not (hidden or self.open[-1].unseen)):
+        names, is_inline = _names(given), self._is_inline(tag)
+        hidden = bool(
+            "hidden" in given
+            or _HIDING_STYLE.search(given.get("style", ""))
+            or (is_inline and names & self.skipped_inline)
+        )
+        if is_inline and (tag in VOID_TAGS or not (hidden or self.open[-1].unseen)):
             run = self._current_run()
             run.tags += 1
             if tag == "a" and "href" in given:
                 run.link_tags += 1
                 self.link_holder = self.open[-1]
         elif tag not in _ROOT_TAGS:
-            self._open_block(tag, given, hidden or tag in UNSEEN_TAGS)
+            self._open_block(tag, names, hidden or tag in UNSEEN_TAGS)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -98,14 +123,20 @@ class _TreeBuilder(HTMLParser):
         run.chars += chars
         run.link_chars += chars if self.link_holder else 0
 
+    def _is_inline(self, tag: str) -> bool:
+        """Within a paragraph, rare and custom elements are a part of the line."""
+        if self.open[-1].tag in PARAGRAPH_TAGS:
+            return not (tag in BLOCK_TAGS or tag in UNSEEN_TAGS or tag == "br")
+        return tag in INLINE_TAGS
+
     def _current_run(self) -> Node:
         if self.run is None:
             self.run = Node("", self.open[-1])
             self.nodes.append(self.run)
         return self.run
 
-    def _open_block(self, tag: str, given: dict[str, str], unseen: bool) -> None:
-        if tag not in UNSEEN_TAGS and tag not in INLINE_TAGS:
+    def _open_block(self, tag: str, names: frozenset[str], unseen: bool) -> None:
+        if tag in BLOCK_TAGS:
             ended = _IMPLIED_ENDS.get(tag, ())
             while self.open[-1].tag in PARAGRAPH_TAGS or self.open[-1].tag in ended:
                 self._close_block()
@@ -113,10 +144,10 @@ class _TreeBuilder(HTMLParser):
         unseen = unseen or parent.unseen
         if not unseen:
             self.run = None
-            parent.tags += 1
+            # A line break belongs to the text, and does not thin it out.
+            parent.tags += tag != "br"
         if tag not in VOID_TAGS:
-            named = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-            node = Node(tag, parent, frozenset(map(str.lower, _NAME_PART.findall(named))), unseen)
+            node = Node(tag, parent, names, unseen)
             self.nodes.append(node)
             self.open.append(node)
             self.open_tags[tag] += 1

@@ -47,6 +47,24 @@ LAYOUTS = {
     f"<div class=comments>{marked_up([OTHER] * 12)}</div>",
     "nothing closed": f"<title>Tab</title><body>{LINKS}<div>{TITLE}<p><b>{'<p>'.join(PARAGRAPHS)}",
     "deep nesting": "<div>" * 5000 + BODY,
+    "furniture of several lines": f"<article>{BODY}<p class=ad>Buy<br>{OTHER}<p hidden>Gone<br>"
+    f"{OTHER}<p class=newsletter><label>Join</label> <input name=mail> {OTHER}</article>",
+    "inline adverts": f"<article>{BODY}<span class=advert>{OTHER}</span><ins class=ad>{OTHER}</ins>"
+    "<a class=sponsored href=/buy>Buy now</a></article>",
+    "roles and labels": f"<article>{TITLE}<div aria-label='How to share a menu'>"
+    f"{marked_up(PARAGRAPHS)}</div><div role=dialog>{OTHER}</div><div role=alert>{OTHER}</div>"
+    f"<div aria-label=Advertisement>{OTHER}</div></article>",
+    "comments known by their heading": f"<div>{BODY}</div><div><h3>Reader comments (12)</h3>"
+    f"{marked_up([OTHER] * 12)}</div>",
+    "comments within the article": f"<article>{BODY}<section><h2>2 Kommentare</h2>"
+    f"<article>{OTHER}</article><article>{OTHER}</article></section></article>",
+    "longer text beside the article": f"<article>{BODY}</article><div>{marked_up([OTHER] * 12)}",
+    "title above the article": f"<main>{TITLE}<article>{marked_up(PARAGRAPHS)}</article></main>",
+    "title in a wrapper": f"{LINKS}<main><header>{TITLE}</header>{LINKS}"
+    f"<div>{marked_up(PARAGRAPHS)}</div></main>",
+    "lead before the body": f"{LINKS}<div><p>Home</p>{TITLE}<p class=lead>{PARAGRAPHS[0]}</p>"
+    f"<div class=text>{marked_up(PARAGRAPHS[1:])}</div></div>",
+    "site name before the title": f"<div><h1>Site</h1><div>{BODY}</div></div>{LINKS}",
 }
 
 
@@ -60,6 +78,16 @@ def test_inline_markup_references_and_white_space_are_resolved():
     assert main_text(page) == "unbroken R&D é<p> a b"
 
 
+def test_rare_elements_and_adverts_break_no_line():
+    page = "<p>un<my-mark>bro</my-mark>ken <label>wo</label>rd<span class=ad> Buy!</span>s</p>"
+    assert main_text(page) == "unbroken words"
+
+
+def test_a_chapter_about_comments_stays():
+    chapter = "<h2>Comments</h2><pre>x = 1 <span class=comment># one</span></pre>"
+    assert main_text(f"<article>{BODY}{chapter}</article>") == f"{ARTICLE} Comments x = 1 # one"
+
+
 def test_lists_tables_and_quotes_of_the_article_stay():
     parts = f"<ul><li>one<li>two</ul><table><tr><td>a<td>b</table><blockquote>{OTHER}</blockquote>"
     assert main_text(f"{LINKS}<div>{BODY}{parts}</div>") == f"{ARTICLE} one two a b {OTHER}"
@@ -69,7 +97,8 @@ def test_lists_tables_and_quotes_of_the_article_stay():
 @given(
     st.lists(
         st.sampled_from(
-            "<p> </p> <div> </div> <a href> </a> <nav> <li> <svg> <br/> <![ <!-- & < x".split(" ")
+            "<p> </p> <div> </div> <a href> </a> <nav> <li> <svg> <br/> <![ <!-- & < x "
+            "<h1> </h1> <article> </article> <main> <x-y> Comments".split(" ")
         )
         | st.text(max_size=3)
     )
