@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import SLOT, union_in_slots
-from starloom.operators.frequent import SMALLEST_SHARE, frequent_values
+from starloom.operators.frames import union_all
 from starloom.session import shuffle_partitions
 
 # A table may tell in this column how many rows have each of its keys. It is not passed on.
 MATCHING_ROWS = "matching_rows"
 
 Key = tuple[str, ...]
+_HashesBySalts = dict[int, list[int]]
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SPREAD = "_spread"
@@ -23,31 +24,31 @@ _SALT = "_salt"
 
 # Share of the rows inspected to find hot keys. It affects the balance, never the result.
 _INSPECTED_SHARE = 0.05
+# Pieces of hot keys meet in partitions by chance, so each is much smaller than a partition.
+_SALTS_PER_PARTITION = 4
 
 
 def lookup(rows: DataFrame, tables: Mapping[str | Key, DataFrame], how: str = "inner") -> DataFrame:
     """Join ``rows`` to each table on the column, or the columns, under which it is listed.
 
     The result is that of plain joins. A table within the session's broadcast limit is broadcast.
-    Any other is joined by shuffle, with the rows of each hot key, null included, spread over
-    all partitions. Unless such a table has ``MATCHING_ROWS``, the keys of ``rows`` are scanned
-    beforehand, so ``rows`` should then be cheap to read again.
+    Any other is joined by shuffle, with the rows of each hot key, null included, cut into pieces
+    of at most a quarter of a partition. Unless such a table has ``MATCHING_ROWS``, the keys of
+    ``rows`` are scanned beforehand, so ``rows`` should then be cheap to read again.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup is one of {', '.join(_JOIN_TYPES)}, not {how}")
     keyed = {(key,) if isinstance(key, str) else key: table for key, table in tables.items()}
     shuffled = {key: table for key, table in keyed.items() if not fits_broadcast(table)}
-    salts = shuffle_partitions(rows.sparkSession)
-    # A key is hot if it alone would fill half a partition.
-    hot = _hot_keys(rows, shuffled, share=max(0.5 / salts, SMALLEST_SHARE))
-    joined = _with_spread(rows, salts) if hot else rows
+    hot = _hot_keys(rows, shuffled)
+    joined = _with_spread(rows) if hot else rows
     for key, table in keyed.items():
         if MATCHING_ROWS in table.columns:
             table = table.drop(MATCHING_ROWS)
         elif key in shuffled:
             table = narrowed(table, rows, *key)
         if key in hot:
-            joined = _salted_join(joined, table, key, hot[key], salts, how)
+            joined = _salted_join(joined, table, key, _key_hash(rows, key), hot[key], how)
         else:
             joined = joined.join(table if key in shuffled else F.broadcast(table), list(key), how)
     return joined.drop(_SPREAD)
@@ -76,47 +77,65 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _hot_keys(rows: DataFrame, tables: Mapping[Key, DataFrame], share: float) -> dict[Key, Column]:
-    """For each key that has values in more than ``share`` of the rows, a test for these.
+def _key_hash(rows: DataFrame, key: Key) -> Column:
+    """A hash that is the same on both sides, even if the table has wider types."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
 
-    There are at most about ``1 / share`` such values, and only their hashes are collected.
+
+def _hot_keys(rows: DataFrame, tables: Mapping[Key, DataFrame]) -> dict[Key, _HashesBySalts]:
+    """For each key, the values that alone would fill half a partition.
+
+    Whatever the size of the data, there are at most about two such values per partition, and only
+    their hashes are collected.
     """
-    types = {field.name: field.dataType for field in rows.schema}
-    hash_of = {
-        key: F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key)) for key in tables
-    }
     counted = [key for key in tables if MATCHING_ROWS in tables[key].columns]
     uncounted = [key for key in tables if key not in counted]
-    hashes = defaultdict(list)
-    if counted:
-        heavy = (_heavy_rows(tables[key], share).select(hash_of[key]) for key in counted)
-        for found in union_in_slots(table.toDF("value") for table in heavy).collect():
-            hashes[counted[found[SLOT]]].append(found.value)
+    shares = [
+        _shares(tables[key], F.lit(slot), _key_hash(rows, key), 1)
+        for slot, key in enumerate(counted, start=len(uncounted))
+    ]
     if uncounted:
-        inspected = rows.sample(_INSPECTED_SHARE, seed=0).select(
-            *(hash_of[key].alias(str(slot)) for slot, key in enumerate(uncounted))
-        )
-        for found in frequent_values(inspected, inspected.columns, share).collect():
-            hashes[uncounted[int(found.column_name)]].append(found.value)
-    return {key: hash_of[key].isin(values) for key, values in hashes.items()}
+        hashes = F.array(*(_key_hash(rows, key) for key in uncounted))
+        inspected = rows.sample(_INSPECTED_SHARE, seed=0).select(F.posexplode(hashes))
+        counts = inspected.groupBy("pos", "col").agg(F.count("*").alias(MATCHING_ROWS))
+        shares.append(_shares(counts, F.col("pos"), F.col("col"), len(uncounted)))
+    hot = defaultdict(lambda: defaultdict(list))
+    if shares:
+        keys, partitions = [*uncounted, *counted], shuffle_partitions(rows.sparkSession)
+        heavy = union_all(shares).where(F.col("share") > 0.5 / partitions)
+        for slot, value, share in sorted(heavy.collect()):
+            salts = 2 ** math.ceil(math.log2(share * partitions * _SALTS_PER_PARTITION))
+            hot[keys[slot]][salts].append(value)
+    return hot
 
 
-def _heavy_rows(table: DataFrame, share: float) -> DataFrame:
-    return table.where(F.col(MATCHING_ROWS) > table.agg(F.sum(MATCHING_ROWS)).scalar() * share)
+def _shares(counts: DataFrame, slot: Column, value: Column, keys: int) -> DataFrame:
+    """Each value's share of the rows, from ``counts`` that cover every row ``keys`` times."""
+    total = counts.agg(F.sum(MATCHING_ROWS)).scalar()
+    share = F.try_divide(F.col(MATCHING_ROWS) * keys, total)
+    return counts.select(slot.alias("slot"), value.alias("value"), share.alias("share"))
 
 
-def _with_spread(rows: DataFrame, salts: int) -> DataFrame:
-    """Add a salt that does not depend on the order of rows, so a retried task routes them alike."""
-    return rows.withColumn(_SPREAD, F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts)))
+def _with_spread(rows: DataFrame) -> DataFrame:
+    """Add a draw that does not depend on the order of rows, so a retried task routes them alike."""
+    return rows.withColumn(_SPREAD, F.hash("*", F.spark_partition_id()))
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], is_hot: Column, salts: int, how: str
+    rows: DataFrame, table: DataFrame, key: Key, key_hash: Column, hot: _HashesBySalts, how: str
 ) -> DataFrame:
-    """Give each row of a hot key one salt, and the table's row for that key all of them."""
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn(_SALT, F.when(is_hot, F.col(_SPREAD)).otherwise(0))
-        .join(table.withColumn(_SALT, every_salt), [*key, _SALT], how)
-        .drop(_SALT)
+    """Give each row of a hot key one of that key's salts, and the table's row all of them.
+
+    Salts are in proportion to a key's rows, so the table gains at most 8 rows per partition.
+    """
+    cases = " ".join(
+        f"WHEN {_SALT} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {salts}"
+        for salts, hashes in hot.items()
+    )
+    salts = F.expr(f"CASE {cases} ELSE 1 END")
+    one_salt, every_salt = F.pmod(_SPREAD, salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    left, right = (
+        side.withColumn(_SALT, key_hash).withColumn(_SALT, salt)
+        for side, salt in ((rows, one_salt), (table, every_salt))
     )
+    return left.join(right, [*key, _SALT], how).drop(_SALT)

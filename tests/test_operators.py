@@ -4,6 +4,7 @@ import collections
 import itertools
 import os
 import random
+import re
 from urllib.parse import urlparse
 
 import pytest
@@ -77,6 +78,33 @@ def test_lookup_spreads_a_hot_key(spark, as_if_large, counted):
     assert largest_partition_share(found) < 1 / 4
 
 
+@pytest.mark.parametrize("counted", [False, True])
+def test_lookup_salts_small_keys_where_partitions_are_smaller_still(spark, counted):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 1000 = 1 THEN -2 ELSE id END"
+    rows = spark.range(600_000).selectExpr("id", f"{key} AS key")
+    table = stage(rows.groupBy("key").agg(F.count("*").alias(MATCHING_ROWS if counted else "n")))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "4000")
+    try:
+        with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            plan = plan_of(lookup(rows, {"key": table}))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    salts_of_rows = re.search(r"pmod\(.*? ELSE 1 END", plan)[0]
+    # The two keys would fill 1333 and 2.7 partitions.
+    assert set(re.findall(r"THEN (\d+)", salts_of_rows)) == {"8192", "16"}
+
+
+def test_lookup_salts_counted_and_uncounted_tables_together(spark, as_if_large):
+    rows = spark.range(6000).selectExpr("id", "least(id, 4000) AS a", "id % 2 AS b", "7L AS c")
+    tables = {key: spark.range(30).selectExpr(f"id AS {key}", f"-id AS of_{key}") for key in "bc"}
+    counts = stage(rows.groupBy("a").agg(F.count("*").alias(MATCHING_ROWS)))
+    found = lookup(rows, {"a": counts, **tables})
+    plain = rows.join(tables["b"], "b").join(tables["c"], "c")
+    assert rows_of(found, *plain.columns) == rows_of(plain)
+    assert largest_partition_share(found) < 1 / 3
+
+
 def test_lookup_broadcasts_only_within_the_limit(spark):
     rows, small, large = (spark.range(count) for count in (50_000, 100, 100_000))
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
