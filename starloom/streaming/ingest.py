@@ -79,6 +79,7 @@ def keep_first_arrivals(
     key = fingerprint("sale", SOURCE_COLUMNS)
     sales = trim_text(raw.selectExpr(*SOURCE_COLUMNS)).withColumns(key)
     # Streaming deduplication has no map-side step, so all copies of a row would meet in one task.
+    # A salted first level would do too, but doubles the state and shuffles every wide row twice.
     is_first_nearby = F.pandas_udf(_is_first, BooleanType()).asNondeterministic()
     first = sales.where(is_first_nearby(*key)).dropDuplicates(list(key))
 
