@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_name, parse_date, year_and_month
 from starloom.functions.measures import largest_first, mean_amount, money_sum, ratio
 from starloom.incremental.merge import add_totals
-from starloom.operators.numbering import number_rows
+from starloom.operators.numbering import number_staged
 from starloom.operators.staging import stage, temporary_staging
 from starloom.schemas import FACT_TABLE, MEASURES
 from starloom.sources.warehouse import Draft, Warehouse
@@ -127,8 +127,8 @@ def _rank_stores(draft: Draft) -> DataFrame:
     # Amounts that were all taken back leave a sum of 0, but the revenue of no amounts is null.
     revenue = F.when(F.col("priced_sales") > 0, F.col("revenue")).alias("revenue")
     known = draft.read(STORE_TOTALS).join(draft.star.members("store"), "store_id", "left_semi")
-    order = largest_first("revenue", "store_id")
-    return number_rows(known.select("store_id", "total_sales", revenue), order, "rank").selectExpr(
+    figures = known.select("store_id", "total_sales", revenue)
+    return number_staged(figures, largest_first("revenue", "store_id"), "rank").selectExpr(
         "store_id",
         "total_sales",
         "CAST(revenue AS DOUBLE) AS total_revenue",

@@ -35,6 +35,14 @@ def number_rows(
     return number_as_arranged(rows.orderBy(*order), name, after)
 
 
+def number_staged(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """``number_rows`` for the result of a join or an aggregation, which is computed only once.
+
+    A range sort reads its input twice: first to sample the bounds, then to move the rows.
+    """
+    return number_rows(stage(rows), order, name)
+
+
 def number_as_arranged(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Number the rows consecutively in their present arrangement, without a shuffle."""
     blocks = _stage_blocks(rows)

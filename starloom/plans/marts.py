@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import largest_first, mean_amount, money_sum
 from starloom.operators.lookup import lookup
-from starloom.operators.numbering import number_rows
+from starloom.operators.numbering import number_rows, number_staged
 from starloom.operators.staging import stage
 from starloom.plans.correlation import pooled_moments, quantity_moments, rating_correlation
 from starloom.schemas import (
@@ -38,26 +38,23 @@ MART_INPUTS = tuple(table for table in STAR_TABLES if table != SELLER.table)
 Numbering = Callable[[DataFrame, Sequence[Column], str], DataFrame]
 
 
-def mart_builders(
-    star: Star, number: Numbering = number_rows
-) -> dict[Mart, Callable[[], DataFrame]]:
-    """A function for each mart of a refresh. The two product marts share one pass over the fact."""
+def mart_builders(star: Star, ranked: bool = True) -> dict[Mart, Callable[[], DataFrame]]:
+    """A function for each mart of a refresh. The two product marts share one pass over the fact.
+
+    Unless ``ranked``, every rank is 1, for checks that need no ranks and so no sort.
+    """
     products = stage(product_totals(star))
+    number_products, number_joined = (number_rows, number_staged) if ranked else (_unranked,) * 2
     return {
-        PRODUCT_MART: partial(sales_by_product, products, number),
-        CUSTOMER_MART: partial(sales_by_customer, star, number),
+        PRODUCT_MART: partial(sales_by_product, products, number_products),
+        CUSTOMER_MART: partial(sales_by_customer, star, number_joined),
         TIME_MART: partial(sales_by_time, star),
-        STORE_MART: partial(sales_by_store, star, number),
-        SUPPLIER_MART: partial(sales_by_supplier, star, number),
-        QUALITY_MART: partial(product_quality, products, number),
+        STORE_MART: partial(sales_by_store, star, number_joined),
+        SUPPLIER_MART: partial(sales_by_supplier, star, number_joined),
+        QUALITY_MART: partial(product_quality, products, number_products),
     }
 
 
-def unranked(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """A numbering that puts every row first, for checks that need no ranks and so no sort."""
-    return rows.withColumn(name, F.lit(1))
-
-
 def product_totals(star: Star) -> DataFrame:
     """Every known product that sold, with its attributes and the sums over its sales."""
     totals = star.fact.groupBy("product_id").agg(
@@ -67,7 +64,7 @@ def product_totals(star: Star) -> DataFrame:
     return totals.join(products, "product_id")
 
 
-def sales_by_product(products: DataFrame, number: Numbering = number_rows) -> DataFrame:
+def sales_by_product(products: DataFrame, number: Numbering = number_staged) -> DataFrame:
     """The product mart, from ``product_totals``.
 
     The mean of an attribute over one product's sales is that attribute itself.
@@ -83,7 +80,7 @@ def sales_by_product(products: DataFrame, number: Numbering = number_rows) -> Da
     return _ranked(figures, PRODUCT_MART, "product", number)
 
 
-def sales_by_customer(star: Star, number: Numbering = number_rows) -> DataFrame:
+def sales_by_customer(star: Star, number: Numbering = number_staged) -> DataFrame:
     """The customer mart: purchases, spending, average check and rank."""
     totals = star.fact.groupBy("customer_id").agg(
         F.count("*").alias("total_purchases"),
@@ -112,7 +109,7 @@ def sales_by_time(star: Star) -> DataFrame:
     return conform(figures, TIME_MART.columns)
 
 
-def sales_by_store(star: Star, number: Numbering = number_rows) -> DataFrame:
+def sales_by_store(star: Star, number: Numbering = number_staged) -> DataFrame:
     """The store mart: sales, revenue, average check and rank."""
     totals = star.fact.groupBy("store_id").agg(
         F.count("*").alias("total_sales"),
@@ -123,7 +120,7 @@ def sales_by_store(star: Star, number: Numbering = number_rows) -> DataFrame:
     return _ranked(totals.join(stores, "store_id"), STORE_MART, "store", number)
 
 
-def sales_by_supplier(star: Star, number: Numbering = number_rows) -> DataFrame:
+def sales_by_supplier(star: Star, number: Numbering = number_staged) -> DataFrame:
     """The supplier mart, over sales of known products. Each sale weighs one in the mean price."""
     totals = (
         star.sales("supplier_id", "sale_quantity", "sale_total_price", product=["price"])
@@ -148,10 +145,10 @@ def sales_by_seller(star: Star) -> DataFrame:
     )
     sellers = star.members("seller", "first_name", "last_name", "country")
     named = sellers.withColumn("seller_name", _full_name("seller"))
-    return _ranked(totals.join(named, "seller_id"), SELLER_MART, "seller", number_rows)
+    return _ranked(totals.join(named, "seller_id"), SELLER_MART, "seller", number_staged)
 
 
-def product_quality(products: DataFrame, number: Numbering = number_rows) -> DataFrame:
+def product_quality(products: DataFrame, number: Numbering = number_staged) -> DataFrame:
     """The quality mart, from ``product_totals``. Reviews count once per sale.
 
     Both rating ranks come from one sort. Products of equal rating are ordered by id in either
@@ -185,6 +182,10 @@ def _full_name(dimension: str) -> Column:
     return F.concat_ws(" ", f"{dimension}_first_name", f"{dimension}_last_name")
 
 
+def _unranked(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    return rows.withColumn(name, F.lit(1))
+
+
 def _ranked(
     figures: DataFrame, mart: Mart, dimension: str, number: Numbering, by: str = "total_revenue"
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.frames import union_all
 from starloom.operators.parallel import map_together
-from starloom.plans.marts import mart_builders, unranked
+from starloom.plans.marts import mart_builders
 from starloom.quality import constraints, deliveries, members, profiling, reconciliation
 from starloom.sources.tables import STORED_NAMES, read_raw, read_star, read_table
 
@@ -52,7 +52,7 @@ def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_mart_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls that a database with not-null mart columns would refuse."""
-    builders = mart_builders(read_star(spark, data_dir), unranked)
+    builders = mart_builders(read_star(spark, data_dir), ranked=False)
     built = map_together(spark, lambda mart: builders[mart](), builders)
     return constraints.null_report({mart.table: rows for mart, rows in built.items()})
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import MONEY, money_sum, money_sum_or_zero
 from starloom.operators.frames import SLOT, in_slots
-from starloom.operators.numbering import number_rows, running_total
+from starloom.operators.numbering import number_staged, running_total
 from starloom.operators.staging import stage
 from starloom.schemas import OLDEST_PLAUSIBLE_AGE
 from starloom.star import Star
@@ -42,7 +42,7 @@ def spend_by_country(star: Star) -> DataFrame:
         .join(star.members("customer", "country"), "customer_id")
     )
     best_first = ["customer_country", F.desc("spent"), "customer_id"]
-    ordered = number_rows(spending, best_first, "position")
+    ordered = number_staged(spending, best_first, "position")
     countries = ordered.groupBy("customer_country").agg(
         F.count("*").alias("customer_count"),
         money_sum("spent").alias("total_spent"),

@@ -15,7 +15,7 @@ from starloom.operators.components import connected_components
 from starloom.operators.fingerprint import table_fingerprint
 from starloom.operators.frequent import frequent_values
 from starloom.operators.lookup import MATCHING_ROWS, lookup
-from starloom.operators.numbering import first_rows, number_rows, running_total
+from starloom.operators.numbering import first_rows, number_rows, number_staged, running_total
 from starloom.operators.overlap import group_sizes, overlapping_pairs
 from starloom.operators.parallel import run_together
 from starloom.operators.staging import stage, stage_until, temporary_staging
@@ -45,6 +45,20 @@ def test_rows_are_numbered_across_partitions(spark, as_if_large, count):
     ]
 
 
+def test_staged_numbering_computes_each_row_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def negated(value):
+        computed.add(1)
+        return -value
+
+    scores = spark.range(100, numPartitions=4).select(negated("id").alias("score"))
+    numbered = number_staged(scores, ["score"], "number")
+    assert rows_of(numbered) == [(number - 100, number) for number in range(1, 101)]
+    assert computed.value == 100
+
+
 def test_running_totals_cross_partitions(spark, as_if_large):
     values = random.Random(1).choices(range(-5, 10), k=300)
     rows = numbers(spark, "key value", enumerate(values))
