@@ -12,19 +12,18 @@ from starloom.functions.keys import fingerprint
 from starloom.functions.text import trim_text
 from starloom.jobs.raw_load import ACCEPTED_FILES_TABLE, read_deliveries
 from starloom.operators.parallel import map_together
+from starloom.operators.staging import stage
 from starloom.schemas import LOADED_COLUMNS, RAW_TABLE, SOURCE_COLUMNS
 from starloom.session import default_settings
-from starloom.sources.files import literal_path, path_below, small_file_settings
+from starloom.sources.files import path_below, small_file_settings
+from starloom.sources.landing import file_id
 from starloom.sources.warehouse import Draft, Warehouse
+from starloom.streaming.arrivals import Arrivals, PollingQuery
 from starloom.streaming.sink import publish_batches
 
 DISTINCT_SALES_TABLE = "distinct_sales"
 FILES_PER_BATCH = 1000
 
-# By default Spark ignores a file whose timestamp is a week older than the newest one's.
-_ANY_AGE = "36500d"
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def ingest_csv_files(
     folder: str,
@@ -38,26 +37,27 @@ def ingest_csv_files(
     The stream carries only the paths of new files. The batch loader reads them, so both apply
     the same rules and both split large files. Files must land whole: upload under a name that
     begins with '_' or '.', then rename.
-
-    For every name with brackets or braces, Spark's file source lists the whole batch once more.
-    Such files still load once. Where there are none, ``files_per_batch`` can be much larger.
     """
     spark = warehouse.spark
     warehouse.declare(RAW_TABLE, LOADED_COLUMNS)
 
-    def load(draft: Draft, arrivals: DataFrame, batch_id: int) -> None:
-        loaded = draft.read(ACCEPTED_FILES_TABLE) if ACCEPTED_FILES_TABLE in draft.tables else None
-        if paths := _unloaded_paths(folder, arrivals, loaded):
+    def load(draft: Draft, batch: DataFrame, batch_id: int) -> None:
+        named = batch.withColumn("within", path_below(spark, folder, "path"))
+        loaded = _loaded_namesakes(draft, named)
+        if paths := _unloaded_paths(named, loaded):
             tables = read_deliveries(spark, folder, numbered=numbered, paths=paths, loaded=loaded)
-            map_together(spark, lambda table: draft.append(table, tables[table]), tables)
 
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_COLUMNS)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
-        .load(literal_path(folder))
-    )
-    return publish_batches(arrivals.select("path"), warehouse, "csv_ingest", load, interval)
+            def append(table: str) -> None:
+                # Every batch reads the accepted files, so they must not gain a folder each time.
+                merged = _writes_to_merge(batch_id) if table == ACCEPTED_FILES_TABLE else 0
+                draft.append(table, tables[table], merged)
+
+            map_together(spark, append, tables)
+
+    arrivals = Arrivals(spark, folder, f"{warehouse.root}/_streams/csv_lists", files_per_batch)
+    arrivals.poll()
+    query = publish_batches(arrivals.stream(), warehouse, "csv_arrivals", load, interval)
+    return PollingQuery(query, arrivals, interval) if interval else query
 
 
 def run_csv_ingest(
@@ -89,12 +89,28 @@ def keep_first_arrivals(
     return publish_batches(first.drop(*key), warehouse, "distinct_sales", append, interval)
 
 
-def _unloaded_paths(folder: str, arrivals: DataFrame, loaded: DataFrame | None) -> list[str]:
+def _loaded_namesakes(draft: Draft, batch: DataFrame) -> DataFrame | None:
+    """The few accepted files that may share their path or their id with a file of the batch.
+
+    An earlier load may have taken names as numbered or not, so both ids of a path are looked up.
+    """
+    if ACCEPTED_FILES_TABLE not in draft.tables:
+        return None
+    both_ids = F.array(*(file_id("within", numbered) for numbered in (False, True)))
+    ids = batch.select(F.explode(both_ids).alias("file_id"))
+    return stage(draft.read(ACCEPTED_FILES_TABLE).join(F.broadcast(ids), "file_id", "left_semi"))
+
+
+def _unloaded_paths(batch: DataFrame, loaded: DataFrame | None) -> list[str]:
     """The paths of one batch, without those that a full refresh has loaded already."""
     if loaded is not None:
-        named = arrivals.withColumn("within", path_below(loaded.sparkSession, folder, "path"))
-        arrivals = named.join(loaded.selectExpr("path AS within"), "within", "left_anti")
-    return sorted({row.path for row in arrivals.collect()})
+        batch = batch.join(loaded.selectExpr("path AS within"), "within", "left_anti")
+    return sorted({row.path for row in batch.select("path").collect()})
+
+
+def _writes_to_merge(batch_id: int) -> int:
+    """The carries of a binary counter: n batches then leave about log2(n) writes at most."""
+    return (batch_id ^ (batch_id + 1)).bit_length() - 1
 
 
 def _is_first(high: pd.Series, low: pd.Series) -> pd.Series:

@@ -1,6 +1,8 @@
 """Streams across batches, restarts and crashes."""
 
 import datetime
+import os
+import time
 from functools import partial
 
 import pytest
@@ -10,6 +12,7 @@ from starloom.incremental.totals import MONTHLY_MART
 from starloom.schemas import FACT_COLUMNS, RAW_TABLE, SELLER
 from starloom.sources.warehouse import Draft
 from starloom.streaming import hash_star, ingest, marts
+from starloom.streaming.arrivals import Arrivals
 from starloom.streaming.replay import replay, split_in_order
 from tests.support.compare import rows_of, values_of
 from tests.support.rows import csv_file, csv_record, fact_row, frame, raw_frame, sale, star_of
@@ -129,3 +132,64 @@ def test_a_running_ingest_loads_each_landing_file_once(warehouse, tmp_path):
     ingest.ingest_csv_files(str(landing), warehouse).awaitTermination()
     assert values_of(warehouse.read(RAW_TABLE), "id") == [1, 2]
     assert values_of(warehouse.read("refused_files"), "file_name") == ["bad.csv"]
+
+
+def land_in_order(folder, names):
+    """Files of one sale each, whose id is the file's place in the order of age."""
+    folder.mkdir(exist_ok=True)
+    for place, name in enumerate(names):
+        (folder / ".upload").write_text(csv_file(csv_record(sale(id=place))))
+        os.utime(folder / ".upload", (place + 1, place + 1))
+        (folder / ".upload").rename(folder / name)
+    return str(folder)
+
+
+def test_names_with_brackets_do_not_multiply_the_listings(spark, warehouse, tmp_path):
+    names = [f"close [final] {{{day}}}.csv" for day in range(60)]
+    landing = land_in_order(tmp_path / "landing", names)
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    ingest.run_csv_ingest(landing, warehouse)
+    assert len(names) <= listed.getCount() - before < 5 * len(names)
+    assert values_of(warehouse.read(RAW_TABLE), "id") == list(range(len(names)))
+    assert values_of(warehouse.read("accepted_files"), "file_name") == sorted(names)
+
+
+def test_a_batch_meets_only_its_namesakes_among_the_older_files(warehouse, tmp_path, monkeypatch):
+    names = ["3__z.csv", "2__b.csv", "1__a.csv", "3__again.csv"]
+    landing = land_in_order(tmp_path / "landing", names)
+    read_deliveries, met = ingest.read_deliveries, []
+
+    def recorded(*arguments, loaded, **options):
+        met.append([] if loaded is None else values_of(loaded, "path"))
+        return read_deliveries(*arguments, loaded=loaded, **options)
+
+    monkeypatch.setattr(ingest, "read_deliveries", recorded)
+    ingest.ingest_csv_files(landing, warehouse, numbered=True, files_per_batch=1).awaitTermination()
+    assert met == [[], [], [], ["3__z.csv"]]
+    assert rows_of(warehouse.read(RAW_TABLE), "file_id", "id") == [(1, 2), (2, 1), (3, 0)]
+    assert rows_of(warehouse.read("refused_files"), "path", "status") == [(names[3], "id_clash")]
+    assert values_of(warehouse.read("accepted_files"), "path") == sorted(names[:3])
+    assert sum(name.startswith("accepted_files/") for name in warehouse.current().folders) == 1
+
+
+def test_a_running_ingest_finds_files_by_itself_until_a_poll_fails(
+    warehouse, tmp_path, monkeypatch
+):
+    def fail(self):
+        raise OSError("made-up outage")
+
+    landing = land_in_order(tmp_path / "landing", [])
+    query = ingest.ingest_csv_files(landing, warehouse, interval="200 milliseconds")
+    try:
+        land_in_order(tmp_path / "landing", ["late [1].csv"])
+        deadline = time.monotonic() + 120
+        while warehouse.read(RAW_TABLE).isEmpty() and time.monotonic() < deadline:
+            query.awaitTermination(1)
+        assert values_of(warehouse.read(RAW_TABLE), "id") == [0]
+        monkeypatch.setattr(Arrivals, "poll", fail)
+        with pytest.raises(OSError, match="outage"):
+            query.awaitTermination(120)
+        assert not query.isActive
+    finally:
+        query.stop()
