@@ -17,6 +17,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import default_settings
 from starloom.sources import files
 
 _ID_SEPARATOR = "__"
@@ -24,6 +25,8 @@ _NUMBER = rf"(?:^|/)(-?\d+){_ID_SEPARATOR}"
 _PLAIN_PUNCTUATION = " ()[]"
 # File systems limit the length of a name, so a longer one continues in a subfolder.
 _LONGEST_PART = 200
+# A row is a whole file here, so Spark's usual batches would fill the Python workers' memory.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def file_id(path: Column | str, numbered: bool) -> Column:
@@ -54,7 +57,7 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
     """Write archived deliveries (file_id, file_name, content) as numbered files, byte for byte.
 
     Tasks write under a hidden name and then rename, so a lost or repeated task never leaves
-    half a file.
+    half a file. They take a few megabytes of files at a time, and write them without decoding.
     """
     spark = deliveries.sparkSession
     files.make_folder(spark, folder)
@@ -64,15 +67,16 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
         file_system, target = pyarrow.fs.FileSystem.from_uri(uri)
         hidden = f"{target}/.{uuid.uuid4().hex}"
         for batch in batches:
-            for row in batch.to_pylist():
-                relative = numbered_path(row["file_id"], row["file_name"])
+            for number, name, content in zip(*batch.columns):
+                relative = numbered_path(number.as_py(), name.as_py())
                 path = f"{target}/{relative}"
                 if "/" in relative:
                     file_system.create_dir(path.rpartition("/")[0])
                 with file_system.open_output_stream(hidden) as stream:
-                    stream.write(row["content"].encode())
+                    stream.write(content.as_buffer())
                 file_system.move(hidden, path)
             yield batch.select(["file_id"])
 
     archive = deliveries.select("file_id", "file_name", "content")
-    archive.mapInArrow(write_files, "file_id bigint").write.format("noop").mode("append").save()
+    with default_settings(spark, _SMALL_BATCHES):
+        archive.mapInArrow(write_files, "file_id bigint").write.format("noop").mode("append").save()

@@ -77,3 +77,22 @@ def as_if_large(spark):
     }
     with default_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def arrow_batch_bytes(spark, tmp_path_factory, monkeypatch):
+    """A function that tells the size of every batch that ``mapInArrow`` has handed to Python."""
+    frame_class = type(spark.range(0))
+    map_in_arrow, log = frame_class.mapInArrow, tmp_path_factory.mktemp("arrow") / "sizes"
+
+    def logged(batches):
+        for batch in batches:
+            with log.open("a") as sizes:
+                sizes.write(f"{batch.nbytes}\n")
+            yield batch
+
+    def map_logged(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(logged(batches)), schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", map_logged)
+    return lambda: [int(size) for size in log.read_text().split()]

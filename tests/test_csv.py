@@ -192,3 +192,16 @@ def test_refused_deliveries_keep_their_whole_names(spark, warehouse, tmp_path):
     version = refresh_raw(warehouse, str(tmp_path / "landing"), numbered=True)
     refused = rows_of(version.read(REFUSED_FILES_TABLE), "file_id", "file_name")
     assert refused == list(enumerate(names, start=-1))
+
+
+def test_an_archive_is_unpacked_whole_in_small_batches(spark, tmp_path, arrow_batch_bytes):
+    line = "made up, é \U0001f436\r\n"
+    content = F.concat(F.col("id").cast("string"), F.repeat(F.lit(line), 10_000))
+    archive = spark.range(100, numPartitions=1).select(
+        F.col("id").alias("file_id"), F.lit("a.csv").alias("file_name"), content.alias("content")
+    )
+    unpack_deliveries(archive, str(tmp_path))
+    assert max(arrow_batch_bytes()) < 3 * 2**20
+    assert len(list(tmp_path.iterdir())) == 100
+    for number in range(100):
+        assert (tmp_path / f"{number}__a.csv").read_bytes() == f"{number}{line * 10_000}".encode()
