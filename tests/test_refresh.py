@@ -12,7 +12,7 @@ from starloom.incremental import staged
 from starloom.incremental.merge import copy_star
 from starloom.incremental.totals import STORE_TOTALS
 from starloom.jobs import refresh, star_build
-from starloom.jobs.queries import build_marts
+from starloom.jobs.queries import build_marts, full_refresh_from_csv
 from starloom.jobs.raw_load import hold_files
 from starloom.quality.dense_keys import dense_key_report, dense_reference_report
 from starloom.schemas import (
@@ -176,3 +176,12 @@ def test_marts_are_not_built_from_a_missing_or_different_table(spark, tmp_path):
     pq.write_table(pa.table({"store_id": ["x"]}), tmp_path / "star_store.parquet")
     with pytest.raises(SchemaError, match="store_id: expected bigint, found string"):
         build_marts(spark, str(tmp_path))
+
+
+def test_a_refresh_from_csv_hands_python_only_small_batches(spark, tmp_path, arrow_batch_bytes):
+    # A made-up, very long header gives large files with few sales.
+    content = "x" * 200_000 + csv_file(csv_record(sale(product_name="Ball")))
+    files = [{"file_id": number, "file_name": "a.csv", "content": content} for number in range(40)]
+    summary = full_refresh_from_csv(spark, write_tables(tmp_path, csv_files=files))
+    assert rows_of(summary) == [(1, "Ball", 500.0, 40, 40, 1)]
+    assert max(arrow_batch_bytes()) < 3 * 2**20
