@@ -25,8 +25,10 @@ _NUMBER = rf"(?:^|/)(-?\d+){_ID_SEPARATOR}"
 _PLAIN_PUNCTUATION = " ()[]"
 # File systems limit the length of a name, so a longer one continues in a subfolder.
 _LONGEST_PART = 200
-# A row is a whole file here, so Spark's usual batches would fill the Python workers' memory.
+# Rows hold the text of files here, so Spark's usual batches would fill the Python workers' memory.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+# A batch only ends between rows, so a large file must be spread over many.
+_PIECE_BYTES = 256 * 1024
 
 
 def file_id(path: Column | str, numbered: bool) -> Column:
@@ -57,7 +59,8 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
     """Write archived deliveries (file_id, file_name, content) as numbered files, byte for byte.
 
     Tasks write under a hidden name and then rename, so a lost or repeated task never leaves
-    half a file. They take a few megabytes of files at a time, and write them without decoding.
+    half a file. Python takes a few megabytes at a time, however many or large the files are, and
+    writes them without decoding.
     """
     spark = deliveries.sparkSession
     files.make_folder(spark, folder)
@@ -66,17 +69,37 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, target = pyarrow.fs.FileSystem.from_uri(uri)
         hidden = f"{target}/.{uuid.uuid4().hex}"
+        stream = None
         for batch in batches:
-            for number, name, content in zip(*batch.columns):
-                relative = numbered_path(number.as_py(), name.as_py())
-                path = f"{target}/{relative}"
-                if "/" in relative:
-                    file_system.create_dir(path.rpartition("/")[0])
-                with file_system.open_output_stream(hidden) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(hidden, path)
+            for number, name, piece, is_last in zip(*batch.columns):
+                if stream is None or stream.closed:
+                    stream = file_system.open_output_stream(hidden)
+                stream.write(piece.as_buffer())
+                if is_last.as_py():
+                    stream.close()
+                    relative = numbered_path(number.as_py(), name.as_py())
+                    path = f"{target}/{relative}"
+                    if "/" in relative:
+                        file_system.create_dir(path.rpartition("/")[0])
+                    file_system.move(hidden, path)
             yield batch.select(["file_id"])
 
-    archive = deliveries.select("file_id", "file_name", "content")
+    pieces = _in_pieces(deliveries)
     with default_settings(spark, _SMALL_BATCHES):
-        archive.mapInArrow(write_files, "file_id bigint").write.format("noop").mode("append").save()
+        pieces.mapInArrow(write_files, "file_id bigint").write.format("noop").mode("append").save()
+
+
+def _in_pieces(deliveries: DataFrame) -> DataFrame:
+    """Each file as rows of file_id, file_name, ``piece`` and ``is_last``; an empty file has one.
+
+    Nothing is shuffled, so the pieces of a file stay in one task, together and in order.
+    """
+    whole = deliveries.selectExpr("file_id", "file_name", "CAST(content AS binary) AS bytes")
+    size = F.length("bytes")
+    starts = F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(_PIECE_BYTES))
+    return whole.withColumn("start", F.explode(starts)).select(
+        "file_id",
+        "file_name",
+        F.substring("bytes", F.col("start"), _PIECE_BYTES).alias("piece"),
+        (size - F.col("start") < _PIECE_BYTES).alias("is_last"),
+    )

@@ -205,3 +205,19 @@ def test_an_archive_is_unpacked_whole_in_small_batches(spark, tmp_path, arrow_ba
     assert len(list(tmp_path.iterdir())) == 100
     for number in range(100):
         assert (tmp_path / f"{number}__a.csv").read_bytes() == f"{number}{line * 10_000}".encode()
+
+
+def test_files_larger_than_a_batch_are_unpacked_in_pieces(spark, tmp_path, arrow_batch_bytes):
+    # Made-up text in which no line repeats and most bytes lie inside a character.
+    long = "".join(f"{line}é" + "\U0001f436" * 20 + "\r\n" for line in range(100_000))
+    contents = [long, "", "short", *("x" * (2**20 + more) for more in (-1, 0, 1)), long[::-1]]
+    rows = [
+        {"file_id": number, "file_name": "a.csv", "content": content}
+        for number, content in enumerate(contents)
+    ]
+    archive = frame(spark, INPUT_TABLES["csv_files"], [rows[0], *rows]).coalesce(1)
+    unpack_deliveries(archive, str(tmp_path))
+    assert max(arrow_batch_bytes()) < 3 * 2**20
+    assert len(list(tmp_path.iterdir())) == len(contents)
+    for number, content in enumerate(contents):
+        assert (tmp_path / f"{number}__a.csv").read_bytes() == content.encode()
